@@ -273,3 +273,103 @@ def hourly_arrival_counts(batches: DataFrame) -> DataFrame:
         )
         .select(F.col("w.start").alias("window_start"), "n_rows", "null_key_rows")
     )
+
+
+USER_TOTAL_CHANGES_SQL = """
+WITH grouped AS (
+  SELECT batch_id, country, id,
+    count(DISTINCT {'age': age, 'phonenumber': phonenumber, 'purchases': purchases,
+                    'username': username}) AS nd,
+    min({'age': age, 'phonenumber': phonenumber, 'purchases': purchases,
+         'username': username}) AS payload
+  FROM history_batches WHERE country IS NOT NULL AND id IS NOT NULL
+  GROUP BY batch_id, country, id),
+newest AS (
+  SELECT country, id, payload FROM grouped WHERE nd = 1
+  QUALIFY row_number() OVER (PARTITION BY country, id ORDER BY batch_id DESC) = 1),
+old AS (
+  SELECT country, id, CAST(coalesce(list_sum([coalesce(CAST(p.item_price AS BIGINT), 0)
+    FOR p IN purchases]), 0) AS BIGINT) AS old_total FROM user_history)
+SELECT n.country, n.id, o.old_total,
+  CAST(coalesce(list_sum([coalesce(CAST(p.item_price AS BIGINT), 0)
+    FOR p IN n.payload.purchases]), 0) AS BIGINT) AS new_total
+FROM newest n LEFT JOIN old o ON n.country = o.country AND n.id = o.id
+WHERE o.old_total IS NULL OR o.old_total <> new_total
+"""
+
+LATE_ARRIVAL_BY_BATCH_SQL = """
+WITH firsts AS (SELECT batch_id, min(loaded_at) AS f FROM history_batches GROUP BY batch_id),
+cut AS (
+  SELECT batch_id, min(f) OVER (ORDER BY batch_id DESC
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS cutoff FROM firsts)
+SELECT b.batch_id, count(*) AS n_rows,
+  count(*) FILTER (WHERE b.loaded_at > c.cutoff) AS late_rows, max(b.loaded_at) AS last_arrival
+FROM history_batches b JOIN cut c ON b.batch_id = c.batch_id GROUP BY b.batch_id
+"""
+
+DEDUPE_BATCH_ROWS_SQL = """
+SELECT batch_id, country, id, age, phonenumber, purchases, username,
+  count(*) AS copies, min(loaded_at) AS first_loaded_at
+FROM history_batches GROUP BY ALL
+"""
+
+HOURLY_ARRIVAL_COUNTS_SQL = """
+SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS n_rows,
+  count(*) FILTER (WHERE country IS NULL OR id IS NULL) AS null_key_rows
+FROM history_batches GROUP BY 1
+"""
+
+
+_PAYLOAD_SQL = (
+    "{'age': age, 'phonenumber': phonenumber, 'purchases': purchases, 'username': username}"
+)
+_TOTAL_SQL = (
+    "CAST(coalesce(list_sum([coalesce(CAST(p.item_price AS BIGINT), 0) FOR p IN purchases]), 0)"
+    " AS BIGINT)"
+)
+
+
+def _merge_sql(batch_filter: str) -> str:
+    """Reference SQL of the merge of the batches selected by ``batch_filter`` into user_history."""
+    return f"""
+WITH grouped AS (
+  SELECT batch_id, country, id, count(DISTINCT {_PAYLOAD_SQL}) AS nd, min({_PAYLOAD_SQL}) AS payload
+  FROM history_batches
+  WHERE country IS NOT NULL AND id IS NOT NULL AND {batch_filter}
+  GROUP BY batch_id, country, id),
+newest AS (
+  SELECT country, id, payload FROM grouped WHERE nd = 1
+  QUALIFY row_number() OVER (PARTITION BY country, id ORDER BY batch_id DESC) = 1)
+SELECT country, id, payload.age AS age, payload.phonenumber AS phonenumber,
+  payload.purchases AS purchases, payload.username AS username FROM newest
+UNION ALL
+SELECT u.* FROM user_history u ANTI JOIN newest n ON u.country = n.country AND u.id = n.id
+"""
+
+
+MERGE_ALL_BATCHES_SQL = _merge_sql("true")
+UPSERT_HISTORY_BATCH_SQL = _merge_sql("batch_id = 1")
+
+APPEND_HISTORY_ROWS_SQL = """
+SELECT * FROM user_history
+UNION ALL
+SELECT country, id, age, phonenumber, purchases, username FROM history_batches WHERE batch_id = 1
+"""
+
+OVERWRITE_HISTORY_TABLE_SQL = """
+SELECT country, id, age, phonenumber, purchases, username FROM history_batches WHERE batch_id = 1
+"""
+
+MERGED_COUNTRY_SPEND_SUMMARY_SQL = f"""
+WITH merged AS ({MERGE_ALL_BATCHES_SQL})
+SELECT country, count(*) AS users, CAST(sum({_TOTAL_SQL}) AS BIGINT) AS total_spend,
+  max({_TOTAL_SQL}) AS max_total, min({_TOTAL_SQL}) AS min_total
+FROM merged GROUP BY country
+"""
+
+MERGED_TOP_SPENDER_SQL = f"""
+WITH merged AS ({MERGE_ALL_BATCHES_SQL})
+SELECT country, id, username, total_price FROM (
+  SELECT country, id, username, {_TOTAL_SQL} AS total_price FROM merged)
+QUALIFY row_number() OVER (PARTITION BY country ORDER BY total_price DESC, id DESC) = 1
+"""

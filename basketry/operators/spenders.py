@@ -267,3 +267,8 @@ SELECT country, CAST(floor(age / 10) * 10 AS INT) AS age_band, count(*) AS users
   CAST(sum({TOTAL_SQL}) AS BIGINT) AS total_spend
 FROM user_history GROUP BY 1, 2
 """
+
+
+NEST_TOTALS_BY_COUNTRY_SQL = f"""
+SELECT country, {{'username': username, 'total_price': {TOTAL_SQL}}} AS value FROM user_history
+"""
