@@ -35,16 +35,22 @@ def _has_key() -> Column:
     return F.col("country").isNotNull() & F.col("id").isNotNull()
 
 
-def batch_versions(batches: DataFrame) -> DataFrame:
-    """One row per (batch_id, country, id) with a valid key: ``accepted`` and its payload.
+def payload_bounds(batches: DataFrame) -> DataFrame:
+    """Smallest and largest payload per (batch_id, country, id) with a valid key.
 
-    ``payload`` holds the non-key columns; it is NULL when the key conflicts.
+    The two are equal exactly when every row of the key in that batch has
+    the same payload.  Both only move outwards as rows arrive, so bounds
+    computed on parts of a batch combine by taking min and max again.
     """
-    grouped = (
+    return (
         batches.where(_has_key())
         .groupBy("batch_id", "country", "id")
         .agg(F.min(_payload()).alias("lo"), F.max(_payload()).alias("hi"))
     )
+
+
+def versions_from_bounds(grouped: DataFrame) -> DataFrame:
+    """``accepted`` flag and payload per (batch_id, country, id) from payload bounds."""
     accepted = F.col("lo").eqNullSafe(F.col("hi"))
     return grouped.select(
         "batch_id",
@@ -55,6 +61,14 @@ def batch_versions(batches: DataFrame) -> DataFrame:
     )
 
 
+def batch_versions(batches: DataFrame) -> DataFrame:
+    """One row per (batch_id, country, id) with a valid key: ``accepted`` and its payload.
+
+    ``payload`` holds the non-key columns; it is NULL when the key conflicts.
+    """
+    return versions_from_bounds(payload_bounds(batches))
+
+
 def accepted_versions(batches: DataFrame) -> DataFrame:
     """Accepted (batch_id, key, payload) versions."""
     return batch_versions(batches).where("accepted").drop("accepted")
@@ -112,16 +126,23 @@ def _newest(versions: DataFrame) -> DataFrame:
     return newest.select("country", "id", *[F.col(f"payload.{c}").alias(c) for c in _VALUE_COLUMNS])
 
 
-def merge_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
-    """The stored table after applying all load batches: one row per final key.
+def apply_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The stored table with accepted ``(batch_id, country, id, payload)`` versions applied.
 
-    Stored rows and accepted versions are unioned and reduced by key in a
-    single shuffle; the stored table is read once.
+    Stored rows and versions are unioned and reduced by key in a single
+    shuffle, the newest batch winning; the stored table is read once.
     """
-    versions = _stored_versions(stored).unionByName(accepted_versions(batches))
+    versions = _stored_versions(stored).unionByName(
+        accepted.select("batch_id", "country", "id", "payload")
+    )
     return _newest(versions).select(*PAYLOAD_COLUMNS)
 
 
+def merge_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """The stored table after applying all load batches: one row per final key."""
+    return apply_versions(stored, accepted_versions(batches))
+
+
 def upsert_batch(stored: DataFrame, batches: DataFrame, batch_id: int = 1) -> DataFrame:
     """The stored table after applying one load batch."""
     return merge_batches(stored, batches.where(F.col("batch_id") == F.lit(batch_id)))

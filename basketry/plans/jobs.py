@@ -78,7 +78,7 @@ def overwrite_history_table(
     spark: SparkSession, table: str, rows: DataFrame, *, confirm: bool = False, fmt: str = "parquet"
 ) -> DataFrame:
     """Replace the whole table with ``rows`` (which may be computed from the table itself)."""
-    sinks.replace_table(rows, table, confirm=confirm, fmt=fmt)
+    sinks.replace_table(rows, table, confirm=confirm, fmt=fmt, by_country=True)
     return _read(spark, table, fmt)
 
 

@@ -1,7 +1,9 @@
 """Writing user tables: plain appends and confirmed, staged replacement.
 
 Layout.  A user table is stored partitioned by country so that a filter on
-country reads only its own directories.  Spark turns an empty partition value
+country reads only its own directories, or, where a team prefers fewer
+files, unpartitioned and sorted by (country, id).  Writes keep the layout a
+table already has.  Spark turns an empty partition value
 into NULL, so the directory key is ``country_key = '_' || country`` (NULL
 stays NULL) while the exact ``country`` stays inside the data files.  Rows are
 range-partitioned on (country, id) before writing, so a large country is
@@ -52,23 +54,22 @@ def layout_by_country(df: DataFrame) -> DataFrame:
     )
 
 
+def layout_sorted(df: DataFrame) -> DataFrame:
+    """Rows range-partitioned on (country, id) and sorted, for an unpartitioned table.
+
+    Each file then covers a narrow (country, id) range, so Parquet min/max
+    statistics let a country filter skip the other files' row groups.
+    """
+    keys = [F.col("country").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def _writer(df: DataFrame, fmt: str, by_country: bool, options: dict[str, str] | None):
     if by_country:
         return layout_by_country(df).write.format(fmt).options(**(options or {})).partitionBy(
             PARTITION_COLUMN
         )
-    return df.write.format(fmt).options(**(options or {}))
-
-
-def append_rows(
-    df: DataFrame,
-    path: str,
-    fmt: str = "parquet",
-    by_country: bool = True,
-    options: dict[str, str] | None = None,
-) -> None:
-    """Add rows to a table as new files; existing files are never rewritten or checked."""
-    _writer(df, fmt, by_country, options).mode("append").save(path)
+    return layout_sorted(df).write.format(fmt).options(**(options or {}))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,23 +84,65 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def stored_by_country(spark: SparkSession, path: str) -> bool | None:
+    """Whether the table at ``path`` is partitioned by country; None when nothing is stored."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    if not fs.getFileStatus(p).isDirectory():
+        return False
+    prefix = PARTITION_COLUMN + "="
+    return any(
+        st.isDirectory() and st.getPath().getName().startswith(prefix) for st in fs.listStatus(p)
+    )
+
+
+def _resolve_layout(spark: SparkSession, path: str, by_country: bool | None) -> bool:
+    if by_country is not None:
+        return by_country
+    existing = stored_by_country(spark, path)
+    return True if existing is None else existing
+
+
+def append_rows(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    by_country: bool | None = None,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Add rows to a table as new files; existing files are never rewritten or checked.
+
+    The table keeps its layout; a new table is partitioned by country unless
+    ``by_country`` says otherwise.
+    """
+    layout = _resolve_layout(df.sparkSession, path, by_country)
+    _writer(df, fmt, layout, options).mode("append").save(path)
+
+
 def replace_table(
     df: DataFrame,
     path: str,
     *,
     confirm: bool = False,
     fmt: str = "parquet",
-    by_country: bool = True,
+    by_country: bool | None = None,
     options: dict[str, str] | None = None,
 ) -> Replacement:
     """Replace the whole table at ``path`` with ``df``, only when ``confirm`` is true.
 
     Every stored row goes, whatever its country: this is a whole-table
-    replacement, not a per-partition overwrite.
+    replacement, not a per-partition overwrite.  The table keeps its layout
+    unless ``by_country`` says otherwise; a new table is partitioned by
+    country.  The staging directory is committed with the faster v2 file
+    committer: a half-written staging directory is never read, so v2's
+    weaker guarantee on failure costs nothing here.
     """
     if not confirm:
         raise ConfirmationRequired(f"replacing the whole table at {path} needs confirm=True")
     spark = df.sparkSession
+    by_country = _resolve_layout(spark, path, by_country)
+    options = {"mapreduce.fileoutputcommitter.algorithm.version": "2", **(options or {})}
     fs, target = _fs(spark, path)
     run = uuid.uuid4().hex[:12]
     parent, name = target.getParent(), target.getName()

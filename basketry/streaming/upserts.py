@@ -1,108 +1,42 @@
 """Keep the user table merged while load rows stream in, surviving stops and restarts.
 
-Load rows arrive as files in arrival order.  A stateful operator keyed by
-``(country, id)`` remembers, per key, what each batch said: one payload, or
-a conflict.  Whenever a key's rows arrive it re-decides the key's winner,
-the accepted version of the highest batch, or "back to the stored row" when
-no batch version stands, and emits that decision.  So a late row of an older
-batch never beats a newer batch, and a conflict seen late undoes that
-batch's change.  Per-key state holds at most one entry per batch.
-
-Decisions go to a change log: one directory per micro-batch (epoch), written
-under a staging name and renamed into place, so a re-run epoch after a crash
-finds its directory present and writes nothing twice.  Spark's checkpoint
-(offsets, commits and state) makes the stream resume where it stopped.
-
-The current table is the stored table overlaid with each key's latest
-decision; :func:`current_table` builds it and is readable between updates.
+Load rows arrive as files, in arrival order.  A streaming aggregation keyed
+by ``(batch_id, country, id)`` keeps the smallest and largest payload seen for
+each key in each batch, in Spark's state store, with no Python in the loop.
+The two are equal while the batch agrees with itself about the key; once
+they differ, that batch's version of the key is rejected, however late the
+second payload arrived.  Every micro-batch emits the keys it touched
+(update mode) to a version log, one directory per epoch, written under a
+staging name and renamed into place: a re-run epoch after a crash finds its
+directory present and writes nothing twice.  Spark's checkpoint (offsets,
+commits, state) makes the stream resume where it stopped.
+
+The current table is the stored table with, per key, the accepted version
+of the highest batch applied (:func:`current_table`).  A late row of an older
+batch therefore never beats a newer batch, and the table is readable
+between any two micro-batches.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from basketry.schema import HISTORY_BATCHES_SCHEMA, KEY_COLUMNS, PAYLOAD_COLUMNS, USER_HISTORY_SCHEMA
+from basketry.operators import merge
+from basketry.schema import HISTORY_BATCHES_SCHEMA
 from basketry.sources.sinks import _fs
 
-_VALUE_FIELDS = [f for f in USER_HISTORY_SCHEMA.fields if f.name not in KEY_COLUMNS]
-PAYLOAD_TYPE = T.StructType(_VALUE_FIELDS)
-
-DECISION_SCHEMA = T.StructType(
-    [
-        T.StructField("country", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("winner_batch", T.LongType()),
-        T.StructField("payload_json", T.StringType()),
-        T.StructField("conflicts", T.ArrayType(T.LongType())),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("batches", T.ArrayType(T.LongType())),
-        T.StructField("payloads", T.ArrayType(T.StringType())),
-    ]
-)
-
-# Marks a batch whose rows for the key disagree.
-_CONFLICT = "\u0000conflict"
-
-
-def _decide(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one key's new rows into its per-batch versions and emit the key's winner."""
-    if state.exists:
-        batches, payloads = state.get
-        versions = dict(zip(batches, payloads))
-    else:
-        versions = {}
-    newly_conflicting = set()
-    for pdf in frames:
-        for batch_id, payload in zip(pdf["batch_id"], pdf["payload_json"]):
-            batch_id = int(batch_id)
-            seen = versions.get(batch_id)
-            if seen is None:
-                versions[batch_id] = payload
-            elif seen != _CONFLICT and seen != payload:
-                versions[batch_id] = _CONFLICT
-                newly_conflicting.add(batch_id)
-    ordered = sorted(versions)
-    state.update(([b for b in ordered], [versions[b] for b in ordered]))
-    standing = [b for b in ordered if versions[b] != _CONFLICT]
-    winner = standing[-1] if standing else None
-    country, id_ = key
-    yield pd.DataFrame(
-        {
-            "country": [country],
-            "id": [id_],
-            "winner_batch": [winner],
-            "payload_json": [versions[winner] if winner is not None else None],
-            "conflicts": [sorted(newly_conflicting)],
-        }
-    )
-
 
-def decisions(rows: DataFrame) -> DataFrame:
-    """Streaming per-key decisions from streaming load rows with a valid key."""
-    keyed = rows.where(F.col("country").isNotNull() & F.col("id").isNotNull()).select(
-        "country",
-        "id",
-        "batch_id",
-        F.to_json(F.struct(*[F.col(f.name) for f in _VALUE_FIELDS])).alias("payload_json"),
-    )
-    return keyed.groupBy("country", "id").applyInPandasWithState(
-        _decide,
-        DECISION_SCHEMA,
-        STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+def stream_load_rows(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Load rows arriving as Parquet files under ``source``, read as a stream."""
+    reader = spark.readStream.schema(HISTORY_BATCHES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(source)
 
 
 def _publish(df: DataFrame, root: str, epoch_id: int) -> None:
@@ -119,50 +53,24 @@ def _publish(df: DataFrame, root: str, epoch_id: int) -> None:
         raise OSError(f"could not publish epoch {epoch_id} under {root}")
 
 
-def _sink(changes: str, quarantine: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            _publish(batch, changes, epoch_id)
-            conflicts = batch.where(F.size("conflicts") > 0).select(
-                F.explode("conflicts").alias("batch_id"),
-                "country",
-                "id",
-                F.lit("conflicting_key").alias("reason"),
-            )
-            _publish(conflicts, quarantine + "/conflicting_key", epoch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def _null_key_sink(quarantine: str):
+def _sink_to(root: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _publish(batch.withColumn("reason", F.lit("null_key")), quarantine + "/null_key", epoch_id)
+        _publish(batch, root, epoch_id)
 
     return write
 
 
-def stream_load_rows(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load rows arriving as Parquet files under ``source``, read as a stream."""
-    reader = spark.readStream.schema(HISTORY_BATCHES_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
-
-
 def run_upserts(
     spark: SparkSession,
     source: str,
-    changes: str,
+    versions: str,
     quarantine: str,
     checkpoint: str,
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the upsert stream (and the quarantine of NULL-key rows); returns both queries.
+    """Start the version stream and the quarantine of NULL-key rows; returns both queries.
 
     With ``available_now`` the queries process everything present and stop,
     which suits scheduled runs; otherwise they keep running.
@@ -170,54 +78,46 @@ def run_upserts(
     rows = stream_load_rows(spark, source, max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     main = (
-        decisions(rows)
+        merge.payload_bounds(rows)
         .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint + "/decisions")
-        .foreachBatch(_sink(changes, quarantine))
+        .option("checkpointLocation", checkpoint + "/versions")
+        .foreachBatch(_sink_to(versions))
         .trigger(**trigger)
         .start()
     )
     rejects = (
         rows.where(F.col("country").isNull() | F.col("id").isNull())
+        .withColumn("reason", F.lit("null_key"))
         .writeStream.option("checkpointLocation", checkpoint + "/null_keys")
-        .foreachBatch(_null_key_sink(quarantine))
+        .foreachBatch(_sink_to(quarantine))
         .trigger(**trigger)
         .start()
     )
     return main, rejects
 
 
-def latest_decisions(spark: SparkSession, changes: str) -> DataFrame:
-    """Each key's most recent decision in the change log."""
-    log = spark.read.schema(
-        T.StructType(DECISION_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    ).parquet(changes)
-    newest = log.groupBy("country", "id").agg(
-        F.max_by(F.struct("winner_batch", "payload_json"), F.col("epoch")).alias("d")
+def version_log(spark: SparkSession, versions: str) -> DataFrame:
+    """Per (batch_id, country, id): its accepted flag and payload, from every epoch so far.
+
+    Bounds only widen, so combining all epochs' bounds gives the current ones.
+    """
+    logged = spark.read.parquet(versions)
+    bounds = logged.groupBy("batch_id", "country", "id").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi")
     )
-    return newest.select("country", "id", "d.winner_batch", "d.payload_json")
+    return merge.versions_from_bounds(bounds)
 
 
-def current_table(stored: DataFrame, decided: DataFrame) -> DataFrame:
-    """The stored table overlaid with the latest decisions: one row per current key."""
-    d = decided.select(
-        F.col("country").alias("__c"),
-        F.col("id").alias("__i"),
-        "winner_batch",
-        F.from_json("payload_json", PAYLOAD_TYPE).alias("__p"),
-    )
-    joined = stored.join(
-        d, (stored["country"] == d["__c"]) & (stored["id"] == d["__i"]), "full_outer"
+def conflicting_keys(spark: SparkSession, versions: str) -> DataFrame:
+    """Keys rejected for a batch because the batch carried two or more payloads for them."""
+    return (
+        version_log(spark, versions)
+        .where(~F.col("accepted"))
+        .select("batch_id", "country", "id", F.lit("conflicting_key").alias("reason"))
     )
-    take_new = F.col("winner_batch").isNotNull()
-    out = joined.select(
-        F.when(take_new, F.col("__c")).otherwise(F.col("country")).alias("country"),
-        F.when(take_new, F.col("__i")).otherwise(F.col("id")).alias("id"),
-        *[
-            F.when(take_new, F.col(f"__p.{f.name}")).otherwise(F.col(f.name)).alias(f.name)
-            for f in _VALUE_FIELDS
-        ],
-        take_new.alias("__new"),
-        F.col("country").isNotNull().alias("__stored"),
-    )
-    return out.where(F.col("__new") | F.col("__stored")).select(*PAYLOAD_COLUMNS)
+
+
+def current_table(stored: DataFrame, spark: SparkSession, versions: str) -> DataFrame:
+    """The stored table with every accepted streamed version applied: one row per current key."""
+    accepted = version_log(spark, versions).where("accepted")
+    return merge.apply_versions(stored, accepted)

@@ -48,7 +48,7 @@ def _write(spark, src, rows):
 
 def _run(spark, root):
     main, rejects = upserts.run_upserts(
-        spark, root + "/src", root + "/changes", root + "/quarantine", root + "/ckpt",
+        spark, root + "/src", root + "/versions", root + "/quarantine", root + "/ckpt",
         max_files_per_trigger=1,
     )
     main.awaitTermination()
@@ -60,18 +60,18 @@ def test_stream_with_restarts_equals_batch_merge(spark):
     stored = spark.createDataFrame(STORED, USER_HISTORY_SCHEMA)
     _write(spark, root + "/src", FILES[0])
     _run(spark, root)
-    first = upserts.current_table(stored, upserts.latest_decisions(spark, root + "/changes"))
+    first = upserts.current_table(stored, spark, root + "/versions")
     after_first = {(r.country, r.id): r.username for r in first.collect()}
     assert after_first[("X", 1)] == "ann3" and after_first[("X", 2)] == "bob2"
 
     for rows in FILES[1:]:
         _write(spark, root + "/src", rows)
         _run(spark, root)
-    epochs = sorted(os.listdir(root + "/changes"))
+    epochs = sorted(os.listdir(root + "/versions"))
     _run(spark, root)
-    assert sorted(os.listdir(root + "/changes")) == epochs
+    assert sorted(os.listdir(root + "/versions")) == epochs
 
-    current = upserts.current_table(stored, upserts.latest_decisions(spark, root + "/changes"))
+    current = upserts.current_table(stored, spark, root + "/versions")
     every = batches_df(spark, [r for rows in FILES for r in rows])
     assert rows_of(current) == rows_of(merge.merge_batches(stored, every))
     final = {(r.country, r.id): r.username for r in current.collect()}
@@ -79,9 +79,9 @@ def test_stream_with_restarts_equals_batch_merge(spark):
     assert final[("X", 2)] == "bob"
     assert final[("Z", 4)] == "new"
 
-    quarantined = spark.read.parquet(root + "/quarantine/null_key").collect()
-    assert [r.username for r in quarantined] == ["nokey"]
-    conflicts = spark.read.parquet(root + "/quarantine/conflicting_key").collect()
+    quarantined = spark.read.parquet(root + "/quarantine").collect()
+    assert [(r.username, r.reason) for r in quarantined] == [("nokey", "null_key")]
+    conflicts = upserts.conflicting_keys(spark, root + "/versions").collect()
     assert [(r.batch_id, r.country, r.id) for r in conflicts] == [(2, "X", 2)]
 
     assert rows_of(summaries.top_spenders(current)) == rows_of(
