@@ -69,7 +69,9 @@ def _writer(df: DataFrame, fmt: str, by_country: bool, options: dict[str, str] |
         return layout_by_country(df).write.format(fmt).options(**(options or {})).partitionBy(
             PARTITION_COLUMN
         )
-    return layout_sorted(df).write.format(fmt).options(**(options or {}))
+    if {"country", "id"} <= set(df.columns):
+        df = layout_sorted(df)
+    return df.write.format(fmt).options(**(options or {}))
 
 
 def _fs(spark: SparkSession, path: str):
