@@ -9,8 +9,16 @@ Those counts form a table of at most (partitions + groups) rows, summed with a
 window over that small table and joined back; Spark's adaptive execution
 broadcasts it once its real size is known.
 
-The order must be total (no two rows equal in all order columns) so that a
-re-run task after a lost executor assigns the same positions.
+The sorted, tagged rows are materialized once with a reliable checkpoint in
+the session's checkpoint folder before they are counted and joined.  Two
+separate evaluations could disagree: range bounds come from a random sample
+seeded per evaluation, and adaptive execution may coalesce partitions
+differently each time.  The checkpoint also cuts the lineage, so a lost
+executor costs a re-read, not a re-sort.  The session must name a checkpoint
+folder (``SparkContext.setCheckpointDir``, a shared path on a cluster).
+
+The order must be total (no two rows equal in all order columns), so that
+positions do not depend on the order rows arrive in.
 """
 
 from __future__ import annotations
@@ -44,6 +52,7 @@ def with_position(
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_SEQ, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     blocks = tagged.groupBy(_PART, *groups).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_SEQ).alias(_FIRST)

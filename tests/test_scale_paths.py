@@ -121,3 +121,15 @@ def test_sketches_stay_within_tolerance(spark, sf01):
             ranks = [i + 1 for i, x in enumerate(t) if x == v]
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= math.ceil(0.01 * n)
         assert r.p50 <= r.p90 <= r.p99
+
+
+def test_rank_is_exact_when_range_bounds_come_from_a_sample(spark, data_root):
+    # At this size the range partitioner samples keys instead of reading them all,
+    # so positions and per-partition counts must come from one materialization.
+    import os
+
+    from tests.conftest import duck, sql_rows
+
+    folder = os.path.join(data_root, "sf0.1")
+    got = rows_of(spenders.spend_rank_within_country(read_user_history(spark, folder)))
+    assert got == sql_rows(duck(folder), spenders.SPEND_RANK_WITHIN_COUNTRY_SQL)
