@@ -41,9 +41,9 @@ def test_global_position_is_dense_and_ordered(spark):
     assert [p for _, p in got] == list(range(1, 5001))
 
 
-def test_rank_plan_spreads_a_group_over_range_partitions(spark):
+def test_rank_plan_has_no_window_over_a_whole_country(spark):
     plan = spenders.spend_rank_within_country(_hot_users(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    assert "row_number" not in plan and "ExistingRDD" in plan
 
 
 def _requests(spark):
