@@ -41,22 +41,31 @@ def uniform_int(seed: int, key: Sequence[Column], tag: str, lo: int, hi: int, *e
     return (F.lit(lo) + F.pmod(draw(seed, key, tag, *extra), F.lit(span))).cast("int")
 
 
-def random_letters(seed: int, key: Sequence[Column], tag: str, length: Column, *extra: Column) -> Column:
-    """``length`` letters a-z, each drawn independently; '' when length < 1."""
-    positions = F.sequence(F.lit(1), F.greatest(length, F.lit(1)))
-    letters = F.transform(
-        positions,
-        lambda j: F.substring(
-            F.lit(LETTERS), (F.pmod(draw(seed, key, tag, *extra, j), F.lit(26)) + 1).cast("int"), 1
-        ),
-    )
-    return F.when(length >= 1, F.array_join(letters, "")).otherwise(F.lit(""))
+# One draw, reduced modulo 26**11, holds 11 independent uniform letters: its
+# base-26 digits.  26**11 is tiny next to 2**64, so the reduction is uniform
+# to within one part in several thousand.
+LETTERS_PER_DRAW = 11
+_BASE26_DIGITS = "0123456789ABCDEFGHIJKLMNOP"
+
+
+def _letter_block(h: Column) -> Column:
+    digits = F.conv(F.pmod(h, F.lit(26**LETTERS_PER_DRAW)).cast("string"), 10, 26)
+    return F.translate(F.lpad(digits, LETTERS_PER_DRAW, "0"), _BASE26_DIGITS, LETTERS)
+
+
+def random_letters(
+    seed: int, key: Sequence[Column], tag: str, length: Column, max_length: int, *extra: Column
+) -> Column:
+    """``length`` (at most ``max_length``) letters a-z, each uniform and independent; '' when < 1."""
+    blocks = max(1, -(-max_length // LETTERS_PER_DRAW))
+    text = F.concat(*[_letter_block(draw(seed, key, f"{tag}:{b}", *extra)) for b in range(blocks)])
+    return F.when(length >= 1, text.substr(F.lit(1), length)).otherwise(F.lit(""))
 
 
 def random_name(seed: int, key: Sequence[Column], tag: str, lo: int, hi: int, *extra: Column) -> Column:
     """A lowercase name whose length is drawn uniformly in ``lo..hi``."""
     n = uniform_int(seed, key, tag + ":len", lo, hi, *extra)
-    return random_letters(seed, key, tag + ":char", n, *extra)
+    return random_letters(seed, key, tag + ":char", n, hi, *extra)
 
 
 def random_phone(seed: int, key: Sequence[Column], tag: str = "phone") -> Column:
@@ -68,26 +77,51 @@ def random_phone(seed: int, key: Sequence[Column], tag: str = "phone") -> Column
     return F.concat_ws("-", *parts)
 
 
-def random_purchases(
-    seed: int, key: Sequence[Column], tag: str = "purchases", lo: int = 2, hi: int = 15
-) -> Column:
-    """A list of k purchases, k uniform in ``lo..hi`` ([] when k < 1).
+def row_seed(seed: int, key: Sequence[Column], tag: str) -> Column:
+    """One 64-bit seed per row; element-wise draws then hash only this and the element index."""
+    return draw(seed, key, tag)
+
+
+def _element_int(base: Column, index: Column, salt: int, lo: int, hi: int) -> Column:
+    h = F.xxhash64(base, index, F.lit(salt))
+    return (F.lit(lo) + F.pmod(h, F.lit(hi - lo + 1))).cast("int")
+
+
+def _element_letters(base: Column, index: Column, salt: int, length: Column, max_length: int) -> Column:
+    blocks = max(1, -(-max_length // LETTERS_PER_DRAW))
+    text = F.concat(*[_letter_block(F.xxhash64(base, index, F.lit(salt + b))) for b in range(blocks)])
+    return F.when(length >= 1, text.substr(F.lit(1), length)).otherwise(F.lit(""))
+
+
+def purchases_from_seed(seed_col: Column, lo: int = 2, hi: int = 15) -> Column:
+    """A list of k purchases drawn from a per-row seed column, k uniform in ``lo..hi`` ([] if k < 1).
 
     Element i has item_id i, a name of 6..15 letters and a price of 10..2000.
+    Pass a column reference (not an expression), so the seed is computed
+    once per row rather than once per element.
     """
-    k = (F.lit(lo) + F.pmod(draw(seed, key, tag + ":count"), F.lit(hi - lo + 1))).cast("int")
+    k = _element_int(seed_col, F.lit(0), 0, lo, hi)
     name_lo, name_hi = ITEM_NAME_LENGTH_BOUNDS
     price_lo, price_hi = ITEM_PRICE_BOUNDS
     items = F.transform(
         F.sequence(F.lit(1), F.greatest(k, F.lit(1))),
         lambda i: F.struct(
-            i.cast("int").alias("item_id"),
-            random_name(seed, key, tag + ":name", name_lo, name_hi, i).alias("item_name"),
-            uniform_int(seed, key, tag + ":price", price_lo, price_hi, i).alias("item_price"),
+            i.alias("item_id"),
+            _element_letters(
+                seed_col, i, 10, _element_int(seed_col, i, 1, name_lo, name_hi), name_hi
+            ).alias("item_name"),
+            _element_int(seed_col, i, 2, price_lo, price_hi).alias("item_price"),
         ),
     )
     empty = F.array().cast(f"array<{PURCHASE_TYPE.simpleString()}>")
-    return F.when(k >= 1, items.cast(f"array<{PURCHASE_TYPE.simpleString()}>")).otherwise(empty)
+    return F.when(k >= 1, items).otherwise(empty)
+
+
+def random_purchases(
+    seed: int, key: Sequence[Column], tag: str = "purchases", lo: int = 2, hi: int = 15
+) -> Column:
+    """A purchase list drawn from the row's key (see :func:`purchases_from_seed`)."""
+    return purchases_from_seed(row_seed(seed, key, tag), lo, hi)
 
 
 def numbered_names(country_names: DataFrame) -> DataFrame:

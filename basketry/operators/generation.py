@@ -41,7 +41,8 @@ def generate_phone_column(users: DataFrame, seed: int) -> DataFrame:
 
 def generate_purchases_column(users: DataFrame, seed: int, lo: int = 2, hi: int = 15) -> DataFrame:
     """Per row: a purchase list of k items, k uniform in ``lo..hi``."""
-    return users.select(*_KEY, g.random_purchases(seed, _key(), "purchases", lo, hi).alias("value"))
+    seeded = users.select(*_KEY, g.row_seed(seed, _key(), "purchases").alias("__seed"))
+    return seeded.select(*_KEY, g.purchases_from_seed(F.col("__seed"), lo, hi).alias("value"))
 
 
 def generate_user_history(
@@ -62,12 +63,14 @@ def generate_user_history(
     age_lo, age_hi = g.AGE_BOUNDS
     k_lo, k_hi = g.PURCHASE_COUNT_BOUNDS
     u_lo, u_hi = g.USERNAME_LENGTH_BOUNDS
-    rows = g.with_random_country(ids, country_names, seed, ["id"], "country")
+    rows = g.with_random_country(ids, country_names, seed, ["id"], "country").withColumn(
+        "__seed", g.row_seed(seed, key, "purchases")
+    )
     return rows.select(
         "country",
         F.col("id").cast("bigint").alias("id"),
         g.uniform_int(seed, key, "age", age_lo, age_hi).alias("age"),
         g.random_phone(seed, key).alias("phonenumber"),
-        g.random_purchases(seed, key, "purchases", k_lo, k_hi).alias("purchases"),
+        g.purchases_from_seed(F.col("__seed"), k_lo, k_hi).alias("purchases"),
         g.random_name(seed, key, "username", u_lo, u_hi).alias("username"),
     )

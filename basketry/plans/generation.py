@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import generation
-from basketry.sources.tables import read_country_names, read_user_history
+from basketry.sources.tables import read_country_names, read_user_history, spread_over_cores
 
 DEFAULT_SEED = 7
 
 
+def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Generation is heavy per row and needs only the keys, so the keys are
+    # spread over the cores first when the scan arrives in fewer splits.
+    return spread_over_cores(read_user_history(spark, data_dir).select("country", "id"))
+
+
 def generate_int_column(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, lo: int = 18, hi: int = 80
 ) -> DataFrame:
     """A seeded uniform integer per stored user."""
-    return generation.generate_int_column(read_user_history(spark, data_dir), seed, lo, hi)
+    return generation.generate_int_column(_keys(spark, data_dir), seed, lo, hi)
 
 
 def generate_country_column(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A seeded country from the name list per stored user."""
     return generation.generate_country_column(
-        read_user_history(spark, data_dir), read_country_names(spark, data_dir), seed
+        _keys(spark, data_dir), read_country_names(spark, data_dir), seed
     )
 
 
@@ -28,19 +34,19 @@ def generate_name_column(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, lo: int = 5, hi: int = 15
 ) -> DataFrame:
     """A seeded lowercase name per stored user."""
-    return generation.generate_name_column(read_user_history(spark, data_dir), seed, lo, hi)
+    return generation.generate_name_column(_keys(spark, data_dir), seed, lo, hi)
 
 
 def generate_phone_column(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A seeded phone number per stored user."""
-    return generation.generate_phone_column(read_user_history(spark, data_dir), seed)
+    return generation.generate_phone_column(_keys(spark, data_dir), seed)
 
 
 def generate_purchases_column(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, lo: int = 2, hi: int = 15
 ) -> DataFrame:
     """A seeded purchase list per stored user."""
-    return generation.generate_purchases_column(read_user_history(spark, data_dir), seed, lo, hi)
+    return generation.generate_purchases_column(_keys(spark, data_dir), seed, lo, hi)
 
 
 def generate_user_history(

@@ -70,6 +70,20 @@ def _accepts_schema(fmt: str) -> bool:
     return fmt in ("parquet", "orc", "json", "csv", "avro")
 
 
+def spread_over_cores(df: DataFrame, keys: tuple[str, ...] = ("country", "id")) -> DataFrame:
+    """Hash-spread rows over the session's cores when the scan yields fewer splits.
+
+    A file with a single row group is read by one task however large the
+    machine; heavy per-row work such as generation then runs on one core.  Hashing on the key keeps the spread deterministic under task
+    retries.  Large tables arrive in many more splits than cores, and are
+    returned untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a project table by name from a folder of Parquet tables."""
     return read_table(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])

@@ -67,3 +67,15 @@ def test_user_history_is_reproducible_and_complete(spark, sf001):
     nulls = a.select([F.count_if(F.col(c).isNull()).alias(c) for c in a.columns]).first()
     assert all(v == 0 for v in nulls)
     assert rows_of(a) != rows_of(generation.generate_user_history(spark, names, n=500, seed=10))
+
+
+def test_letters_are_uniform_in_every_position(spark, sf01):
+    from collections import Counter
+
+    users = read_user_history(spark, sf01)
+    names = [r.value for r in generation.generate_name_column(users, seed=4, lo=15, hi=15).collect()]
+    for pos in (0, 10, 11, 14):
+        counts = Counter(n[pos] for n in names)
+        assert set(counts) == set("abcdefghijklmnopqrstuvwxyz")
+        expected = len(names) / 26
+        assert all(abs(c - expected) < 0.25 * expected for c in counts.values())
