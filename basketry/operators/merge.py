@@ -35,17 +35,18 @@ def _has_key() -> Column:
     return F.col("country").isNotNull() & F.col("id").isNotNull()
 
 
-def payload_bounds(batches: DataFrame) -> DataFrame:
-    """Smallest and largest payload per (batch_id, country, id) with a valid key.
-
-    The two are equal exactly when every row of the key in that batch has
-    the same payload.  Both only move outwards as rows arrive, so bounds
-    computed on parts of a batch combine by taking min and max again.
+def payload_bounds(batches: DataFrame, keyed_only: bool = True) -> DataFrame:
+    """Smallest and largest payload, and the row count ``n``, per (batch_id, country, id).
+
+    The two payloads are equal exactly when every row of the key in that
+    batch has the same payload.  Both only move outwards as rows arrive, so
+    bounds computed on parts of a batch combine by taking min and max again.
+    With ``keyed_only`` false, rows with a NULL country or id form groups of
+    their own.
     """
-    return (
-        batches.where(_has_key())
-        .groupBy("batch_id", "country", "id")
-        .agg(F.min(_payload()).alias("lo"), F.max(_payload()).alias("hi"))
+    rows = batches.where(_has_key()) if keyed_only else batches
+    return rows.groupBy("batch_id", "country", "id").agg(
+        F.min(_payload()).alias("lo"), F.max(_payload()).alias("hi"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -164,11 +165,22 @@ def dedupe_batch_rows(batches: DataFrame) -> DataFrame:
 def batch_change_summary(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Per batch: input rows, rejected rows, and accepted keys inserted, updated or unchanged.
 
-    A key's state before a batch is its newest earlier version (a batch or
-    the stored row).  Per key there is at most one version per batch, so the
-    window that finds it works on small groups.
+    One aggregation of the load rows by (batch, key) yields row counts,
+    rejections and versions together.  A key's state before a batch is its
+    newest earlier version (a batch or the stored row); per key there is at
+    most one version per batch, so the window that finds it works on small
+    groups.
     """
-    versions = _stored_versions(stored).unionByName(accepted_versions(batches))
+    grouped = payload_bounds(batches, keyed_only=False)
+    keyed = F.col("country").isNotNull() & F.col("id").isNotNull()
+    accepted = keyed & F.col("lo").eqNullSafe(F.col("hi"))
+    counts = grouped.groupBy("batch_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(~accepted, F.col("n")).otherwise(F.lit(0))).alias("rejected"),
+    )
+    versions = _stored_versions(stored).unionByName(
+        grouped.where(accepted).select("batch_id", "country", "id", F.col("lo").alias("payload"))
+    )
     order = F.struct(F.col("batch_id").isNotNull(), F.col("batch_id"))
     w = Window.partitionBy("country", "id").orderBy(order)
     chained = versions.select(
@@ -183,19 +195,15 @@ def batch_change_summary(stored: DataFrame, batches: DataFrame) -> DataFrame:
         .when(F.col("before.p").eqNullSafe(F.col("payload")), F.lit("unchanged"))
         .otherwise(F.lit("updated"))
     )
-    per_batch = chained.groupBy("batch_id").agg(
+    per_batch = chained.groupBy(F.col("batch_id").alias("__b")).agg(
         F.count_if(kind == "inserted").alias("inserted"),
         F.count_if(kind == "updated").alias("updated"),
         F.count_if(kind == "unchanged").alias("unchanged"),
     )
-    rejected = quarantine_rows(batches).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
-    sizes = batches.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = sizes.join(rejected, "batch_id", "left").join(per_batch, "batch_id", "left")
+    out = counts.join(per_batch, F.col("batch_id").eqNullSafe(F.col("__b")), "left")
     return out.select(
         "batch_id",
-        "n_rows",
+        F.col("n_rows").cast("bigint").alias("n_rows"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
           ("rejected", "inserted", "updated", "unchanged")],
     )

@@ -74,7 +74,8 @@ def _writer(df: DataFrame, fmt: str, by_country: bool, options: dict[str, str] |
     return df.write.format(fmt).options(**(options or {}))
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` and the path as a Hadoop object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -82,13 +83,13 @@ def _fs(spark: SparkSession, path: str):
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything is stored at ``path``."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def stored_by_country(spark: SparkSession, path: str) -> bool | None:
     """Whether the table at ``path`` is partitioned by country; None when nothing is stored."""
-    fs, p = _fs(spark, path)
+    fs, p = hadoop_fs(spark, path)
     if not fs.exists(p):
         return None
     if not fs.getFileStatus(p).isDirectory():
@@ -145,7 +146,7 @@ def replace_table(
     spark = df.sparkSession
     by_country = _resolve_layout(spark, path, by_country)
     options = {"mapreduce.fileoutputcommitter.algorithm.version": "2", **(options or {})}
-    fs, target = _fs(spark, path)
+    fs, target = hadoop_fs(spark, path)
     run = uuid.uuid4().hex[:12]
     parent, name = target.getParent(), target.getName()
     jvm = spark.sparkContext._jvm

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import merge
 from basketry.schema import HISTORY_BATCHES_SCHEMA
-from basketry.sources.sinks import _fs
+from basketry.sources.sinks import hadoop_fs
 
 
 def stream_load_rows(
@@ -43,7 +43,7 @@ def _publish(df: DataFrame, root: str, epoch_id: int) -> None:
     """Write one epoch's rows to ``root/epoch=<id>`` exactly once."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    fs, base = _fs(spark, root)
+    fs, base = hadoop_fs(spark, root)
     final = jvm.org.apache.hadoop.fs.Path(base, f"epoch={epoch_id}")
     if fs.exists(final):
         return
@@ -103,7 +103,7 @@ def version_log(spark: SparkSession, versions: str) -> DataFrame:
     """
     logged = spark.read.parquet(versions)
     bounds = logged.groupBy("batch_id", "country", "id").agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi")
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")
     )
     return merge.versions_from_bounds(bounds)
 
