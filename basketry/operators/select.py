@@ -7,8 +7,10 @@ are pushed into the scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,21 @@ DEFAULT_COUNTRY = "India"
 _FIVE_SQL_LIST = "('Germany', 'India', 'Japan', 'Nepal', 'Pakistan')"
 
 
+@contextmanager
+def cached_slice(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` (a filtered or joined slice) for several actions, then release it.
+
+    Partitions that do not fit in memory go to local disk; a partition lost
+    with an executor is recomputed from the slice's plan.  The cache is
+    released when the block ends, so a slice never outlives its use.
+    """
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row, ``row_count``: the number of rows, whatever their NULLs."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -62,7 +62,8 @@ def five_country_total_extremes(
     for row in _first(india, 5):
         log.info("India user: %s %s", row["username"], row["purchases"])
     sliced = select.filter_country_in(users, countries)
-    log.info("five-country rows: %d", sliced.count())
-    for row in _first(spenders.user_totals(sliced), 5):
-        log.info("user total: %s", row.asDict())
+    with select.cached_slice(spenders.user_totals(sliced)) as totals:
+        log.info("five-country rows: %d", totals.count())
+        for row in _first(totals, 5):
+            log.info("user total: %s", row.asDict())
     return spenders.total_extremes_by_country(sliced)

@@ -115,3 +115,11 @@ def test_bind_schema_drops_extra_columns_and_keeps_order(spark):
     bound = bind_schema(df)
     assert bound.columns == ["country", "id", "age", "phonenumber", "purchases", "username"]
     assert rows_of(bound) == rows_of(edge_users(spark))
+
+
+def test_cached_slice_is_released_after_use(spark):
+    sliced = select.filter_country_in(edge_users(spark), ["A", "B"])
+    with select.cached_slice(sliced) as kept:
+        assert kept.is_cached and kept.count() == 7
+        assert kept.where(F.col("country") == "B").count() == 3
+    assert not sliced.is_cached
