@@ -137,15 +137,13 @@ def replace_table(
     Every stored row goes, whatever its country: this is a whole-table
     replacement, not a per-partition overwrite.  The table keeps its layout
     unless ``by_country`` says otherwise; a new table is partitioned by
-    country.  The staging directory is committed with the faster v2 file
-    committer: a half-written staging directory is never read, so v2's
-    weaker guarantee on failure costs nothing here.
+    country.  The staging directory is written with the session's file
+    committer, whose task commits stay atomic when an executor is lost.
     """
     if not confirm:
         raise ConfirmationRequired(f"replacing the whole table at {path} needs confirm=True")
     spark = df.sparkSession
     by_country = _resolve_layout(spark, path, by_country)
-    options = {"mapreduce.fileoutputcommitter.algorithm.version": "2", **(options or {})}
     fs, target = hadoop_fs(spark, path)
     run = uuid.uuid4().hex[:12]
     parent, name = target.getParent(), target.getName()
