@@ -359,7 +359,7 @@ _TOTAL_SQL = (
 
 
 def _merge_sql(batch_filter: str) -> str:
-    """Reference SQL of the merge of the batches selected by ``batch_filter`` into user_history."""
+    """Expected-result SQL of the merge of the batches selected by ``batch_filter`` into user_history."""
     return f"""
 WITH grouped AS (
   SELECT batch_id, country, id, count(DISTINCT {_PAYLOAD_SQL}) AS nd, min({_PAYLOAD_SQL}) AS payload

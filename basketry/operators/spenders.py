@@ -20,7 +20,7 @@ from basketry.functions.spend import basket_size, has_purchases, user_total
 from basketry.operators.ordering import with_position
 from basketry.operators.select import filter_country_in
 
-# DuckDB expression for a user's total, used by the reference SQL below.
+# DuckDB expression for a user's total, used by the expected-result SQL below.
 TOTAL_SQL = (
     "CAST(coalesce(list_sum([coalesce(CAST(p.item_price AS BIGINT), 0) FOR p IN purchases]), 0)"
     " AS BIGINT)"
