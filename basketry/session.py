@@ -15,8 +15,9 @@ def build_session(
 
     Adaptive execution sizes shuffle partitions from real data, turns joins
     into broadcasts only once a side is measured small, and splits skewed
-    join partitions.  On a cluster leave ``master`` unset so the launcher's
-    settings apply.
+    join partitions.  Checkpoint files are removed once nothing refers to
+    them.  On a cluster leave ``master`` unset so the launcher's settings
+    apply.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +28,7 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
