@@ -14,7 +14,8 @@ commits, state) makes the stream resume where it stopped.
 The current table is the stored table with, per key, the accepted version
 of the highest batch applied (:func:`current_table`).  A late row of an older
 batch therefore never beats a newer batch, and the table is readable
-between any two micro-batches.
+between any two micro-batches.  :func:`compact` folds batches that can no
+longer change into the stored table, so reads stop replaying their versions.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators import merge
 from basketry.schema import HISTORY_BATCHES_SCHEMA
-from basketry.sources.sinks import hadoop_fs
+from basketry.sources.sinks import hadoop_fs, replace_table
+from basketry.sources.tables import read_stored_users
 
 
 def stream_load_rows(
@@ -39,7 +41,7 @@ def stream_load_rows(
     return reader.parquet(source)
 
 
-def _publish(df: DataFrame, root: str, epoch_id: int) -> None:
+def _publish(df: DataFrame, root: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one epoch's rows to ``root/epoch=<id>`` exactly once."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -48,14 +50,14 @@ def _publish(df: DataFrame, root: str, epoch_id: int) -> None:
     if fs.exists(final):
         return
     staging = jvm.org.apache.hadoop.fs.Path(base, f"_staging-{epoch_id}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").parquet(staging.toString())
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging.toString())
     if not fs.rename(staging, final):
         raise OSError(f"could not publish epoch {epoch_id} under {root}")
 
 
-def _sink_to(root: str):
+def _sink_to(root: str, partition_by: tuple[str, ...] = ()):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _publish(batch, root, epoch_id)
+        _publish(batch, root, epoch_id, partition_by)
 
     return write
 
@@ -81,7 +83,7 @@ def run_upserts(
         merge.payload_bounds(rows)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint + "/versions")
-        .foreachBatch(_sink_to(versions))
+        .foreachBatch(_sink_to(versions, ("batch_id",)))
         .trigger(**trigger)
         .start()
     )
@@ -96,12 +98,16 @@ def run_upserts(
     return main, rejects
 
 
-def version_log(spark: SparkSession, versions: str) -> DataFrame:
+def version_log(spark: SparkSession, versions: str, after_batch: int | None = None) -> DataFrame:
     """Per (batch_id, country, id): its accepted flag and payload, from every epoch so far.
 
     Bounds only widen, so combining all epochs' bounds gives the current ones.
+    With ``after_batch`` only later batches are read; the log is partitioned
+    by batch, so the earlier ones are pruned, not scanned.
     """
     logged = spark.read.parquet(versions)
+    if after_batch is not None:
+        logged = logged.where(F.col("batch_id") > F.lit(after_batch))
     bounds = logged.groupBy("batch_id", "country", "id").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")
     )
@@ -117,7 +123,40 @@ def conflicting_keys(spark: SparkSession, versions: str) -> DataFrame:
     )
 
 
-def current_table(stored: DataFrame, spark: SparkSession, versions: str) -> DataFrame:
-    """The stored table with every accepted streamed version applied: one row per current key."""
-    accepted = version_log(spark, versions).where("accepted")
+def current_table(
+    stored: DataFrame, spark: SparkSession, versions: str, after_batch: int | None = None
+) -> DataFrame:
+    """The stored table with every accepted streamed version applied: one row per current key.
+
+    After a compaction, pass the compacted table as ``stored`` and its sealed
+    batch as ``after_batch``.
+    """
+    accepted = version_log(spark, versions, after_batch).where("accepted")
     return merge.apply_versions(stored, accepted)
+
+
+def compact(
+    spark: SparkSession,
+    table: str,
+    versions: str,
+    sealed_through: int,
+    *,
+    after_batch: int | None = None,
+    confirm: bool = False,
+    fmt: str = "parquet",
+):
+    """Fold the versions of batches up to ``sealed_through`` into a new version of ``table``.
+
+    A batch is sealed when no more of its rows can arrive (it is older than
+    the longest lateness); only then can no late conflict undo its versions.
+    ``after_batch`` is the batch an earlier compaction sealed through.  Reads
+    afterwards use :func:`current_table` with ``after_batch=sealed_through``.
+    The replacement is staged, so the old table stays intact if it fails.
+    """
+    stored = read_stored_users(spark, table, fmt)
+    accepted = (
+        version_log(spark, versions, after_batch)
+        .where(F.col("batch_id") <= F.lit(sealed_through))
+        .where("accepted")
+    )
+    return replace_table(merge.apply_versions(stored, accepted), table, confirm=confirm, fmt=fmt)

@@ -98,3 +98,24 @@ def test_hourly_counts_stream_counts_every_row(spark):
     got = rows_of(spark.read.parquet(root + "/out"))
     every = batches_df(spark, [r for rows in FILES for r in rows])
     assert got == rows_of(merge.hourly_arrival_counts(every))
+
+
+def test_compaction_of_sealed_batches_keeps_the_current_table(spark):
+    from basketry.sources import sinks
+
+    root = tempfile.mkdtemp(prefix="basketry-compact-")
+    stored = spark.createDataFrame(STORED, USER_HISTORY_SCHEMA)
+    table = root + "/table"
+    sinks.replace_table(stored, table, confirm=True, by_country=False)
+    for rows in FILES:
+        _write(spark, root + "/src", rows)
+    _run(spark, root)
+    every = batches_df(spark, [r for rows in FILES for r in rows])
+    expected = rows_of(merge.merge_batches(stored, every))
+
+    upserts.compact(spark, table, root + "/versions", sealed_through=1, confirm=True)
+    from basketry.sources.tables import read_stored_users
+
+    compacted = read_stored_users(spark, table)
+    assert rows_of(upserts.current_table(compacted, spark, root + "/versions", after_batch=1)) == expected
+    assert {r.username for r in compacted.collect()} >= {"new"}
