@@ -50,6 +50,10 @@ def _publish(df: DataFrame, root: str, epoch_id: int, partition_by: tuple[str, .
     if fs.exists(final):
         return
     staging = jvm.org.apache.hadoop.fs.Path(base, f"_staging-{epoch_id}-{uuid.uuid4().hex[:12]}")
+    if partition_by:
+        # Contiguous key ranges per task: about one file per task and batch
+        # directory, and a large batch still spreads over many tasks.
+        df = df.repartitionByRange(*partition_by, *[c for c in ("country", "id") if c in df.columns])
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging.toString())
     if not fs.rename(staging, final):
         raise OSError(f"could not publish epoch {epoch_id} under {root}")
