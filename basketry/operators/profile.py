@@ -127,9 +127,7 @@ def domain_violation_report(users: DataFrame, country_names: DataFrame) -> DataF
     names = country_names.select(F.col("country").alias("__valid")).distinct()
     marked = users.join(names, users["country"] == names["__valid"], "left")
     rules = violated_rules(F.col("__valid").isNotNull())
-    return (
-        marked.select("country", "id", F.explode(rules).alias("rule"))
-    )
+    return marked.select("country", "id", F.explode(rules).alias("rule"))
 
 
 def null_run_audit(users: DataFrame, min_ids: int = 20) -> DataFrame:
