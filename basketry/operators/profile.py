@@ -212,3 +212,39 @@ UNION ALL SELECT country, id, 'bad_username' FROM flagged WHERE bad_username
 UNION ALL SELECT country, id, 'bad_list_length' FROM flagged WHERE bad_list_length
 UNION ALL SELECT country, id, 'bad_item' FROM flagged WHERE bad_item
 """
+
+
+# White space stripped from both ends when matching a spelling to a listed name.
+_EDGE_BLANKS = r"^[ \t\n\r\f]+|[ \t\n\r\f]+$"
+
+
+def country_spelling_variants(users: DataFrame, country_names: DataFrame) -> DataFrame:
+    """Stored country values that are not listed names but match one ignoring case and edge blanks.
+
+    One row per such value: the value, the listed name it stands for, and its
+    row count.  Counts combine per task before the shuffle; the name list is
+    small and joined after it, so the user table is never joined row by row.
+    """
+    def folded(col):
+        return F.lower(F.regexp_replace(col, _EDGE_BLANKS, ""))
+
+    per_value = users.groupBy("country").agg(F.count(F.lit(1)).alias("n_rows"))
+    names = country_names.select(
+        F.col("country").alias("listed_name"), folded(F.col("country")).alias("__folded")
+    )
+    exact = country_names.select(F.col("country").alias("__exact"))
+    unlisted = per_value.join(exact, per_value["country"] == exact["__exact"], "left_anti")
+    return unlisted.join(names, folded(unlisted["country"]) == names["__folded"], "inner").select(
+        "country", "listed_name", "n_rows"
+    )
+
+
+COUNTRY_SPELLING_VARIANTS_SQL = r"""
+WITH per_value AS (SELECT country, count(*) AS n_rows FROM user_history GROUP BY country)
+SELECT p.country, n.country AS listed_name, p.n_rows
+FROM per_value p
+JOIN country_names n
+  ON lower(regexp_replace(p.country, '^[ \t\n\r\f]+|[ \t\n\r\f]+$', '', 'g'))
+   = lower(regexp_replace(n.country, '^[ \t\n\r\f]+|[ \t\n\r\f]+$', '', 'g'))
+WHERE p.country NOT IN (SELECT country FROM country_names)
+"""

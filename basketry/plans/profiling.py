@@ -43,3 +43,10 @@ def domain_violation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_run_audit(spark: SparkSession, data_dir: str, min_ids: int = 20) -> DataFrame:
     """Runs of adjacent ids blanked in a column."""
     return profile.null_run_audit(read_user_history(spark, data_dir), min_ids)
+
+
+def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country values that are case or blank variants of a listed name."""
+    return profile.country_spelling_variants(
+        read_user_history(spark, data_dir), read_country_names(spark, data_dir)
+    )
