@@ -123,3 +123,19 @@ def test_cached_slice_is_released_after_use(spark):
         assert kept.is_cached and kept.count() == 7
         assert kept.where(F.col("country") == "B").count() == 3
     assert not sliced.is_cached
+
+
+def test_ranges_near_the_largest_id_do_not_overflow(spark):
+    from basketry.schema import BLANK_REQUESTS_SCHEMA, USER_HISTORY_SCHEMA
+
+    big = 2**63 - 10
+    users = spark.createDataFrame(
+        [("A", big, 30, "p", [], "u"), ("A", 5, 30, "p", [], "v")], USER_HISTORY_SCHEMA
+    )
+    out = {r.id: r.age for r in blanking.blank_range(users, "age", big - 1, 2**40).collect()}
+    assert out == {big: None, 5: 30}
+    reqs = spark.createDataFrame([(1, "username", big - 1, 2**31 - 1, None)], BLANK_REQUESTS_SCHEMA)
+    got = {r.id: r.username for r in blanking.degrade_by_requests(users, reqs).collect()}
+    assert got == {big: None, 5: "v"}
+    out2 = blanking.blank_range(users, "age", 2_000_000_000, 2_000_000_000).collect()
+    assert {r.age for r in out2} == {30}
