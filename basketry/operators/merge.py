@@ -130,13 +130,14 @@ def _newest(versions: DataFrame) -> DataFrame:
 def apply_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     """The stored table with accepted ``(batch_id, country, id, payload)`` versions applied.
 
-    Stored rows and versions are unioned and reduced by key in a single
-    shuffle, the newest batch winning; the stored table is read once.
+    The batch side is reduced to its newest version per key first (at most
+    one version per batch and key, so small groups).  Stored rows whose key
+    has such a version are dropped by an anti-join and the newest versions
+    are added: the stored table is shuffled once and never aggregated.
     """
-    versions = _stored_versions(stored).unionByName(
-        accepted.select("batch_id", "country", "id", "payload")
-    )
-    return _newest(versions).select(*PAYLOAD_COLUMNS)
+    newest = _newest(accepted.select("batch_id", "country", "id", "payload"))
+    kept = stored.join(newest.select("country", "id"), ["country", "id"], "left_anti")
+    return kept.select(*PAYLOAD_COLUMNS).unionByName(newest.select(*PAYLOAD_COLUMNS))
 
 
 def merge_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
