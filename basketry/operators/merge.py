@@ -170,7 +170,7 @@ def batch_change_summary(stored: DataFrame, batches: DataFrame) -> DataFrame:
     rejections and versions together.  A key's state before a batch is its
     newest earlier version (a batch or the stored row); per key there is at
     most one version per batch, so the window that finds it works on small
-    groups.
+    groups, and stored rows of untouched keys never enter it.
     """
     grouped = payload_bounds(batches, keyed_only=False)
     keyed = F.col("country").isNotNull() & F.col("id").isNotNull()
@@ -179,9 +179,12 @@ def batch_change_summary(stored: DataFrame, batches: DataFrame) -> DataFrame:
         F.sum("n").alias("n_rows"),
         F.sum(F.when(~accepted, F.col("n")).otherwise(F.lit(0))).alias("rejected"),
     )
-    versions = _stored_versions(stored).unionByName(
-        grouped.where(accepted).select("batch_id", "country", "id", F.col("lo").alias("payload"))
+    batch_side = grouped.where(accepted).select(
+        "batch_id", "country", "id", F.col("lo").alias("payload")
     )
+    # Only stored rows of keys some batch touches can be updated or left unchanged.
+    touched = stored.join(batch_side.select("country", "id"), ["country", "id"], "left_semi")
+    versions = _stored_versions(touched).unionByName(batch_side)
     order = F.struct(F.col("batch_id").isNotNull(), F.col("batch_id"))
     w = Window.partitionBy("country", "id").orderBy(order)
     chained = versions.select(
@@ -251,15 +254,17 @@ LEFT JOIN kinds k ON s.batch_id IS NOT DISTINCT FROM k.batch_id
 def user_total_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """Keys whose total differs after merging all batches, or that are new: old and new totals.
 
-    Only totals travel through the shuffle, not whole rows.
+    Only totals of touched keys travel through the shuffle, not whole rows.
     """
     order = F.struct(F.col("batch_id").isNotNull(), F.col("batch_id"))
-    old = stored.select(
-        F.lit(None).cast("bigint").alias("batch_id"), "country", "id", user_total().alias("t")
-    )
     new = accepted_versions(batches).select(
         "batch_id", "country", "id", user_total(F.col("payload.purchases")).alias("t")
     )
+    # Keys no batch touches keep their total, so only touched stored rows take part.
+    touched = stored.join(new.select("country", "id"), ["country", "id"], "left_semi")
+    old = touched.select(
+        F.lit(None).cast("bigint").alias("batch_id"), "country", "id", user_total().alias("t")
+    )
     per_key = old.unionByName(new).groupBy("country", "id").agg(
         F.max_by("t", order).alias("new_total"),
         F.max(F.when(F.col("batch_id").isNull(), F.col("t"))).alias("old_total"),
