@@ -1,8 +1,10 @@
 """Arrival counts of load rows per UTC hour, kept by a streaming aggregation.
 
 No watermark is set: the result must count every row, late ones included,
-and the state is one small row per hour of arrival.  Each trigger publishes
-the complete table of counts, which stays small (hours, not rows).
+and the state is one small row per hour of arrival.  Each micro-batch emits
+only the hours whose counts changed (update mode) and publishes them once
+under its epoch; :func:`read_hourly_counts` takes each hour's latest count.
+Nothing is rewritten, so a long-running stream leaves no replaced copies.
 """
 
 from __future__ import annotations
@@ -10,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.sources.sinks import replace_table
-from basketry.streaming.upserts import stream_load_rows
+from basketry.streaming.upserts import publish_epoch, stream_load_rows
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
@@ -33,17 +34,26 @@ def run_hourly_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the stream; every trigger replaces ``output`` with the complete counts."""
+    """Start the stream; every micro-batch publishes the hours it changed under ``output``."""
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        replace_table(batch, output, confirm=True, by_country=False)
+        publish_epoch(batch, output, epoch_id)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
         hourly_counts(stream_load_rows(spark, source, max_files_per_trigger))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
         .trigger(**trigger)
         .start()
     )
+
+
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The current count of every hour: its row from the latest epoch that changed it."""
+    published = spark.read.parquet(output)
+    latest = published.groupBy("window_start").agg(
+        F.max_by(F.struct("n_rows", "null_key_rows"), F.col("epoch")).alias("c")
+    )
+    return latest.select("window_start", "c.n_rows", "c.null_key_rows")

@@ -41,7 +41,9 @@ def stream_load_rows(
     return reader.parquet(source)
 
 
-def _publish(df: DataFrame, root: str, epoch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def publish_epoch(
+    df: DataFrame, root: str, epoch_id: int, partition_by: tuple[str, ...] = ()
+) -> None:
     """Write one epoch's rows to ``root/epoch=<id>`` exactly once."""
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -61,7 +63,7 @@ def _publish(df: DataFrame, root: str, epoch_id: int, partition_by: tuple[str, .
 
 def _sink_to(root: str, partition_by: tuple[str, ...] = ()):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        _publish(batch, root, epoch_id, partition_by)
+        publish_epoch(batch, root, epoch_id, partition_by)
 
     return write
 

@@ -95,7 +95,7 @@ def test_hourly_counts_stream_counts_every_row(spark):
         _write(spark, root + "/src", rows)
     q = arrivals.run_hourly_counts(spark, root + "/src", root + "/out", root + "/ckpt", max_files_per_trigger=1)
     q.awaitTermination()
-    got = rows_of(spark.read.parquet(root + "/out"))
+    got = rows_of(arrivals.read_hourly_counts(spark, root + "/out"))
     every = batches_df(spark, [r for rows in FILES for r in rows])
     assert got == rows_of(merge.hourly_arrival_counts(every))
 
