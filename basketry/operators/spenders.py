@@ -272,3 +272,33 @@ FROM user_history GROUP BY 1, 2
 NEST_TOTALS_BY_COUNTRY_SQL = f"""
 SELECT country, {{'username': username, 'total_price': {TOTAL_SQL}}} AS value FROM user_history
 """
+
+
+def top_item_names(users: DataFrame, k: int = 20) -> DataFrame:
+    """The k most purchased item names (exact strings, NULL names left out) with their revenue.
+
+    Per-name counts combine in every task before the shuffle, so a popular
+    name costs one partial row per task; the top k are then picked per task
+    and merged, never by a full sort.  Ties go to the name first in binary
+    order; ``item_rank`` runs 1..k.
+    """
+    items = users.select(F.explode("purchases").alias("p")).where(F.col("p.item_name").isNotNull())
+    per_name = items.groupBy(F.col("p.item_name").alias("item_name")).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum(F.col("p.item_price").cast("bigint")), F.lit(0)).alias("revenue"),
+    )
+    top = per_name.orderBy(F.desc("purchases"), F.asc("item_name")).limit(k)
+    w = Window.orderBy(F.desc("purchases"), F.asc("item_name"))
+    return top.withColumn("item_rank", F.row_number().over(w))
+
+
+TOP_ITEM_NAMES_SQL = """
+SELECT item_name, purchases, revenue,
+  CAST(row_number() OVER (ORDER BY purchases DESC, item_name) AS INT) AS item_rank
+FROM (
+  SELECT p.item_name AS item_name, count(*) AS purchases,
+    CAST(coalesce(sum(p.item_price), 0) AS BIGINT) AS revenue
+  FROM (SELECT unnest(purchases) AS p FROM user_history)
+  WHERE p.item_name IS NOT NULL GROUP BY 1)
+QUALIFY item_rank <= 20
+"""

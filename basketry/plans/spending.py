@@ -87,3 +87,8 @@ def approx_distinct_usernames_by_country(spark: SparkSession, data_dir: str) ->
 def approx_distinct_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct item names over all purchases."""
     return approx.approx_distinct_item_names(read_user_history(spark, data_dir))
+
+
+def top_item_names(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k most purchased item names with purchase counts and revenue."""
+    return spenders.top_item_names(read_user_history(spark, data_dir), k)
