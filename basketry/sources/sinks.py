@@ -3,9 +3,9 @@
 Layout.  A user table is stored partitioned by country so that a filter on
 country reads only its own directories, or, where a team prefers fewer
 files, unpartitioned and sorted by (country, id).  Writes keep the layout a
-table already has.  Spark turns an empty partition value
-into NULL, so the directory key is ``country_key = '_' || country`` (NULL
-stays NULL) while the exact ``country`` stays inside the data files.  Rows are
+table already has.  Spark turns an empty partition value into NULL, so the
+directory key is ``country_key = '_' || country`` (NULL stays NULL) while the
+exact ``country`` stays inside the data files.  Rows are
 range-partitioned on (country, id) before writing, so a large country is
 written by many tasks, and each file is sorted by id.
 
@@ -165,5 +165,6 @@ def replace_table(
     if not fs.rename(staging, target):
         if previous is not None:
             fs.rename(jvm.org.apache.hadoop.fs.Path(previous), target)
+        fs.delete(staging, True)
         raise OSError(f"could not move the new rows into {path}; old table restored")
     return Replacement(path=target.toString(), previous=previous)
