@@ -11,9 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketry.sources.sinks import table_exists
 from basketry.streaming.upserts import publish_epoch, stream_load_rows
 
+# One published row: an hour's counts as of an epoch.
+HOURLY_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("null_key_rows", T.LongType()),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
+
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
     """Rows and NULL-key rows per whole UTC hour of ``loaded_at``."""
@@ -52,7 +64,10 @@ def run_hourly_counts(
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
     """The current count of every hour: its row from the latest epoch that changed it."""
-    published = spark.read.parquet(output)
+    if table_exists(spark, output):
+        published = spark.read.schema(HOURLY_COUNTS_SCHEMA).parquet(output)
+    else:
+        published = spark.createDataFrame([], HOURLY_COUNTS_SCHEMA)
     latest = published.groupBy("window_start").agg(
         F.max_by(F.struct("n_rows", "null_key_rows"), F.col("epoch")).alias("c")
     )

@@ -24,12 +24,28 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.operators import merge
-from basketry.schema import HISTORY_BATCHES_SCHEMA
-from basketry.sources.sinks import hadoop_fs, replace_table
+from basketry.schema import HISTORY_BATCHES_SCHEMA, USER_HISTORY_SCHEMA
+from basketry.sources.sinks import hadoop_fs, replace_table, table_exists
 from basketry.sources.tables import read_stored_users
 
+_PAYLOAD_TYPE = T.StructType([f for f in USER_HISTORY_SCHEMA.fields if f.name not in ("country", "id")])
+
+# One row of the version log: payload bounds of a (batch, key) as of an epoch.
+VERSION_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("lo", _PAYLOAD_TYPE),
+        T.StructField("hi", _PAYLOAD_TYPE),
+        T.StructField("n", T.LongType()),
+        T.StructField("epoch", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
 
 def stream_load_rows(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None
@@ -111,7 +127,10 @@ def version_log(spark: SparkSession, versions: str, after_batch: int | None = No
     With ``after_batch`` only later batches are read; the log is partitioned
     by batch, so the earlier ones are pruned, not scanned.
     """
-    logged = spark.read.parquet(versions)
+    if table_exists(spark, versions):
+        logged = spark.read.schema(VERSION_LOG_SCHEMA).parquet(versions)
+    else:
+        logged = spark.createDataFrame([], VERSION_LOG_SCHEMA)
     if after_batch is not None:
         logged = logged.where(F.col("batch_id") > F.lit(after_batch))
     bounds = logged.groupBy("batch_id", "country", "id").agg(

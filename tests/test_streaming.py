@@ -119,3 +119,12 @@ def test_compaction_of_sealed_batches_keeps_the_current_table(spark):
     compacted = read_stored_users(spark, table)
     assert rows_of(upserts.current_table(compacted, spark, root + "/versions", after_batch=1)) == expected
     assert {r.username for r in compacted.collect()} >= {"new"}
+
+
+def test_a_stream_that_saw_nothing_leaves_the_table_as_stored(spark):
+    root = tempfile.mkdtemp(prefix="basketry-empty-")
+    os.makedirs(root + "/src")
+    stored = spark.createDataFrame(STORED, USER_HISTORY_SCHEMA)
+    _run(spark, root)
+    assert rows_of(upserts.current_table(stored, spark, root + "/versions")) == rows_of(stored)
+    assert arrivals.read_hourly_counts(spark, root + "/never").count() == 0
