@@ -29,3 +29,28 @@ def test_degrade_without_confirmation_is_refused(spark, sf001):
     with pytest.raises(ConfirmationRequired):
         cli.main(["degrade", "--table", table, "--requests", requests])
     assert read_stored_users(spark, table).count() == 1200
+
+
+def test_stream_then_compact_from_the_command_line(spark, sf001, capsys):
+    from basketry.operators import merge
+    from basketry.sources import sinks
+    from basketry.sources.tables import read_history_batches, read_user_history
+    from basketry.streaming import upserts
+    from tests.conftest import rows_of
+
+    root = tempfile.mkdtemp(prefix="basketry-cli-stream-")
+    read_history_batches(spark, sf001).repartitionByRange(3, "loaded_at").write.parquet(root + "/src")
+    users = read_user_history(spark, sf001)
+    sinks.replace_table(users, root + "/table", confirm=True, by_country=False)
+    assert cli.main([
+        "stream-upserts", "--source", root + "/src", "--versions", root + "/versions",
+        "--quarantine", root + "/quarantine", "--checkpoint", root + "/ckpt",
+    ]) == 0
+    assert cli.main([
+        "compact", "--table", root + "/table", "--versions", root + "/versions",
+        "--sealed-through", "30", "--confirm",
+    ]) == 0
+    compacted = read_stored_users(spark, root + "/table")
+    current = upserts.current_table(compacted, spark, root + "/versions", after_batch=30)
+    expected = merge.merge_batches(users, read_history_batches(spark, sf001))
+    assert rows_of(current) == rows_of(expected)
