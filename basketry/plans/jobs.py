@@ -62,12 +62,13 @@ def ingest_history_batches(
 ) -> DataFrame:
     """Merge all load batches into the table, newest accepted version per key winning.
 
-    Rejected rows are written with their reason to ``quarantine`` first (a
-    plain append, so earlier quarantines are kept); then the merged table
-    replaces the old one.
+    Rejected rows are written with their reason to ``quarantine`` first.  The
+    quarantine is derived from the whole load table, so it is replaced (not
+    appended to), and re-running an ingest leaves both tables as they were.
+    Then the merged table replaces the old one.
     """
     rejected = merge.quarantine_rows(batches)
-    rejected.write.format(fmt).mode("append").save(quarantine)
+    sinks.replace_table(rejected, quarantine, confirm=True, fmt=fmt, by_country=False)
     merged = merge.merge_batches(_read(spark, table, fmt), batches)
     sinks.replace_table(merged, table, confirm=True, fmt=fmt)
     return _read(spark, table, fmt)

@@ -67,9 +67,11 @@ def test_ingest_writes_quarantine_and_merged_table(spark, odd):
     rejected = spark.read.parquet(quarantine)
     assert rejected.count() == merge.quarantine_rows(batches).count()
     assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"null_key", "conflicting_key"}
+    quarantined = rows_of(spark.read.parquet(quarantine))
     # A returned DataFrame reads the table as it is now, so collect before replacing again.
-    again = jobs.ingest_history_batches(spark, table, batches, _table())
+    again = jobs.ingest_history_batches(spark, table, batches, quarantine)
     assert rows_of(again) == first
+    assert rows_of(spark.read.parquet(quarantine)) == quarantined
 
 
 def test_degrade_job_keeps_row_count(spark, sf001):
