@@ -46,6 +46,11 @@ def with_position(
     sort expressions such as ``F.desc("total_price")``.  With no groups the
     position is global.  The result is a bigint.
     """
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        raise RuntimeError(
+            "exact positions need a checkpoint folder: set spark.checkpoint.dir "
+            "(a shared path on a cluster) or call SparkContext.setCheckpointDir"
+        )
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     tagged = (
         df.repartitionByRange(*keys)
