@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.blocks import bytes_of, covered_ranges, given_id, group_starts, kept, known_id, later_in_batch, row_blocks
-from basketry.llm.repeats import STRETCHES, later_copies, ranges_by_document, stretch_batch
+from basketry.llm.repeats import STRETCHES, is_later, later_copies, place_range, places, ranges_by_document, stretch_batch
 from basketry.llm.rolling import RollingHash, leftmost_minima, mix
 
 WIDTH = 100
@@ -30,8 +30,8 @@ DIGIT = 40
 #: A digit that this many different stretches of one batch share is passed on by two of them only.
 FREQUENT = 64
 
-_UNDECIDED, _REPEATED, _SPLIT = 0, 1, 2
-_SUFFIXES = "digit long, stretch long, doc long, start int, last int, state byte"
+#: A stretch of window starts by its first and last; 0 for `stretch` says that its windows are to be told apart anyway.
+_SUFFIXES = "digit long, stretch long, doc long, place long"
 _RESULT = "doc long, n_bytes long, kept binary, removed array<struct<start:int,end:int>>"
 
 
@@ -67,27 +67,27 @@ def _suffixes(width: int, digit: int):
             if not parts:
                 continue
             digits, names, doc, first, last = (np.concatenate(x) for x in zip(*parts, strict=True))
-            state = np.zeros(len(doc), np.int8)
-            state[later_in_batch(names, doc, first)] = _REPEATED
-            open_rows = np.flatnonzero(state == _UNDECIDED)
-            open_rows = open_rows[np.lexsort((names[open_rows], digits[open_rows]))]
-            heads = group_starts(digits[open_rows])
-            sizes = np.diff(np.append(heads, len(open_rows)))
-            place = np.arange(len(open_rows)) - np.repeat(heads, sizes)
-            state[open_rows[(np.repeat(sizes, sizes) >= FREQUENT) & (place > 1)]] = _SPLIT
-            decided = state != _UNDECIDED
+            repeated = later_in_batch(names, doc, first)
+            rest = np.flatnonzero(~repeated)
+            rest = rest[np.lexsort((names[rest], digits[rest]))]
+            heads = group_starts(digits[rest])
+            sizes = np.diff(np.append(heads, len(rest)))
+            order = np.arange(len(rest)) - np.repeat(heads, sizes)
+            split = rest[(np.repeat(sizes, sizes) >= FREQUENT) & (order > 1)]
+            decided = repeated.copy()
+            decided[split] = True
             digits[decided] = mix(names[decided] + np.arange(decided.sum(), dtype=np.uint64))
-            names[decided] = 0
+            names[split] = 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array(digits.view(np.int64)), pa.array(names.view(np.int64)), pa.array(doc), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)), pa.array(state)],
-                names=["digit", "stretch", "doc", "start", "last", "state"],
+                [pa.array(digits.view(np.int64)), pa.array(names.view(np.int64)), pa.array(doc), places(first, last, repeated)],
+                names=["digit", "stretch", "doc", "place"],
             )
 
     return run
 
 
 def _edge_windows(width: int):
-    """Every window that starts in the listed ranges, named by its bytes."""
+    """Every window that starts in the listed ranges (last start included), named by its bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +101,7 @@ def _edge_windows(width: int):
             parts = []
             for row in range(len(batch)):
                 text = data[offsets[row] : offsets[row + 1]]
-                a, b = low[cuts[row] : cuts[row + 1]].astype(np.int64), high[cuts[row] : cuts[row + 1]].astype(np.int64)
+                a, b = (x[cuts[row] : cuts[row + 1]].astype(np.int64) for x in (low, high + 1))
                 near = b <= len(text) - width + 1  # rows that share an id may differ in length
                 a, b = a[near], b[near]
                 if not len(a):
@@ -148,23 +148,21 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WIDTH, digit: int = DIGI
     taken as one document: what is removed from one is removed from all, as far as each reaches.
     """
     texts = docs.select(known_id("doc_id").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
-    here = F.struct("doc", "start")
     whole = Window.partitionBy("digit", "stretch")
     alike = Window.partitionBy("digit")
-    found = (
+    found = kept(
         texts.mapInArrow(_suffixes(width, digit), _SUFFIXES)
         .repartition("digit")
-        .withColumn("first", F.min(here).over(whole))
+        .withColumn("first", F.min(F.struct("doc", "place")).over(whole))
         .withColumn("several", F.min("stretch").over(alike) != F.max("stretch").over(alike))
-        .withColumn("repeated", (F.col("state") == _REPEATED) | (F.col("state") == _UNDECIDED) & (here > F.col("first")))
-        .where(F.col("repeated") | F.col("several") | (F.col("state") == _SPLIT))
-        .select("doc", "start", (F.col("last") + 1).alias("end"), "repeated")
+        .withColumn("repeated", is_later(F.col("first")))
+        .where(F.col("repeated") | F.col("several") | (F.col("stretch") == 0))
+        .select("doc", place_range(F.col("place")).alias("range"), "repeated")
     )
-    found = kept(found)
     edges = ranges_by_document(found.where(~F.col("repeated")))
     windows = texts.join(edges, "doc", "left").mapInArrow(_edge_windows(width), STRETCHES)
-    through = found.where("repeated").select("doc", "start", (F.col("end") + (width - 1)).alias("end"))
-    ranges = ranges_by_document(through.union(later_copies(windows)))
+    reach = F.struct(F.col("range.start").alias("start"), (F.col("range.end") + width).alias("end"))
+    ranges = ranges_by_document(found.where("repeated").select("doc", reach.alias("range")).union(later_copies(windows)))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return (
         texts.join(ranges, "doc", "left")
