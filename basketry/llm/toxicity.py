@@ -32,7 +32,7 @@ PRIOR_SHARE = 0.5
 
 #: A word counts as toxic when its log-odds exceed 0 by this many standard errors; others pull a segment down a little.
 STANDARD_ERRORS = 3.0
-DRIFT = 0.15
+DRIFT = 0.2
 
 #: A passage is significant if chance gives one as strong in fewer than one of twenty texts of the length.
 SIGNIFICANT = 0.05
