@@ -30,7 +30,9 @@ BUCKET_BITS = 18
 #: Weight of the corpus-wide prior, as a share of the toxic words seen.
 PRIOR_SHARE = 0.5
 
-#: A word counts as toxic when its log-odds exceed 0 by this many standard errors; others pull a segment down a little.
+#: A word counts as toxic when its log-odds reach LEAST_ODDS and exceed 0 by this many standard errors; others pull a
+#: segment down a little.
+LEAST_ODDS = 1.0
 STANDARD_ERRORS = 3.0
 DRIFT = 0.2
 
@@ -63,19 +65,21 @@ class ToxicWords:
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (start, end, score) of a sequence, in linear time."""
     total = np.append(0.0, np.cumsum(scores))
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before it, sum through it
-    for i in np.flatnonzero(scores > 0).tolist():
-        start, end, before, through = i, i + 1, total[i], total[i + 1]
+    hits = np.flatnonzero(scores > 0)
+    # start, end, sum before it, sum through it, and the nearest segment to the left with a smaller sum before it
+    found: list[tuple[int, int, float, float, int]] = []
+    for start, before, through in zip(hits.tolist(), total[hits].tolist(), total[hits + 1].tolist(), strict=True):
+        end, j = start + 1, len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= before:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= through:
-                found.append((start, end, before, through))
+                found.append((start, end, before, through, j))
                 break
-            start, before = found[j][0], found[j][2]
+            start, _, before, _, link = found[j]
             del found[j:]
-    return [(a, b, float(through - before)) for a, b, before, through in found]
+            j = link
+    return [(a, b, through - before) for a, b, before, through, _ in found]
 
 
 def _words(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -104,7 +108,7 @@ def word_scores(every: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.n
     in_toxic, in_clean = toxic + prior, clean + prior
     odds = np.log(in_toxic / (in_toxic.sum() - in_toxic)) - np.log(in_clean / (in_clean.sum() - in_clean))
     sure = odds - STANDARD_ERRORS * np.sqrt(1 / in_toxic + 1 / in_clean)
-    return np.where(sure > 0, odds, -DRIFT)
+    return np.where((sure > 0) & (odds >= LEAST_ODDS), odds, -DRIFT)
 
 
 def chance_rate(scores: np.ndarray, every: np.ndarray) -> float:
