@@ -6,8 +6,8 @@
     python -m basketry ingest           --table PATH --batches PATH --quarantine PATH
     python -m basketry degrade          --table PATH --requests PATH --confirm
     python -m basketry partition        --source PATH --table PATH --confirm
-    python -m basketry stream-upserts   --source DIR --versions DIR --quarantine DIR --checkpoint DIR
-    python -m basketry compact          --table PATH --versions DIR --sealed-through B --confirm
+    python -m basketry stream-upserts   --source DIR --log DIR --checkpoint DIR
+    python -m basketry compact          --table PATH --log DIR --sealed-through B --confirm
 
 Tables are addressed by location and format (``--format``, default parquet).
 Reports print their rows as JSON lines; jobs print the final row count.
@@ -57,15 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--confirm", action="store_true")
     s = sub.add_parser("stream-upserts")
     s.add_argument("--source", required=True)
-    s.add_argument("--versions", required=True)
-    s.add_argument("--quarantine", required=True)
+    s.add_argument("--log", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--continuous", action="store_true")
     s = sub.add_parser("compact")
     s.add_argument("--table", required=True)
-    s.add_argument("--versions", required=True)
+    s.add_argument("--log", required=True)
     s.add_argument("--sealed-through", type=int, required=True)
-    s.add_argument("--after-batch", type=int, default=None)
     s.add_argument("--confirm", action="store_true")
     for s in sub.choices.values():
         s.add_argument("--format", default="parquet")
@@ -86,25 +84,18 @@ def main(argv: list[str] | None = None) -> int:
             print(json.dumps(row.asDict(), default=str))
         return 0
     if args.job == "stream-upserts":
-        queries = upserts.run_upserts(
-            spark,
-            args.source,
-            args.versions,
-            args.quarantine,
-            args.checkpoint,
-            available_now=not args.continuous,
+        query = upserts.run_upserts(
+            spark, args.source, args.log, args.checkpoint, available_now=not args.continuous
         )
-        for query in queries:
-            query.awaitTermination()
-        print(json.dumps({"stopped": [q.name or q.id for q in queries]}))
+        query.awaitTermination()
+        print(json.dumps({"stopped": query.id}))
         return 0
     if args.job == "compact":
         done = upserts.compact(
             spark,
             args.table,
-            args.versions,
+            args.log,
             args.sealed_through,
-            after_batch=args.after_batch,
             confirm=args.confirm,
             fmt=fmt,
         )

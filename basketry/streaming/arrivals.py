@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.sources.sinks import table_exists
-from basketry.streaming.upserts import publish_epoch, stream_load_rows
+from basketry.streaming.upserts import claim_folder, publish_epoch, stream_load_rows
 
 # One published row: an hour's counts as of an epoch.
 HOURLY_COUNTS_SCHEMA = T.StructType(
@@ -48,6 +48,8 @@ def run_hourly_counts(
 ):
     """Start the stream; every micro-batch publishes the hours it changed under ``output``."""
 
+    claim_folder(spark, output, checkpoint)
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
         publish_epoch(batch, output, epoch_id)
 

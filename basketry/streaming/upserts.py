@@ -1,21 +1,21 @@
 """Keep the user table merged while load rows stream in, surviving stops and restarts.
 
-Load rows arrive as files, in arrival order.  A streaming aggregation keyed
-by ``(batch_id, country, id)`` keeps the smallest and largest payload seen for
-each key in each batch, in Spark's state store, with no Python in the loop.
-The two are equal while the batch agrees with itself about the key; once
-they differ, that batch's version of the key is rejected, however late the
-second payload arrived.  Every micro-batch emits the keys it touched
-(update mode) to a version log, one directory per epoch, written under a
-staging name and renamed into place: a re-run epoch after a crash finds its
-directory present and writes nothing twice.  Spark's checkpoint (offsets,
-commits, state) makes the stream resume where it stopped.
-
-The current table is the stored table with, per key, the accepted version
-of the highest batch applied (:func:`current_table`).  A late row of an older
-batch therefore never beats a newer batch, and the table is readable
-between any two micro-batches.  :func:`compact` folds batches that can no
-longer change into the stored table, so reads stop replaying their versions.
+Load rows arrive as files.  The stream writes them, as they are, to a log: one
+directory per epoch, partitioned by batch, written under a staging name and
+renamed into place.  It keeps no state of its own, so an epoch run again after
+a crash finds its directory present and adds nothing, and Spark's checkpoint
+says where to go on.
+
+Validation happens when the log is read, over all rows of a batch together: a
+key is rejected for a batch once two different payloads for it are there,
+however late the second one arrived.  The current table is the stored table
+with, per key, the accepted version of the highest batch
+(:func:`current_table`), readable between any two micro-batches.
+:func:`quarantined_rows` gives every rejected row with its reason.
+
+:func:`compact` folds batches that should not change any more into the stored
+table, so reads stop replaying them.  A row that arrives for such a batch all
+the same makes its key be worked out again from the whole log.
 """
 
 from __future__ import annotations
@@ -27,24 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators import merge
-from basketry.schema import HISTORY_BATCHES_SCHEMA, USER_HISTORY_SCHEMA
+from basketry.schema import HISTORY_BATCHES_SCHEMA
 from basketry.sources.sinks import hadoop_fs, replace_table, table_exists
 from basketry.sources.tables import read_stored_users
 
-_PAYLOAD_TYPE = T.StructType([f for f in USER_HISTORY_SCHEMA.fields if f.name not in ("country", "id")])
-
-# One row of the version log: payload bounds of a (batch, key) as of an epoch.
-VERSION_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("country", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("lo", _PAYLOAD_TYPE),
-        T.StructField("hi", _PAYLOAD_TYPE),
-        T.StructField("n", T.LongType()),
-        T.StructField("epoch", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+# One row of the log: a load row and the epoch it arrived in.
+LOG_SCHEMA = T.StructType([*HISTORY_BATCHES_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
 def stream_load_rows(
@@ -57,6 +45,42 @@ def stream_load_rows(
     return reader.parquet(source)
 
 
+def _marks(spark: SparkSession, root: str, name: str) -> list[str]:
+    """What the empty ``_<name>-...`` directories under ``root`` say; readers of the table skip them."""
+    fs, base = hadoop_fs(spark, root)
+    if not fs.exists(base):
+        return []
+    names = [x.getPath().getName() for x in fs.listStatus(base)]
+    return [x.removeprefix(f"_{name}-") for x in names if x.startswith(f"_{name}-")]
+
+
+def _mark(spark: SparkSession, root: str, name: str, value: str) -> None:
+    fs, base = hadoop_fs(spark, root)
+    fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, f"_{name}-{value}"))
+
+
+def claim_folder(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Tie an output folder to one checkpoint.
+
+    A new checkpoint counts its epochs from 0 again.  Its rows would be taken
+    for epochs that the folder has already, so that is an error.
+    """
+    fs, base = hadoop_fs(spark, checkpoint)
+    fs.mkdirs(base)
+    owner = _marks(spark, checkpoint, "stream")
+    if not owner:
+        owner = [uuid.uuid4().hex]
+        _mark(spark, checkpoint, "stream", owner[0])
+    found = _marks(spark, root, "stream")
+    if not found and not table_exists(spark, root):
+        _mark(spark, root, "stream", owner[0])
+    elif found != owner:
+        raise ValueError(
+            f"{root} was written by a stream with another checkpoint than {checkpoint}; "
+            "go on with that checkpoint or name a new folder"
+        )
+
+
 def publish_epoch(
     df: DataFrame, root: str, epoch_id: int, partition_by: tuple[str, ...] = ()
 ) -> None:
@@ -66,122 +90,112 @@ def publish_epoch(
     fs, base = hadoop_fs(spark, root)
     final = jvm.org.apache.hadoop.fs.Path(base, f"epoch={epoch_id}")
     if fs.exists(final):
+        # Published before a crash.  The rows are still computed: a query with
+        # state can only commit an epoch whose every partition ran.
+        df.write.format("noop").mode("overwrite").save()
         return
     staging = jvm.org.apache.hadoop.fs.Path(base, f"_staging-{epoch_id}-{uuid.uuid4().hex[:12]}")
     if partition_by:
-        # Contiguous key ranges per task: about one file per task and batch
-        # directory, and a large batch still spreads over many tasks.
-        df = df.repartitionByRange(*partition_by, *[c for c in ("country", "id") if c in df.columns])
+        # One exchange by batch; Spark splits a large batch over several tasks.
+        df = df.hint("rebalance", *partition_by)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging.toString())
     if not fs.rename(staging, final):
         raise OSError(f"could not publish epoch {epoch_id} under {root}")
 
 
-def _sink_to(root: str, partition_by: tuple[str, ...] = ()):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        publish_epoch(batch, root, epoch_id, partition_by)
-
-    return write
-
-
 def run_upserts(
     spark: SparkSession,
     source: str,
-    versions: str,
-    quarantine: str,
+    log: str,
     checkpoint: str,
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the version stream and the quarantine of NULL-key rows; returns both queries.
+    """Start the stream that writes arriving load rows to ``log``; returns the query.
 
-    With ``available_now`` the queries process everything present and stop,
-    which suits scheduled runs; otherwise they keep running.
+    With ``available_now`` it processes everything present and stops, which
+    suits scheduled runs; otherwise it keeps running.
     """
-    rows = stream_load_rows(spark, source, max_files_per_trigger)
+    claim_folder(spark, log, checkpoint)
+
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        publish_epoch(batch, log, epoch_id, ("batch_id",))
+
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    main = (
-        merge.payload_bounds(rows)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint + "/versions")
-        .foreachBatch(_sink_to(versions, ("batch_id",)))
-        .trigger(**trigger)
-        .start()
-    )
-    rejects = (
-        rows.where(F.col("country").isNull() | F.col("id").isNull())
-        .withColumn("reason", F.lit("null_key"))
-        .writeStream.option("checkpointLocation", checkpoint + "/null_keys")
-        .foreachBatch(_sink_to(quarantine))
+    return (
+        stream_load_rows(spark, source, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
         .trigger(**trigger)
         .start()
     )
-    return main, rejects
 
 
-def version_log(spark: SparkSession, versions: str, after_batch: int | None = None) -> DataFrame:
-    """Per (batch_id, country, id): its accepted flag and payload, from every epoch so far.
+def logged_rows(spark: SparkSession, log: str) -> DataFrame:
+    """Every load row that has arrived, with its epoch."""
+    if table_exists(spark, log):
+        return spark.read.schema(LOG_SCHEMA).parquet(log).select(*LOG_SCHEMA.fieldNames())
+    return spark.createDataFrame([], LOG_SCHEMA)
 
-    Bounds only widen, so combining all epochs' bounds gives the current ones.
-    With ``after_batch`` only later batches are read; the log is partitioned
-    by batch, so the earlier ones are pruned, not scanned.
-    """
-    if table_exists(spark, versions):
-        logged = spark.read.schema(VERSION_LOG_SCHEMA).parquet(versions)
-    else:
-        logged = spark.createDataFrame([], VERSION_LOG_SCHEMA)
-    if after_batch is not None:
-        logged = logged.where(F.col("batch_id") > F.lit(after_batch))
-    bounds = logged.groupBy("batch_id", "country", "id").agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n")
-    )
-    return merge.versions_from_bounds(bounds)
 
+def quarantined_rows(spark: SparkSession, log: str) -> DataFrame:
+    """Every rejected load row so far, with all its columns and a reason."""
+    return merge.quarantine_rows(logged_rows(spark, log).drop("epoch"))
 
-def conflicting_keys(spark: SparkSession, versions: str) -> DataFrame:
-    """Keys rejected for a batch because the batch carried two or more payloads for them."""
-    return (
-        version_log(spark, versions)
-        .where(~F.col("accepted"))
-        .select("batch_id", "country", "id", F.lit("conflicting_key").alias("reason"))
-    )
 
+def _sealed(spark: SparkSession, log: str) -> tuple[int, int] | None:
+    """The batch and epoch through which the stored table holds the log, if it was compacted."""
+    return max((tuple(map(int, x.split("-"))) for x in _marks(spark, log, "sealed")), default=None)
 
-def current_table(
-    stored: DataFrame, spark: SparkSession, versions: str, after_batch: int | None = None
-) -> DataFrame:
+
+def _open_rows(spark: SparkSession, log: str) -> DataFrame:
+    """Rows that the stored table does not hold yet, and all rows of keys that late ones touch."""
+    rows = logged_rows(spark, log)
+    sealed = _sealed(spark, log)
+    if not sealed:
+        return rows
+    batch, epoch = sealed
+    old = F.coalesce(F.col("batch_id") <= batch, F.lit(False))
+    late = rows.where(old & (F.col("epoch") > epoch) & F.col("country").isNotNull() & F.col("id").isNotNull())
+    if late.isEmpty():  # usual; the sealed batches are then not read at all
+        return rows.where(~old)
+    again = rows.where(old).join(late.select("country", "id").distinct(), ["country", "id"], "left_semi")
+    return rows.where(~old).unionByName(again)
+
+
+def current_table(stored: DataFrame, spark: SparkSession, log: str) -> DataFrame:
     """The stored table with every accepted streamed version applied: one row per current key.
 
-    After a compaction, pass the compacted table as ``stored`` and its sealed
-    batch as ``after_batch``.
+    After a compaction, pass the compacted table as ``stored``.  Should a late
+    row reveal a conflict in a batch compacted before, the key goes back to
+    its newest accepted version in the log; where there is none, the compacted
+    row stays.
     """
-    accepted = version_log(spark, versions, after_batch).where("accepted")
-    return merge.apply_versions(stored, accepted)
+    return merge.apply_versions(stored, merge.accepted_versions(_open_rows(spark, log)))
 
 
 def compact(
     spark: SparkSession,
     table: str,
-    versions: str,
+    log: str,
     sealed_through: int,
     *,
-    after_batch: int | None = None,
     confirm: bool = False,
     fmt: str = "parquet",
 ):
     """Fold the versions of batches up to ``sealed_through`` into a new version of ``table``.
 
-    A batch is sealed when no more of its rows can arrive (it is older than
-    the longest lateness); only then can no late conflict undo its versions.
-    ``after_batch`` is the batch an earlier compaction sealed through.  Reads
-    afterwards use :func:`current_table` with ``after_batch=sealed_through``.
-    The replacement is staged, so the old table stays intact if it fails.
+    Choose a batch older than the longest usual lateness.  The replacement is
+    staged, so the old table stays intact if it fails.  The log notes how far
+    the table has come only after that; a crash in between makes reads apply
+    the same versions once more, which changes nothing.
     """
+    fs, base = hadoop_fs(spark, log)
+    names = [x.getPath().getName() for x in fs.listStatus(base)] if fs.exists(base) else []
+    epoch = max((int(x.removeprefix("epoch=")) for x in names if x.startswith("epoch=")), default=-1)
+    rows = _open_rows(spark, log).where((F.col("batch_id") <= sealed_through) & (F.col("epoch") <= epoch))
     stored = read_stored_users(spark, table, fmt)
-    accepted = (
-        version_log(spark, versions, after_batch)
-        .where(F.col("batch_id") <= F.lit(sealed_through))
-        .where("accepted")
-    )
-    return replace_table(merge.apply_versions(stored, accepted), table, confirm=confirm, fmt=fmt)
+    done = replace_table(merge.apply_versions(stored, merge.accepted_versions(rows)), table, confirm=confirm, fmt=fmt)
+    _mark(spark, log, "sealed", f"{sealed_through}-{epoch}")
+    return done

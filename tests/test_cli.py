@@ -43,14 +43,13 @@ def test_stream_then_compact_from_the_command_line(spark, sf001, capsys):
     users = read_user_history(spark, sf001)
     sinks.replace_table(users, root + "/table", confirm=True, by_country=False)
     assert cli.main([
-        "stream-upserts", "--source", root + "/src", "--versions", root + "/versions",
-        "--quarantine", root + "/quarantine", "--checkpoint", root + "/ckpt",
+        "stream-upserts", "--source", root + "/src", "--log", root + "/log", "--checkpoint", root + "/ckpt",
     ]) == 0
     assert cli.main([
-        "compact", "--table", root + "/table", "--versions", root + "/versions",
+        "compact", "--table", root + "/table", "--log", root + "/log",
         "--sealed-through", "30", "--confirm",
     ]) == 0
     compacted = read_stored_users(spark, root + "/table")
-    current = upserts.current_table(compacted, spark, root + "/versions", after_batch=30)
+    current = upserts.current_table(compacted, spark, root + "/log")
     expected = merge.merge_batches(users, read_history_batches(spark, sf001))
     assert rows_of(current) == rows_of(expected)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from basketry.operators import merge
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.streaming import arrivals, summaries, upserts
@@ -47,12 +49,10 @@ def _write(spark, src, rows):
 
 
 def _run(spark, root):
-    main, rejects = upserts.run_upserts(
-        spark, root + "/src", root + "/versions", root + "/quarantine", root + "/ckpt",
-        max_files_per_trigger=1,
+    query = upserts.run_upserts(
+        spark, root + "/src", root + "/versions", root + "/ckpt", max_files_per_trigger=1
     )
-    main.awaitTermination()
-    rejects.awaitTermination()
+    query.awaitTermination()
 
 
 def test_stream_with_restarts_equals_batch_merge(spark):
@@ -79,10 +79,11 @@ def test_stream_with_restarts_equals_batch_merge(spark):
     assert final[("X", 2)] == "bob"
     assert final[("Z", 4)] == "new"
 
-    quarantined = spark.read.parquet(root + "/quarantine").collect()
-    assert [(r.username, r.reason) for r in quarantined] == [("nokey", "null_key")]
-    conflicts = upserts.conflicting_keys(spark, root + "/versions").collect()
-    assert [(r.batch_id, r.country, r.id) for r in conflicts] == [(2, "X", 2)]
+    quarantined = upserts.quarantined_rows(spark, root + "/versions")
+    assert sorted((r.username, r.reason) for r in quarantined.collect()) == [
+        ("bob2", "conflicting_key"), ("bob2b", "conflicting_key"), ("nokey", "null_key")
+    ]
+    assert rows_of(quarantined) == rows_of(merge.quarantine_rows(every))
 
     assert rows_of(summaries.top_spenders(current)) == rows_of(
         top_spender_by_country(merge.merge_batches(stored, every))
@@ -117,7 +118,7 @@ def test_compaction_of_sealed_batches_keeps_the_current_table(spark):
     from basketry.sources.tables import read_stored_users
 
     compacted = read_stored_users(spark, table)
-    assert rows_of(upserts.current_table(compacted, spark, root + "/versions", after_batch=1)) == expected
+    assert rows_of(upserts.current_table(compacted, spark, root + "/versions")) == expected
     assert {r.username for r in compacted.collect()} >= {"new"}
 
 
@@ -128,3 +129,55 @@ def test_a_stream_that_saw_nothing_leaves_the_table_as_stored(spark):
     _run(spark, root)
     assert rows_of(upserts.current_table(stored, spark, root + "/versions")) == rows_of(stored)
     assert arrivals.read_hourly_counts(spark, root + "/never").count() == 0
+
+
+def _crash_before_commit(checkpoint):
+    """Take back the last commit, as if the stream had died after publishing."""
+    commits = [x for x in os.listdir(checkpoint + "/commits") if x.isdigit()]
+    last = max(commits, key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_a_crash_between_publishing_and_commit_neither_loses_nor_repeats_rows(spark):
+    root = tempfile.mkdtemp(prefix="basketry-crash-")
+    _write(spark, root + "/src", FILES[0])
+
+    def count_hours():
+        arrivals.run_hourly_counts(spark, root + "/src", root + "/hours", root + "/hours-ckpt").awaitTermination()
+
+    _run(spark, root)
+    count_hours()
+    _crash_before_commit(root + "/ckpt")
+    _crash_before_commit(root + "/hours-ckpt")
+    _write(spark, root + "/src", FILES[1])
+    _run(spark, root)
+    count_hours()
+    every = batches_df(spark, FILES[0] + FILES[1])
+    assert rows_of(upserts.logged_rows(spark, root + "/versions").select(*every.columns)) == rows_of(every)
+    assert rows_of(arrivals.read_hourly_counts(spark, root + "/hours")) == rows_of(merge.hourly_arrival_counts(every))
+
+
+def test_a_new_checkpoint_on_an_old_folder_is_an_error(spark):
+    root = tempfile.mkdtemp(prefix="basketry-claim-")
+    _write(spark, root + "/src", FILES[0])
+    _run(spark, root)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        upserts.run_upserts(spark, root + "/src", root + "/versions", root + "/new-ckpt")
+
+
+def test_late_rows_of_a_compacted_batch_still_count(spark):
+    from basketry.sources import sinks
+    from basketry.sources.tables import read_stored_users
+
+    root = tempfile.mkdtemp(prefix="basketry-late-")
+    stored = spark.createDataFrame(STORED, USER_HISTORY_SCHEMA)
+    sinks.replace_table(stored, root + "/table", confirm=True, by_country=False)
+    _write(spark, root + "/src", FILES[0])
+    _run(spark, root)
+    upserts.compact(spark, root + "/table", root + "/versions", sealed_through=3, confirm=True)
+    _write(spark, root + "/src", FILES[1])
+    _run(spark, root)
+    current = upserts.current_table(read_stored_users(spark, root + "/table"), spark, root + "/versions")
+    assert rows_of(current) == rows_of(merge.merge_batches(stored, batches_df(spark, FILES[0] + FILES[1])))
