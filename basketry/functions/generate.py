@@ -117,13 +117,6 @@ def purchases_from_seed(seed_col: Column, lo: int = 2, hi: int = 15) -> Column:
     return F.when(k >= 1, items).otherwise(empty)
 
 
-def random_purchases(
-    seed: int, key: Sequence[Column], tag: str = "purchases", lo: int = 2, hi: int = 15
-) -> Column:
-    """A purchase list drawn from the row's key (see :func:`purchases_from_seed`)."""
-    return purchases_from_seed(row_seed(seed, key, tag), lo, hi)
-
-
 def numbered_names(country_names: DataFrame) -> DataFrame:
     """The name list numbered 1..n in list order, with n on every row.
 

@@ -4,8 +4,8 @@ The join is an inner equi-join, not a semi-join: a key listed r times returns
 its rows r times, and NULL or unknown keys match nothing.  The key list is
 small and fixed in practice; Spark broadcasts it when its measured size is
 under the broadcast threshold and shuffles both sides otherwise.  On a table
-stored partitioned by country, dynamic partition pruning skips the countries
-no key names.
+partitioned by country and read with its directory key, dynamic partition
+pruning skips the countries that no key names.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.sources.sinks import PARTITION_COLUMN
+
 
 def country_key_table(lookups: DataFrame, list_id: int = 4) -> DataFrame:
     """The keys of one list as a one-column table, repeats and NULLs kept as they are."""
@@ -25,7 +27,10 @@ COUNTRY_KEY_TABLE_SQL = "SELECT country FROM country_lookups WHERE list_id = 4"
 def lookup_join(users: DataFrame, keys: DataFrame) -> DataFrame:
     """User rows whose country equals a key, once per matching key row."""
     k = keys.select(F.col("country").alias("__key")).where(F.col("__key").isNotNull())
-    return users.join(k, users["country"] == k["__key"], "inner").select(*users.columns)
+    match = users["country"] == k["__key"]
+    if PARTITION_COLUMN in users.columns:
+        match &= users[PARTITION_COLUMN] == F.concat(F.lit("_"), k["__key"])
+    return users.join(k, match, "inner").select(*(c for c in users.columns if c != PARTITION_COLUMN))
 
 
 LOOKUP_JOIN_COUNTRIES_SQL = """

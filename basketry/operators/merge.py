@@ -150,12 +150,6 @@ def upsert_batch(stored: DataFrame, batches: DataFrame, batch_id: int = 1) -> Da
     return merge_batches(stored, batches.where(F.col("batch_id") == F.lit(batch_id)))
 
 
-def append_batch(stored: DataFrame, batches: DataFrame, batch_id: int = 1) -> DataFrame:
-    """Stored rows plus the payload of one batch's rows, with no key check at all."""
-    rows = batches.where(F.col("batch_id") == F.lit(batch_id)).select(*PAYLOAD_COLUMNS)
-    return stored.select(*PAYLOAD_COLUMNS).unionByName(rows)
-
-
 def dedupe_batch_rows(batches: DataFrame) -> DataFrame:
     """Exact repeats within a batch collapsed, with their number and first arrival."""
     return batches.groupBy("batch_id", *PAYLOAD_COLUMNS).agg(

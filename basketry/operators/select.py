@@ -1,8 +1,8 @@
 """Projections, key filters, counts and ordered first rows.
 
-Filters on ``country`` are exact string matches.  On a table stored
-partitioned by country they become partition filters; on plain Parquet they
-are pushed into the scan.
+Filters on ``country`` are exact string matches, pushed into the scan.  On a
+table partitioned by country and read with its directory key, they also skip
+the other countries' directories.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.sources.sinks import PARTITION_COLUMN, in_countries
+
 FIVE_COUNTRIES = ("Germany", "India", "Japan", "Nepal", "Pakistan")
 DEFAULT_COUNTRY = "India"
 
@@ -58,7 +60,7 @@ PROJECT_USERNAME_PURCHASES_SQL = "SELECT username, purchases FROM user_history"
 
 def filter_country_equals(users: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
     """Rows whose country equals ``country`` exactly."""
-    return users.where(F.col("country") == F.lit(country))
+    return filter_country_in(users, [country])
 
 
 FILTER_COUNTRY_EQUALS_SQL = "SELECT * FROM user_history WHERE country = 'India'"
@@ -68,10 +70,7 @@ def filter_country_in(
     users: DataFrame, countries: Sequence[str | None] | None = None
 ) -> DataFrame:
     """Rows whose country is exactly one of ``countries``; NULL in the list matches nothing."""
-    wanted = sorted({c for c in (FIVE_COUNTRIES if countries is None else countries) if c is not None})
-    if not wanted:
-        return users.where(F.lit(False))
-    return users.where(F.col("country").isin(wanted))
+    return users.where(in_countries(users, FIVE_COUNTRIES if countries is None else countries)).drop(PARTITION_COLUMN)
 
 
 FILTER_COUNTRY_IN_SQL = f"SELECT * FROM user_history WHERE country IN {_FIVE_SQL_LIST}"

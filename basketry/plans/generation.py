@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import generation
-from basketry.sources.tables import read_country_names, read_user_history, spread_over_cores
+from basketry.sources.tables import read_country_names, read_user_history
 
 DEFAULT_SEED = 7
 
 
 def _keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Generation is heavy per row and needs only the keys, so the keys are
-    # spread over the cores first when the scan arrives in fewer splits.
-    return spread_over_cores(read_user_history(spark, data_dir).select("country", "id"))
+    return read_user_history(spark, data_dir).select("country", "id")
 
 
 def generate_int_column(

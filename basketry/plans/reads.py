@@ -20,7 +20,7 @@ def read_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bind_history_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table bound to the declared record type, as stored (no schema given to the reader)."""
-    stored = spark.read.parquet(tables.table_path(data_dir, "user_history"))
+    stored = spark.read.parquet(tables.table_path(spark, data_dir, "user_history"))
     return bind_schema(stored, USER_HISTORY_SCHEMA)
 
 

@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION_COLUMN = "country_key"
@@ -46,6 +47,19 @@ def country_partition_value(country: str | None) -> str | None:
     return None if country is None else "_" + country
 
 
+def in_countries(users: DataFrame, countries: Iterable[str | None]) -> Column:
+    """Whether a row's country is exactly one of ``countries``; NULL among them matches nothing.
+
+    Where ``users`` has the directory key, the condition names it too, so that
+    Spark reads only those directories.
+    """
+    wanted = sorted({c for c in countries if c is not None})
+    found = F.col("country").isin(wanted)
+    if PARTITION_COLUMN in users.columns:
+        found &= F.col(PARTITION_COLUMN).isin([country_partition_value(c) for c in wanted])
+    return found
+
+
 def layout_by_country(df: DataFrame) -> DataFrame:
     """Rows ready to be written partitioned by country, sorted by id within each file."""
     keyed = df.withColumn(PARTITION_COLUMN, F.concat(F.lit("_"), F.col("country")))

@@ -9,10 +9,7 @@ any other Spark data source.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.schema import (
@@ -23,7 +20,7 @@ from basketry.schema import (
     USER_HISTORY_SCHEMA,
     bind_schema,
 )
-from basketry.sources.sinks import PARTITION_COLUMN, country_partition_value
+from basketry.sources.sinks import PARTITION_COLUMN, hadoop_fs, in_countries
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "user_history": USER_HISTORY_SCHEMA,
@@ -34,16 +31,20 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
+#: Formats that store their columns, so that a missing one shows without reading rows.
+_SELF_DESCRIBING = ("parquet", "orc", "avro")
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables.
 
     A table is either ``<name>.parquet`` (a file or a directory of part
-    files) or a directory called ``<name>``.
+    files) or a directory called ``<name>``.  The file system that the folder
+    belongs to is asked, not the driver's disk.
     """
-    candidate = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(data_dir, name)
+    candidate = f"{data_dir.rstrip('/')}/{name}.parquet"
+    fs, path = hadoop_fs(spark, candidate)
+    return candidate if fs.exists(path) else candidate.removesuffix(".parquet")
 
 
 def read_table(
@@ -56,39 +57,23 @@ def read_table(
     """Scan one stored table with a declared schema, columns in declared order.
 
     Partitioned directories put partition columns last and would type them by
-    inference; giving the schema and re-selecting restores both order and type.
-    """
-    stored = spark.read.format(fmt).options(**(options or {})).load(path)
-    # Fails naming any declared column the store lacks; a reader given a
-    # schema would otherwise fill such a column with NULLs without a word.
-    bound = bind_schema(stored, schema)
-    if not _accepts_schema(fmt):
-        return bound
-    typed = spark.read.format(fmt).options(**(options or {})).schema(schema).load(path)
-    return typed.select([f.name for f in schema.fields])
-
-
-def _accepts_schema(fmt: str) -> bool:
-    return fmt in ("parquet", "orc", "json", "csv", "avro")
-
-
-def spread_over_cores(df: DataFrame, keys: tuple[str, ...] = ("country", "id")) -> DataFrame:
-    """Hash-spread rows over the session's cores when the scan yields fewer splits.
-
-    A file with a single row group is read by one task however large the
-    machine; heavy per-row work such as generation then runs on one core.  Hashing on the key keeps the spread deterministic under task
-    retries.  Large tables arrive in many more splits than cores, and are
-    returned untouched.
+    inference; giving the schema and re-selecting restores both order and
+    type.  JSON and CSV are read with the schema alone: inferring theirs would
+    scan all rows first, and a JSON column that is always NULL is not there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    if fmt not in ("json", "csv"):
+        # Fails naming any declared column the store lacks; a reader given a
+        # schema would otherwise fill such a column with NULLs without a word.
+        bound = bind_schema(reader.load(path), schema)
+        if fmt not in _SELF_DESCRIBING:
+            return bound
+    return reader.schema(schema).load(path).select([f.name for f in schema.fields])
 
 
 def read_named(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a project table by name from a folder of Parquet tables."""
-    return read_table(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+    return read_table(spark, table_path(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,19 +106,19 @@ def read_stored_users(
     path: str,
     fmt: str = "parquet",
     countries: list[str] | None = None,
+    with_key: bool = False,
 ) -> DataFrame:
     """Read a user table written by :mod:`basketry.sources.sinks`, optionally only some countries.
 
-    With ``countries`` the scan is limited to their directories (partition
-    pruning on ``country_key``) and filtered on the exact value.
+    On a table partitioned by country, ``countries`` limits the scan to their
+    directories.  ``with_key`` keeps the directory key of such a table as a
+    column; country filters and lookup joins then skip directories as well.
     """
-    df = spark.read.format(fmt).schema(
-        T.StructType(USER_HISTORY_SCHEMA.fields + [T.StructField(PARTITION_COLUMN, T.StringType())])
-    ).load(path)
+    fs, pattern = hadoop_fs(spark, f"{path.rstrip('/')}/{PARTITION_COLUMN}=*")
+    fields = list(USER_HISTORY_SCHEMA.fields)
+    if fs.globStatus(pattern):
+        fields.append(T.StructField(PARTITION_COLUMN, T.StringType()))
+    df = spark.read.format(fmt).schema(T.StructType(fields)).load(path)
     if countries is not None:
-        wanted = [c for c in countries if c is not None]
-        df = df.where(
-            F.col(PARTITION_COLUMN).isin([country_partition_value(c) for c in wanted])
-            & F.col("country").isin(wanted)
-        )
-    return df.select([f.name for f in USER_HISTORY_SCHEMA.fields])
+        df = df.where(in_countries(df, countries))
+    return df if with_key else df.select([f.name for f in USER_HISTORY_SCHEMA.fields])
