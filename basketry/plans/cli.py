@@ -4,6 +4,9 @@
     python -m basketry total-extremes   --data-dir DIR
     python -m basketry seed-and-degrade --table PATH --country-names PATH [-n N] [--seed S] --confirm
     python -m basketry ingest           --table PATH --batches PATH --quarantine PATH
+    python -m basketry append           --table PATH --batches PATH --batch-id B
+    python -m basketry upsert           --table PATH --batches PATH --batch-id B
+    python -m basketry overwrite        --table PATH --source PATH --confirm
     python -m basketry degrade          --table PATH --requests PATH --confirm
     python -m basketry partition        --source PATH --table PATH --confirm
     python -m basketry stream-upserts   --source DIR --log DIR --checkpoint DIR
@@ -51,10 +54,16 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--table", required=True)
     s.add_argument("--requests", required=True)
     s.add_argument("--confirm", action="store_true")
-    s = sub.add_parser("partition")
-    s.add_argument("--source", required=True)
-    s.add_argument("--table", required=True)
-    s.add_argument("--confirm", action="store_true")
+    for name in ("append", "upsert"):
+        s = sub.add_parser(name)
+        s.add_argument("--table", required=True)
+        s.add_argument("--batches", required=True)
+        s.add_argument("--batch-id", type=int, required=True)
+    for name in ("partition", "overwrite"):
+        s = sub.add_parser(name)
+        s.add_argument("--source", required=True)
+        s.add_argument("--table", required=True)
+        s.add_argument("--confirm", action="store_true")
     s = sub.add_parser("stream-upserts")
     s.add_argument("--source", required=True)
     s.add_argument("--log", required=True)
@@ -109,6 +118,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "ingest":
         batches = read_table(spark, args.batches, HISTORY_BATCHES_SCHEMA, fmt)
         out = jobs.ingest_history_batches(spark, args.table, batches, args.quarantine, fmt=fmt)
+    elif args.job in ("append", "upsert"):
+        batches = read_table(spark, args.batches, HISTORY_BATCHES_SCHEMA, fmt)
+        run = jobs.append_history_rows if args.job == "append" else jobs.upsert_history_batch
+        out = run(spark, args.table, batches, args.batch_id, fmt)
+    elif args.job == "overwrite":
+        source = read_table(spark, args.source, USER_HISTORY_SCHEMA, fmt)
+        out = jobs.overwrite_history_table(spark, args.table, source, confirm=args.confirm, fmt=fmt)
     elif args.job == "degrade":
         requests = read_table(spark, args.requests, BLANK_REQUESTS_SCHEMA, fmt)
         out = jobs.degrade_by_requests(spark, args.table, requests, confirm=args.confirm, fmt=fmt)

@@ -14,7 +14,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import blanking, generation, merge
+from basketry.operators import blanking, country_repair, generation, merge
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.sources import sinks
 from basketry.sources.tables import read_stored_users
@@ -33,6 +33,13 @@ def _stored_or_empty(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.createDataFrame([], USER_HISTORY_SCHEMA)
 
 
+def _replace(rows: DataFrame, table: str, **how) -> None:
+    """Replace a table and log where its previous version went, so that it can be removed or restored."""
+    done = sinks.replace_table(rows, table, **how)
+    if done.previous:
+        log.info("%s replaced; its previous version is %s", done.path, done.previous)
+
+
 def append_history_rows(
     spark: SparkSession, table: str, batches: DataFrame, batch_id: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
@@ -49,7 +56,7 @@ def upsert_history_batch(
 ) -> DataFrame:
     """Merge one load batch into the table by (country, id) and write the result."""
     merged = merge.upsert_batch(_read(spark, table, fmt), batches, batch_id)
-    sinks.replace_table(merged, table, confirm=True, fmt=fmt)
+    _replace(merged, table, confirm=True, fmt=fmt)
     return _read(spark, table, fmt)
 
 
@@ -68,9 +75,9 @@ def ingest_history_batches(
     Then the merged table replaces the old one.
     """
     rejected = merge.quarantine_rows(batches)
-    sinks.replace_table(rejected, quarantine, confirm=True, fmt=fmt, by_country=False)
+    _replace(rejected, quarantine, confirm=True, fmt=fmt, by_country=False)
     merged = merge.merge_batches(_read(spark, table, fmt), batches)
-    sinks.replace_table(merged, table, confirm=True, fmt=fmt)
+    _replace(merged, table, confirm=True, fmt=fmt)
     return _read(spark, table, fmt)
 
 
@@ -78,10 +85,23 @@ def overwrite_history_table(
     spark: SparkSession, table: str, rows: DataFrame, *, confirm: bool = False, fmt: str = "parquet"
 ) -> DataFrame:
     """Replace the whole table with ``rows`` (which may be computed from the table itself)."""
-    sinks.replace_table(rows, table, confirm=confirm, fmt=fmt, by_country=True)
+    _replace(rows, table, confirm=confirm, fmt=fmt, by_country=True)
     return _read(spark, table, fmt)
 
 
+def repair_country_names(
+    spark: SparkSession, table: str, country_names: DataFrame, *, confirm: bool = False, fmt: str = "parquet"
+) -> DataFrame:
+    """Give misspelt countries their listed name in the stored table; returns the rows left as they were.
+
+    Those would share a key with another row.  The old table stays intact if
+    the write fails.
+    """
+    repaired = country_repair.repair_country_names(_read(spark, table, fmt), country_names)
+    _replace(repaired.drop("old_country"), table, confirm=confirm, fmt=fmt)
+    return country_repair.unrepaired_rows(_read(spark, table, fmt), country_names)
+
+
 def degrade_by_requests(
     spark: SparkSession,
     table: str,
@@ -92,7 +112,7 @@ def degrade_by_requests(
 ) -> DataFrame:
     """Apply blanking requests to the table and replace it; the row count does not change."""
     blanked = blanking.degrade_by_requests(_read(spark, table, fmt), requests)
-    sinks.replace_table(blanked, table, confirm=confirm, fmt=fmt)
+    _replace(blanked, table, confirm=confirm, fmt=fmt)
     return _read(spark, table, fmt)
 
 
@@ -105,7 +125,7 @@ def partition_history_by_country(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Write ``source`` as a country-partitioned table sorted by id, replacing ``table``."""
-    sinks.replace_table(source, table, confirm=confirm, fmt=fmt, by_country=True)
+    _replace(source, table, confirm=confirm, fmt=fmt, by_country=True)
     return _read(spark, table, fmt)
 
 
@@ -146,7 +166,7 @@ def seed_and_degrade(
     generated = generation.generate_user_history(spark, country_names, n, seed)
     stored = _stored_or_empty(spark, table, fmt)
     loaded = stored.join(generated.select("country", "id"), ["country", "id"], "left_anti")
-    sinks.replace_table(loaded.unionByName(generated), table, confirm=True, fmt=fmt)
+    _replace(loaded.unionByName(generated), table, confirm=True, fmt=fmt)
     reread = _read(spark, table, fmt)
     before = reread.count()
     log.info("rows after load: %d", before)
@@ -154,7 +174,7 @@ def seed_and_degrade(
     chosen.update(starts or {})
     ranges = {c: (chosen[c], BLANK_WIDTHS[c]) for c in blanking.BLANKABLE_COLUMNS}
     blanked = blanking.blank_ranges(reread, ranges)
-    sinks.replace_table(blanked, table, confirm=True, fmt=fmt)
+    _replace(blanked, table, confirm=True, fmt=fmt)
     result = _read(spark, table, fmt)
     log.info("rows after blanking: %d (ranges %s)", result.count(), ranges)
     return result

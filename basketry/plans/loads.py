@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import merge
+from basketry.operators import merge, versions
 from basketry.sources.tables import read_history_batches, read_user_history
 
 
@@ -54,3 +54,8 @@ def upserted_user_history(spark: SparkSession, data_dir: str, batch_id: int = 1)
     return merge.upsert_batch(
         read_user_history(spark, data_dir), read_history_batches(spark, data_dir), batch_id
     )
+
+
+def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each user, with the batches it was valid for."""
+    return versions.user_versions(read_user_history(spark, data_dir), read_history_batches(spark, data_dir))

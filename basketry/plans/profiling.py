@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import profile
+from basketry.operators import country_repair, profile
 from basketry.sources.tables import read_country_names, read_user_history
 
 
@@ -50,3 +50,10 @@ def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.country_spelling_variants(
         read_user_history(spark, data_dir), read_country_names(spark, data_dir)
     )
+
+
+def repair_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user with a misspelt country replaced by its listed name."""
+    return country_repair.repair_country_names(
+        read_user_history(spark, data_dir), read_country_names(spark, data_dir)
+    )

@@ -53,3 +53,25 @@ def test_stream_then_compact_from_the_command_line(spark, sf001, capsys):
     current = upserts.current_table(compacted, spark, root + "/log")
     expected = merge.merge_batches(users, read_history_batches(spark, sf001))
     assert rows_of(current) == rows_of(expected)
+
+
+def test_append_upsert_and_overwrite_from_the_command_line(spark, tmp_path, capsys):
+    import datetime as dt
+
+    from basketry.schema import USER_HISTORY_SCHEMA
+    from tests.fixtures import batches_df
+
+    day = dt.datetime(2026, 3, 2)
+    users = spark.createDataFrame([("X", 1, 30, None, [], "ann")], USER_HISTORY_SCHEMA)
+    users.write.parquet(f"{tmp_path}/source")
+    batches_df(spark, [(2, day, "X", 1, 31, None, [], "ann"), (3, day, "X", 9, 9, None, [], "x")]).write.parquet(f"{tmp_path}/loads")
+    table, loads = f"{tmp_path}/table", f"{tmp_path}/loads"
+    ages = lambda: sorted(r.age for r in read_stored_users(spark, table).collect())
+    with pytest.raises(ConfirmationRequired):
+        cli.main(["overwrite", "--source", f"{tmp_path}/source", "--table", table])
+    cli.main(["overwrite", "--source", f"{tmp_path}/source", "--table", table, "--confirm"])
+    assert ages() == [30]
+    cli.main(["upsert", "--table", table, "--batches", loads, "--batch-id", "2"])
+    assert ages() == [31]
+    cli.main(["append", "--table", table, "--batches", loads, "--batch-id", "2"])
+    assert ages() == [31, 31]
