@@ -23,6 +23,10 @@ from basketry.llm.rolling import mix
 SHINGLE = 3
 DISTANCE = 3
 
+#: Most fingerprints under one index entry that a task compares at once, about; larger entries are dealt out in pairs of
+#: parts.
+ENTRY = 50_000
+
 _SEED = 42
 _EACH_BYTE = np.uint64(0x0101010101010101)
 
@@ -146,6 +150,19 @@ def _link_batch(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
+def _spread(variants: DataFrame) -> DataFrame:
+    """Split crowded index entries into parts and bring every two parts together under an entry of their own."""
+    counts = variants.groupBy("entry").count().where(F.col("count") > ENTRY)
+    crowded = kept(counts.select("entry", F.ceil(F.col("count") / ENTRY).alias("parts")))
+    if crowded.isEmpty():
+        return variants
+    part = F.pmod(F.xxhash64("bits"), F.col("parts"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    pairs = F.transform(every, lambda other: F.xxhash64("entry", F.least(part, other), F.greatest(part, other)))
+    entries = F.explode(F.coalesce(pairs, F.array("entry")))
+    return variants.join(crowded, "entry", "left").select(entries.alias("entry"), "bits")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """Per document (doc_id, fingerprint, component_id): its SimHash and the smallest id it is linked to.
 
@@ -160,14 +177,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int
     prints = kept(texts.mapInArrow(_fingerprints(shingle), "doc long, bits long"))
     nodes = prints.select("bits").distinct()
     links = (
-        nodes.mapInArrow(_variants(distance), "entry long, bits long")
+        _spread(nodes.mapInArrow(_variants(distance), "entry long, bits long"))
         .repartition("entry")
         .sortWithinPartitions("entry", "bits")
         .mapInArrow(_links(distance), "a long, b long")
     )
     roots = connected_components(links)
     member = prints.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select("doc", "bits", F.coalesce("root", "bits").alias("root"))
-    smallest = member.groupBy("root").agg(F.coalesce(F.min(given_id("doc")), F.min("doc")).alias("component"))
+    # kept apart, so that the join below can split a group that holds many documents
+    smallest = kept(member.groupBy("root").agg(F.coalesce(F.min(given_id("doc")), F.min("doc")).alias("component")))
     return member.join(smallest, "root").select(
         given_id("doc").alias("doc_id"),
         F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),

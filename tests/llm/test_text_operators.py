@@ -130,6 +130,17 @@ def test_near_duplicates_against_all_pairs(docs):
     assert found == {i: (f"{x:016x}", root[i]) for i, x in enumerate(prints)}
 
 
+def test_crowded_entries_lose_no_link(spark, monkeypatch):
+    pick = random.Random(4)
+    base = prose(77, 400).split()
+    texts = [" ".join(pick.choice(WORDS) if pick.random() < 0.01 else x for x in base) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {tuple(x) for x in simhash.near_duplicate_groups(docs).collect()}
+    monkeypatch.setattr(simhash, "ENTRY", 10)
+    assert {tuple(x) for x in simhash.near_duplicate_groups(docs).collect()} == whole
+    assert 1 < len({x[1] for x in whole}) and len({x[2] for x in whole}) < len(texts)
+
+
 def test_fingerprints_within_reach_always_meet():
     pick = np.random.default_rng(3)
     base = pick.integers(0, 1 << 63, 50, dtype=np.uint64)
