@@ -18,6 +18,8 @@ later per-key group by the number of batches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,18 +37,18 @@ def _has_key() -> Column:
     return F.col("country").isNotNull() & F.col("id").isNotNull()
 
 
-def payload_bounds(batches: DataFrame, keyed_only: bool = True) -> DataFrame:
+def payload_bounds(batches: DataFrame, keyed_only: bool = True, more: Sequence[Column] = ()) -> DataFrame:
     """Smallest and largest payload, and the row count ``n``, per (batch_id, country, id).
 
     The two payloads are equal exactly when every row of the key in that
     batch has the same payload.  Both only move outwards as rows arrive, so
     bounds computed on parts of a batch combine by taking min and max again.
     With ``keyed_only`` false, rows with a NULL country or id form groups of
-    their own.
+    their own.  ``more`` are further aggregates to take along.
     """
     rows = batches.where(_has_key()) if keyed_only else batches
     return rows.groupBy("batch_id", "country", "id").agg(
-        F.min(_payload()).alias("lo"), F.max(_payload()).alias("hi"), F.count(F.lit(1)).alias("n")
+        F.min(_payload()).alias("lo"), F.max(_payload()).alias("hi"), F.count(F.lit(1)).alias("n"), *more
     )
 
 
@@ -402,3 +404,12 @@ SELECT country, id, username, total_price FROM (
   SELECT country, id, username, {_TOTAL_SQL} AS total_price FROM merged)
 QUALIFY row_number() OVER (PARTITION BY country ORDER BY total_price DESC, id DESC) = 1
 """
+
+MERGED_SPEND_CHANGES_SQL = f"""
+WITH merged AS ({MERGE_ALL_BATCHES_SQL}),
+now AS (SELECT country, count(*) AS users, CAST(sum({_TOTAL_SQL}) AS BIGINT) AS spend FROM merged GROUP BY country),
+old AS (SELECT country, count(*) AS users, CAST(sum({_TOTAL_SQL}) AS BIGINT) AS spend FROM user_history GROUP BY country)
+SELECT now.country, now.users, now.spend AS total_spend,
+  now.users - coalesce(old.users, 0) AS users_change, now.spend - coalesce(old.spend, 0) AS spend_change
+FROM now LEFT JOIN old ON now.country IS NOT DISTINCT FROM old.country
+"""

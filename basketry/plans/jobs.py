@@ -14,7 +14,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import blanking, country_repair, generation, merge
+from basketry.operators import blanking, country_repair, generation, merge, products, replay
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.sources import sinks
 from basketry.sources.tables import read_stored_users
@@ -81,6 +81,40 @@ def ingest_history_batches(
     return _read(spark, table, fmt)
 
 
+def replay_loads_and_blanks(
+    spark: SparkSession,
+    table: str,
+    batches: DataFrame,
+    requests: DataFrame,
+    quarantine: str,
+    invalid_requests: str,
+    *,
+    confirm: bool = False,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Bring the table up to date from all load batches and blanking requests, each at its own time.
+
+    Rejected load rows and requests that cannot be applied are written with
+    their reasons first.  Without ``confirm`` nothing is written at all.
+    """
+    if not confirm:
+        raise sinks.ConfirmationRequired("replay_loads_and_blanks replaces the whole table; pass confirm=True")
+    _replace(merge.quarantine_rows(batches), quarantine, confirm=True, fmt=fmt, by_country=False)
+    _replace(blanking.invalid_blank_requests(requests), invalid_requests, confirm=True, fmt=fmt, by_country=False)
+    current = replay.replay_loads_and_blanks(_read(spark, table, fmt), batches, requests)
+    _replace(current, table, confirm=True, fmt=fmt)
+    return _read(spark, table, fmt)
+
+
+def build_product_catalog(
+    spark: SparkSession, users: DataFrame, catalog: str, purchases: str, *, confirm: bool = False, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the product table to ``catalog`` and every purchase with its product to ``purchases``."""
+    _replace(products.purchases_with_product(users), purchases, confirm=confirm, fmt=fmt, by_country=False)
+    _replace(products.product_catalog(users), catalog, confirm=confirm, fmt=fmt, by_country=False)
+    return spark.read.format(fmt).load(catalog)
+
+
 def overwrite_history_table(
     spark: SparkSession, table: str, rows: DataFrame, *, confirm: bool = False, fmt: str = "parquet"
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import merge, versions
-from basketry.sources.tables import read_history_batches, read_user_history
+from basketry.operators import accounts, merge, replay, versions
+from basketry.sources.tables import read_blank_requests, read_history_batches, read_user_history
 
 
 def dedupe_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +59,15 @@ def upserted_user_history(spark: SparkSession, data_dir: str, batch_id: int = 1)
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each user, with the batches it was valid for."""
     return versions.user_versions(read_user_history(spark, data_dir), read_history_batches(spark, data_dir))
+
+
+def replayed_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user table with all batches and blanking requests applied in time order (not written anywhere)."""
+    return replay.replay_loads_and_blanks(
+        read_user_history(spark, data_dir), read_history_batches(spark, data_dir), read_blank_requests(spark, data_dir)
+    )
+
+
+def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share a phone number or a purchase list, in groups."""
+    return accounts.link_duplicate_accounts(read_user_history(spark, data_dir), read_history_batches(spark, data_dir))

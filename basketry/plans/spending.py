@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, spenders
+from basketry.operators import approx, products, spenders
 from basketry.operators.profile import purchase_prices as _purchase_prices
 from basketry.sources.tables import read_user_history
 
@@ -92,3 +92,13 @@ def approx_distinct_item_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_item_names(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The k most purchased item names with purchase counts and revenue."""
     return spenders.top_item_names(read_user_history(spark, data_dir), k)
+
+
+def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items that at least one in 1000 baskets hold both of."""
+    return products.frequently_bought_together(read_user_history(spark, data_dir))
+
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products behind all item names (not written anywhere)."""
+    return products.product_catalog(read_user_history(spark, data_dir))

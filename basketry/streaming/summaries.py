@@ -1,18 +1,21 @@
 """Country summaries of the streamed, merged user table.
 
-Both are views over :func:`basketry.streaming.upserts.current_table`: they
+Two are views over :func:`basketry.streaming.upserts.current_table`: they
 are current whenever they are read, between any two micro-batches, and a
 replaced row's old total no longer counts because the view holds only each
-key's current row.
+key's current row.  :func:`country_spend_changes` gives users and spend
+without reading the stored table again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.spend import user_total
+from basketry.operators import merge
 from basketry.operators.spenders import top_spender_by_country
+from basketry.streaming.upserts import logged_rows
 
 
 def country_spend_summary(current: DataFrame) -> DataFrame:
@@ -32,3 +35,42 @@ def country_spend_summary(current: DataFrame) -> DataFrame:
 def top_spenders(current: DataFrame) -> DataFrame:
     """Per country of the current table: the row with the largest total (ties: highest id)."""
     return top_spender_by_country(current)
+
+
+def save_totals(stored: DataFrame, folder: str) -> None:
+    """Read the stored table once and keep what changes are counted from: user totals and country sums."""
+    totals = stored.select("country", "id", user_total().alias("total"))
+    totals.write.parquet(f"{folder}/users")
+    totals = stored.sparkSession.read.schema(totals.schema).parquet(f"{folder}/users")
+    sums = totals.groupBy("country").agg(F.count("*").alias("users"), F.sum("total").alias("total_spend"))
+    sums.write.parquet(f"{folder}/countries")
+
+
+def country_spend_changes(spark: SparkSession, log: str, folder: str) -> DataFrame:
+    """Per country: users and total spend with all streamed rows applied, and their change since :func:`save_totals`.
+
+    Each key in the log takes its saved total away and adds that of its newest
+    accepted version.  Late rows and late conflicts are weighed like any other
+    row of their batch.  The stored table itself is not read again, and saved
+    totals are three narrow columns.
+    """
+    versions = merge.accepted_versions(logged_rows(spark, log))
+    new = versions.groupBy("country", "id").agg(
+        F.max_by(user_total(F.col("payload.purchases")), "batch_id").alias("total")
+    )
+    saved = spark.read.schema("country string, id bigint, total bigint").parquet(f"{folder}/users")
+    old = saved.join(new.select("country", "id"), ["country", "id"], "left_semi")
+    zero = F.lit(0).cast("bigint")
+    one = F.lit(1).cast("bigint")
+    changes = new.select("country", zero, zero, one, "total").union(
+        old.select("country", zero, zero, -one, -F.col("total"))
+    )
+    sums = spark.read.schema("country string, users bigint, total_spend bigint").parquet(f"{folder}/countries")
+    every = sums.select("*", zero.alias("more_users"), zero.alias("more_spend")).union(changes)
+    found = every.groupBy("country").agg(
+        F.sum(F.col("users") + F.col("more_users")).alias("users"),
+        F.sum(F.col("total_spend") + F.col("more_spend")).alias("total_spend"),
+        F.sum("more_users").alias("users_change"),
+        F.sum("more_spend").alias("spend_change"),
+    )
+    return found.where("users > 0")
