@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import contamination, line_runs, mixing, simhash, toxicity
-from basketry.llm.blocks import NO_ID, kept, known_id
+from basketry.llm.blocks import NO_ID, known_id
+from basketry.sources.intermediate import kept
 
 #: A document goes when it is more likely toxic than not.
 TOXIC = 0.5
