@@ -1,14 +1,12 @@
-"""Shared steps of the text operators: reading Arrow batches in small blocks and keeping results between jobs."""
+"""Shared steps of the text operators: ids that may be NULL, and reading Arrow batches in small blocks."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Stands for a NULL id inside an operator, so that such rows still meet in joins; it sorts before all others.
@@ -25,24 +23,6 @@ def given_id(column: str) -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column))
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in `spark.checkpoint.dir`; a temporary one where none is set, as on a single machine."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
-        folder = spark.sparkContext.getCheckpointDir()
-    return folder.rstrip("/")
-
-
-def kept(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them from there, so that a lost executor loses none of them."""
-    path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a text column without NULLs, and the offsets that cut them into rows."""
     column = column.cast(pa.large_binary())

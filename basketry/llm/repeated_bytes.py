@@ -20,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.blocks import bytes_of, covered_ranges, given_id, group_starts, kept, known_id, later_in_batch, row_blocks
+from basketry.llm.blocks import bytes_of, covered_ranges, given_id, group_starts, known_id, later_in_batch, row_blocks
 from basketry.llm.repeats import STRETCHES, is_later, later_copies, place_range, places, ranges_by_document, stretch_batch
 from basketry.llm.rolling import RollingHash, leftmost_minima, mix
+from basketry.sources.intermediate import kept
 
 WIDTH = 100
 DIGIT = 40

@@ -16,9 +16,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.blocks import given_id, group_starts, kept, known_id
-from basketry.llm.components import connected_components
+from basketry.llm.blocks import given_id, group_starts, known_id
 from basketry.llm.rolling import mix
+from basketry.operators.components import connected_components
+from basketry.sources.intermediate import kept
 
 SHINGLE = 3
 DISTANCE = 3
