@@ -176,9 +176,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE, distance: int
     """
     texts = docs.select(known_id("doc_id").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
     prints = kept(texts.mapInArrow(_fingerprints(shingle), "doc long, bits long"))
-    # A few bytes here become 64 rows each, so their number of tasks must not follow their size.
+    # A few bytes here become 64 rows each, so their number of tasks must not follow their size. Dealt out by the plain
+    # column, the rows would stay where distinct() left them, which may be a single task.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    nodes = prints.select("bits").distinct().repartition(tasks, "bits")
+    nodes = prints.select("bits").distinct().repartition(tasks, F.xxhash64("bits"))
     links = (
         _spread(nodes.mapInArrow(_variants(distance), "entry long, bits long"))
         .repartition("entry")
