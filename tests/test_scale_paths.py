@@ -82,7 +82,7 @@ def test_coverage_matches_brute_force(spark):
     users = _hot_users(spark)
     reqs = _requests(spark)
     got = {r.request_id: (r.rows_hit, r.already_blank)
-           for r in blanking.blank_request_coverage(users, reqs, bucket_width=64).collect()}
+           for r in blanking.blank_request_coverage(users, reqs).collect()}
     rows = users.collect()
     for r in reqs.collect():
         if r.target_column not in blanking.BLANKABLE_COLUMNS or r.start_id is None or r.width <= 0:
