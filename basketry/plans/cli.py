@@ -6,6 +6,7 @@
     python -m basketry ingest           --table PATH --batches PATH --quarantine PATH
     python -m basketry append           --table PATH --batches PATH --batch-id B
     python -m basketry upsert           --table PATH --batches PATH --batch-id B
+    python -m basketry log-batch        --table PATH --log DIR --batches PATH --batch-id B
     python -m basketry overwrite        --table PATH --source PATH --confirm
     python -m basketry degrade          --table PATH --requests PATH --confirm
     python -m basketry partition        --source PATH --table PATH --confirm
@@ -54,8 +55,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--table", required=True)
     s.add_argument("--requests", required=True)
     s.add_argument("--confirm", action="store_true")
-    for name in ("append", "upsert"):
+    for name in ("append", "upsert", "log-batch"):
         s = sub.add_parser(name)
+        if name == "log-batch":
+            s.add_argument("--log", required=True)
         s.add_argument("--table", required=True)
         s.add_argument("--batches", required=True)
         s.add_argument("--batch-id", type=int, required=True)
@@ -122,6 +125,9 @@ def main(argv: list[str] | None = None) -> int:
         batches = read_table(spark, args.batches, HISTORY_BATCHES_SCHEMA, fmt)
         run = jobs.append_history_rows if args.job == "append" else jobs.upsert_history_batch
         out = run(spark, args.table, batches, args.batch_id, fmt)
+    elif args.job == "log-batch":
+        batches = read_table(spark, args.batches, HISTORY_BATCHES_SCHEMA, fmt)
+        out = jobs.log_history_batch(spark, args.table, args.log, batches, args.batch_id, fmt)
     elif args.job == "overwrite":
         source = read_table(spark, args.source, USER_HISTORY_SCHEMA, fmt)
         out = jobs.overwrite_history_table(spark, args.table, source, confirm=args.confirm, fmt=fmt)

@@ -18,6 +18,7 @@ from basketry.operators import blanking, country_repair, generation, merge, prod
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.sources import sinks
 from basketry.sources.tables import read_stored_users
+from basketry.streaming import upserts
 
 log = logging.getLogger("basketry.jobs")
 
@@ -54,12 +55,29 @@ def append_history_rows(
 def upsert_history_batch(
     spark: SparkSession, table: str, batches: DataFrame, batch_id: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
-    """Merge one load batch into the table by (country, id) and write the result."""
+    """Merge one load batch into the table by (country, id) and write the result.
+
+    This rewrites the table; :func:`log_history_batch` writes only the batch.
+    """
     merged = merge.upsert_batch(_read(spark, table, fmt), batches, batch_id)
     _replace(merged, table, confirm=True, fmt=fmt)
     return _read(spark, table, fmt)
 
 
+def log_history_batch(
+    spark: SparkSession, table: str, load_log: str, batches: DataFrame, batch_id: int = 1, fmt: str = "parquet"
+) -> DataFrame:
+    """Merge one load batch into the table by (country, id) without rewriting it; returns the merged table.
+
+    The batch goes to ``load_log`` and is applied when the table is read
+    through :func:`basketry.streaming.upserts.current_table`.  Run
+    :func:`basketry.streaming.upserts.compact` from time to time to fold old
+    batches into the table.
+    """
+    upserts.log_load(batches.where(f"batch_id = {int(batch_id)}"), load_log)
+    return upserts.current_table(_read(spark, table, fmt), spark, load_log)
+
+
 def ingest_history_batches(
     spark: SparkSession,
     table: str,

@@ -59,6 +59,14 @@ def _mark(spark: SparkSession, root: str, name: str, value: str) -> None:
     fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, f"_{name}-{value}"))
 
 
+def _claim(spark: SparkSession, root: str, owner: str, otherwise: str) -> None:
+    found = _marks(spark, root, "stream")
+    if not found and not table_exists(spark, root):
+        _mark(spark, root, "stream", owner)
+    elif found != [owner]:
+        raise ValueError(f"{root} was written by {otherwise}")
+
+
 def claim_folder(spark: SparkSession, root: str, checkpoint: str) -> None:
     """Tie an output folder to one checkpoint.
 
@@ -71,14 +79,10 @@ def claim_folder(spark: SparkSession, root: str, checkpoint: str) -> None:
     if not owner:
         owner = [uuid.uuid4().hex]
         _mark(spark, checkpoint, "stream", owner[0])
-    found = _marks(spark, root, "stream")
-    if not found and not table_exists(spark, root):
-        _mark(spark, root, "stream", owner[0])
-    elif found != owner:
-        raise ValueError(
-            f"{root} was written by a stream with another checkpoint than {checkpoint}; "
-            "go on with that checkpoint or name a new folder"
-        )
+    _claim(
+        spark, root, owner[0],
+        f"a stream with another checkpoint than {checkpoint}; go on with that checkpoint or name a new folder",
+    )
 
 
 def publish_epoch(
@@ -132,6 +136,24 @@ def run_upserts(
     )
 
 
+def _last_epoch(spark: SparkSession, log: str) -> int:
+    fs, base = hadoop_fs(spark, log)
+    names = [x.getPath().getName() for x in fs.listStatus(base)] if fs.exists(base) else []
+    return max((int(x.removeprefix("epoch=")) for x in names if x.startswith("epoch=")), default=-1)
+
+
+def log_load(rows: DataFrame, log: str) -> None:
+    """Add load rows to a log that no stream writes, as one more epoch.
+
+    Only ``rows`` are written, whatever the size of the table or the log.
+    Loading rows again changes nothing, as copies count once.  One job at a
+    time may write to a log.
+    """
+    spark = rows.sparkSession
+    _claim(spark, log, "loads", "a stream; name a folder of its own for batch loads")
+    publish_epoch(rows, log, _last_epoch(spark, log) + 1, ("batch_id",))
+
+
 def logged_rows(spark: SparkSession, log: str) -> DataFrame:
     """Every load row that has arrived, with its epoch."""
     if table_exists(spark, log):
@@ -191,9 +213,7 @@ def compact(
     the table has come only after that; a crash in between makes reads apply
     the same versions once more, which changes nothing.
     """
-    fs, base = hadoop_fs(spark, log)
-    names = [x.getPath().getName() for x in fs.listStatus(base)] if fs.exists(base) else []
-    epoch = max((int(x.removeprefix("epoch=")) for x in names if x.startswith("epoch=")), default=-1)
+    epoch = _last_epoch(spark, log)
     rows = _open_rows(spark, log).where((F.col("batch_id") <= sealed_through) & (F.col("epoch") <= epoch))
     stored = read_stored_users(spark, table, fmt)
     done = replace_table(merge.apply_versions(stored, merge.accepted_versions(rows)), table, confirm=confirm, fmt=fmt)

@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from basketry.operators import accounts, merge, products, replay
 from basketry.operators.components import connected_components
 from basketry.plans import jobs
@@ -126,5 +128,11 @@ def test_streamed_spend_changes_follow_late_rows_and_stops(spark, odd, tmp_path)
     for part in loaded.randomSplit([0.5, 0.5], seed=3):  # a stop between the two, each with rows of all batches
         part.write.mode("append").parquet(arrivals)
         upserts.run_upserts(spark, arrivals, log, f"{tmp_path}/checkpoint").awaitTermination()
-    found = summaries.country_spend_changes(spark, log, totals)
-    assert rows_of(found) == sql_rows(duck(odd), merge.MERGED_SPEND_CHANGES_SQL)
+        found = summaries.country_changes(spark, log, totals)
+        current = upserts.current_table(stored, spark, log)
+        sums = found.select("country", "users", "total_spend", F.col("top.total"), "min_total")
+        assert rows_of(sums) == rows_of(summaries.country_spend_summary(current))
+        tops = found.select("country", "top.id", "top.username", "top.total")
+        assert rows_of(tops) == rows_of(summaries.top_spenders(current).select("country", "id", "username", "total_price"))
+    changes = found.select("country", "users", "total_spend", "users_change", "spend_change")
+    assert rows_of(changes) == sql_rows(duck(odd), merge.MERGED_SPEND_CHANGES_SQL)
