@@ -39,6 +39,9 @@ DRIFT = 0.2
 #: A passage is significant if chance gives one as strong in fewer than one of twenty texts of the length.
 SIGNIFICANT = 0.05
 
+#: Surprise counts up to here; without a bound, a few very long texts would decide the curve for all others.
+MOST_SURPRISE = 20.0
+
 _FIT, _CALIBRATE = 0, 1
 _PASSAGES = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
 _SCORED = "doc_id long, known int, n_words int, best double, score double, passages array<struct<start:int,end:int,score:double>>"
@@ -56,7 +59,7 @@ class ToxicWords:
 
     def surprise(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the log of how many segments this strong a clean text of the length has by chance."""
-        return self.rate * best - np.log(self.chance * np.maximum(n_words, 1))
+        return np.clip(self.rate * best - np.log(self.chance * np.maximum(n_words, 1)), -MOST_SURPRISE, MOST_SURPRISE)
 
     def probability(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * (self.surprise(best, n_words) - self.middle), -30, 30)))
