@@ -1,7 +1,8 @@
 """Block and allow lists for URLs, and a classifier for the hosts that no list names.
 
-Hosts run words together (`cheappills`). A unigram model of the words seen in page titles and between the separators of
-URLs splits them by Viterbi search into the most likely words. Multinomial naive Bayes then weighs the words of host and
+Hosts run words together (`cheappills`). A unigram model of the words in the running text of pages splits them by Viterbi
+search into the most likely words. URLs do not take part in it, since a name that many of them share would then pass for
+a word of its own. Multinomial naive Bayes then weighs the words of host and
 path. It learns from the pages themselves: those whose host holds a listed word are examples of what to block, so words
 that keep such company count against a URL as well.
 """
@@ -28,6 +29,10 @@ DICTIONARY = 100_000
 LONGEST = 24
 
 _LETTERS = re.compile("[a-z]+")
+
+#: Scripts, styles, comments, tags and character references; what is left open runs to the end of the page.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*+(?:>|\z)|&#?[a-z0-9]+;"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -91,13 +96,22 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> tuple
     return rule, verdict
 
 
-def learn_host_words(pages: DataFrame) -> HostWords:
-    """Unigram counts over all page titles and URLs; the DICTIONARY most frequent words are kept."""
-    title = F.regexp_extract(F.coalesce("html", F.lit("")), "(?is)<title>([^<]*)", 1)
-    words = F.split(F.lower(F.concat_ws(" ", title, "host", "path")), "[^a-z]+")
-    counts = pages.select(F.explode(words).alias("word")).where(F.length("word").between(1, LONGEST)).groupBy("word").count()
-    top = counts.orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()
-    return HostWords({x["word"]: x["count"] for x in top})
+def running_words(pages: DataFrame, block_words: Sequence[str]) -> DataFrame:
+    """How often each word of a-z stands in the running text of all pages (word, n); listed words count once more.
+
+    Sites like to print their own name, so a word that is a whole label of the page's host does not count there.
+    """
+    text = F.regexp_replace(F.coalesce("html", F.lit("")), _MARKUP, " ")
+    words = pages.select(F.split("host", "[.]").alias("labels"), F.explode(F.split(F.lower(text), r"[^\p{L}\p{M}]+")).alias("word"))
+    words = words.where(F.col("word").rlike(f"^[a-z]{{1,{LONGEST}}}$") & ~F.array_contains("labels", F.col("word"))).select("word")
+    listed = pages.sparkSession.createDataFrame([(x,) for x in block_words], "word string")
+    return words.union(listed).groupBy("word").agg(F.count("*").alias("n"))
+
+
+def learn_host_words(pages: DataFrame, block_words: Sequence[str] = BLOCK_WORDS) -> HostWords:
+    """Unigram counts over the running text of all pages; the DICTIONARY most frequent words are kept."""
+    top = running_words(pages, block_words).orderBy(F.desc("n"), "word").limit(DICTIONARY).collect()
+    return HostWords({x.word: x.n for x in top})
 
 
 def _count_words(model, block_words: Sequence[str]):
@@ -161,13 +175,13 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], block_words: Sequenc
     """Per page (page_id, host, path, rule, verdict, host_words, score): whether to block or allow its URL.
 
     The longest fitting rule decides; where none fits, a URL is blocked if its `score`, the log-odds of naive Bayes, is
-    over 0. `pages` needs page_id, url and html (for titles). URLs without a host have no words and are allowed unless
+    over 0. `pages` needs page_id, url and html (for its running text). URLs without a host have no words and are allowed unless
     most pages are blocked. Every row is judged on its own, so repeated rows get the same verdict.
     """
     spark = pages.sparkSession
     host, path = url_parts(F.col("url"))
     parts = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"), "html")
-    words = learn_host_words(parts)
+    words = learn_host_words(parts, block_words)
     model = fit_url_model(parts, words, block_words)
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
     judged = parts.select("page_id", "host", "path", rule.alias("rule"), ruled.alias("ruled")).mapInArrow(

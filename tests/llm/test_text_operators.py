@@ -255,6 +255,15 @@ def test_url_rules_and_words(spark):
     assert (found[105].rule, found[106].rule) == ("net/", "org/fr/")
 
 
+def test_names_on_many_pages_are_still_split(spark):
+    """The pages are made up: one site has most of them and prints its name on each."""
+    rows = [(i, f"http://freebets.example.com/{i}", "<title>FreeBets</title><p>Free tips") for i in range(300)]
+    rows += [(i, f"http://garden{i}.example.org/", "<p>All bets are off, but entry is free") for i in range(300, 400)]
+    found = {x.page_id: x for x in url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {}).collect()}
+    assert (found[0].host_words, found[0].verdict) == (["free", "bets", "example", "com"], "block")
+    assert found[300].verdict == "allow"
+
+
 def test_odd_rows_give_whole_results(odd):
     n = odd.count()
     assert repeated_bytes.remove_repeated_bytes(odd).count() == n
