@@ -28,6 +28,10 @@ from basketry.sources.intermediate import kept
 WIDTH = 100
 DIGIT = 40
 
+#: Longer texts are read in blocks of so many bytes that overlap by all but one byte of a window, so each window is whole
+#: in exactly one of them. Minimizers can be chosen among 2**24 bytes at most.
+LONGEST_BLOCK = 1 << 22
+
 #: A digit that this many different stretches of one batch share is passed on by two of them only.
 FREQUENT = 64
 
@@ -62,9 +66,11 @@ def _suffixes(width: int, digit: int):
             data, offsets = bytes_of(batch.column(1))
             parts = []
             for a, b in row_blocks(offsets):
-                if offsets[b] - offsets[a] >= width:
-                    digits, names, row, first, last = _chosen(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], width, digit)
-                    parts.append((digits, names, ids[a:b][row], first, last))
+                for low in range(offsets[a], offsets[b] - width + 1, LONGEST_BLOCK - width + 1):
+                    high = min(low + LONGEST_BLOCK, offsets[b])
+                    digits, names, row, first, last = _chosen(data[low:high], np.clip(offsets[a : b + 1], low, high) - low, width, digit)
+                    before = low - offsets[a]
+                    parts.append((digits, names, ids[a:b][row], first + before, last + before))
             if not parts:
                 continue
             digits, names, doc, first, last = (np.concatenate(x) for x in zip(*parts, strict=True))

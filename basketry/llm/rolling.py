@@ -62,6 +62,8 @@ def leftmost_minima(values: np.ndarray, span: int) -> np.ndarray:
 
     Values are compared by their upper 40 bits; the position fills the lower 24, so a block holds at most 2**24 values.
     """
+    if len(values) > 1 << 24:
+        raise ValueError(f"{len(values)} values, but positions have only 24 bits")
     n = len(values) - span + 1
     low = np.uint64((1 << 24) - 1)
     rows = -(-len(values) // span)

@@ -83,6 +83,18 @@ def test_frequent_edges_are_still_told_apart(spark, monkeypatch):
         assert (PASSAGE.encode() in bytes(x.kept)) == (x.doc_id == 0)
 
 
+def test_repeats_in_very_long_texts(spark):
+    """Copies of a passage across the end of the first block, across byte 2**24 and beyond it."""
+    text = np.random.default_rng(7).integers(97, 123, (1 << 24) + 5000, dtype=np.uint8)
+    passage, starts = PASSAGE.encode(), [(1 << 22) - 150, (1 << 24) - 150, (1 << 24) + 2000]
+    for i, start in enumerate(starts):
+        copy = f"{i}{PASSAGE}{i}".encode()
+        text[start - 1 : start - 1 + len(copy)] = np.frombuffer(copy, np.uint8)
+    rows = spark.createDataFrame([(0, PASSAGE), (1, text.tobytes().decode())], "doc_id long, text string")
+    found = {x.doc_id: x.removed for x in repeated_bytes.remove_repeated_bytes(rows).select("doc_id", "removed").collect()}
+    assert found[0] == [] and [(x.start, x.end) for x in found[1]] == [(x, x + len(passage)) for x in starts]
+
+
 def repeated_lines(texts: list[str | None], least: int) -> list[set[int]]:
     """Lines to remove, by trying every run of every length."""
     seen, out = set(), []
