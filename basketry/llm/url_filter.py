@@ -4,75 +4,52 @@ Hosts run words together (`cheappills`). A unigram model of the words in the run
 search into the most likely words. URLs do not take part in it, since a name that many of them share would then pass for
 a word of its own. Multinomial naive Bayes then weighs the words of host and
 path. It learns from the pages themselves: those whose host holds a listed word are examples of what to block, so words
-that keep such company count against a URL as well.
+that keep such company count against a URL as well. All counts stay tables, so every word has its weight however many there are.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.sources.intermediate import kept
+
 BLOCK, ALLOW = "block", "allow"
 
 #: Words that mark a host as unwanted.
 BLOCK_WORDS = ("adult", "ads", "bets", "casino", "pills", "porn", "spam", "viagra")
 
-#: Words of the unigram model, the most frequent ones; the model travels to every task.
-DICTIONARY = 100_000
+#: Letters of the longest word that a name is split into.
 LONGEST = 24
 
-_LETTERS = re.compile("[a-z]+")
-
 #: Scripts, styles, comments, tags and character references; what is left open runs to the end of the page.
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*+(?:>|\z)|&#?[a-z0-9]+;"
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-@dataclass
-class HostWords:
-    """Unigram costs of words (minus log of their share), and a memory of names already split."""
-
-    counts: Mapping[str, int]
-    known: dict[str, list[str]] = field(default_factory=dict)
-
-    def __post_init__(self):
-        self.total = sum(self.counts.values()) or 1
-        self.costs = {word: math.log(self.total / n) for word, n in self.counts.items()}
-
-    def split(self, name: str) -> list[str]:
-        """The most likely words of a name in lower-case letters; unknown stretches cost more the longer they are."""
-        if name in self.known:
-            return self.known[name]
-        costs, unseen = self.costs, math.log(self.total * 10)
-        best, cut = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            low, at = math.inf, 0
-            for start in range(max(0, end - LONGEST), end):
-                word = name[start:end]
-                cost = best[start] + costs.get(word, unseen + 2.5 * len(word))
-                if cost < low:
-                    low, at = cost, start
-            best.append(low)
-            cut.append(at)
-        words, end = [], len(name)
-        while end:
-            words.append(name[cut[end] : end])
-            end = cut[end]
-        if len(self.known) >= 200_000:
-            self.known.clear()
-        self.known[name] = words[::-1]
-        return self.known[name]
-
-    def words(self, text: str) -> list[str]:
-        return [word for name in _LETTERS.findall(text.lower()) for word in self.split(name)]
+def likeliest_words(name: str, counts: Mapping[str, int], total: int) -> list[str]:
+    """Cut a name in lower-case letters into its most likely words; unknown stretches cost more the longer they are."""
+    costs, unseen = {word: math.log(total / n) for word, n in counts.items()}, math.log(total * 10)
+    best, cut = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        low, at = math.inf, 0
+        for start in range(max(0, end - LONGEST), end):
+            word = name[start:end]
+            cost = best[start] + costs.get(word, unseen + 2.5 * len(word))
+            if cost < low:
+                low, at = cost, start
+        best.append(low)
+        cut.append(at)
+    words, end = [], len(name)
+    while end:
+        words.append(name[cut[end] : end])
+        end = cut[end]
+    return words[::-1]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -108,85 +85,73 @@ def running_words(pages: DataFrame, block_words: Sequence[str]) -> DataFrame:
     return words.union(listed).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def learn_host_words(pages: DataFrame, block_words: Sequence[str] = BLOCK_WORDS) -> HostWords:
-    """Unigram counts over the running text of all pages; the DICTIONARY most frequent words are kept."""
-    top = running_words(pages, block_words).orderBy(F.desc("n"), "word").limit(DICTIONARY).collect()
-    return HostWords({x.word: x.n for x in top})
-
-
-def _count_words(model, block_words: Sequence[str]):
+def _split(total: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed, split = set(block_words), model.value
         for batch in batches:
-            counts = {True: Counter(), False: Counter()}
-            for host, path in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-                words = split.words(host)
-                bad = not listed.isdisjoint(words)
-                counts[bad].update(words + split.words(path))
-                counts[bad][""] += 1
-            rows = [(word, bad, n) for bad, found in counts.items() for word, n in found.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["word", "bad", "n"])
+            names, known = (x.to_pylist() for x in batch.columns)
+            words = [likeliest_words(name, {x["word"]: x["n"] for x in found}, total) for name, found in zip(names, known, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], names=["name", "words"])
 
     return run
 
 
-@dataclass
-class UrlModel:
-    """Naive Bayes over words: log-odds for blocking of each word, of unknown words and before any word."""
-
-    odds: Mapping[str, float]
-    unknown: float
-    prior: float
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """The words of each distinct name (name, words), by `counts` (word, n); each name meets only the words it contains."""
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    size = F.length("name")
+    pieces = F.transform(F.sequence(F.lit(1), size), lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(LONGEST), size - i + 1)), lambda n: F.col("name").substr(i, n)))
+    known = names.distinct().select("name", F.explode(F.array_distinct(F.flatten(pieces))).alias("word")).join(counts, "word", "left")
+    found = F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n")))
+    return known.groupBy("name").agg(found.alias("known")).mapInArrow(_split(total), "name string, words array<string>")
 
-    def score(self, words: Sequence[str]) -> float:
-        return self.prior + sum(self.odds.get(x, self.unknown) for x in words)
 
+def url_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Words of every URL that has any (url, host_words, path_words), in order; top-level domains such as `net` stay whole."""
+    names = lambda part: F.regexp_extract_all(F.lower(part), F.lit("[a-z]+"), F.lit(0))
+    top = lambda i: F.col("host").contains(".") & (i == F.size(names("host")) - 1)
+    in_host = F.transform(names("host"), lambda x, i: F.struct(F.lit(True).alias("in_host"), top(i).alias("whole"), x.alias("name")))
+    in_path = F.transform(names("path"), lambda x: F.struct(F.lit(False).alias("in_host"), F.lit(False).alias("whole"), x.alias("name")))
+    placed = urls.select("url", F.posexplode(F.concat(in_host, in_path)).alias("place", "x")).select("url", "place", "x.*")
+    found = placed.join(kept(split_names(placed.select("name"), counts)), "name")
+    found = found.withColumn("words", F.when(F.col("whole"), F.array("name")).otherwise(F.col("words")))
+    found = found.groupBy("url").agg(F.sort_array(F.collect_list(F.struct("place", "in_host", "words"))).alias("found"))
+    words = lambda wanted: F.flatten(F.transform(F.filter("found", lambda x: x["in_host"] == wanted), lambda x: x["words"]))
+    return found.select("url", words(True).alias("host_words"), words(False).alias("path_words"))
 
-def fit_url_model(parts: DataFrame, words: HostWords, block_words: Sequence[str] = BLOCK_WORDS) -> UrlModel:
-    """Count the words of all URLs by whether the host holds a listed word; the DICTIONARY most frequent are kept."""
-    shared = parts.sparkSession.sparkContext.broadcast(words)
-    counts = parts.select("host", "path").mapInArrow(_count_words(shared, block_words), "word string, bad boolean, n long")
-    counts = counts.groupBy("word").agg(F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("bad"), F.sum("n").alias("every"))
-    rows = counts.orderBy(F.col("word") != "", F.desc("every"), "word").limit(DICTIONARY).collect()
-    pages = next(((x.bad, x.every - x.bad) for x in rows if not x.word), (0, 0))
-    rows = [x for x in rows if x.word]
-    bad, good = sum(x.bad for x in rows) + len(rows) + 1, sum(x.every - x.bad for x in rows) + len(rows) + 1
-    odds = {x.word: math.log((x.bad + 1) / bad) - math.log((x.every - x.bad + 1) / good) for x in rows}
-    return UrlModel(odds, 0.0, math.log((pages[0] + 1) / (pages[1] + 1)))
 
+def weigh_urls(urls: DataFrame, words: DataFrame, block_words: Sequence[str] = BLOCK_WORDS) -> DataFrame:
+    """Per URL (host, path, host_words, score): the log-odds for blocking of naive Bayes over all its words.
 
-def _judge(words, model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, weigh = words.value, model.value
-        for batch in batches:
-            hosts, paths = (batch.column(i).to_pylist() for i in (1, 2))
-            found = [(split.words(host), split.words(path)) for host, path in zip(hosts, paths, strict=True)]
-            columns = [
-                *batch.columns,
-                pa.array([host for host, _ in found], pa.list_(pa.string())),
-                pa.array([weigh.score(host + path) for host, path in found], pa.float64()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["page_id", "host", "path", "rule", "ruled", "host_words", "score"])
-
-    return run
+    URLs whose host holds a listed word are the examples to block, all others those to allow; each counts once a page.
+    """
+    none = F.array().cast("array<string>")
+    listed = F.array(*map(F.lit, block_words)).cast("array<string>")
+    urls = urls.join(words, "url", "left").withColumns({x: F.coalesce(x, none) for x in ("host_words", "path_words")})
+    urls = kept(urls.withColumn("bad", F.when(F.arrays_overlap("host_words", listed), F.col("pages")).otherwise(0)))
+    single = urls.select("url", "pages", "bad", F.explode(F.concat("host_words", "path_words")).alias("word"))
+    counts = kept(single.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("pages").alias("every")))
+    size, bad, every = counts.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("every"), F.lit(0))).first()
+    pages = urls.agg(F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("pages"), F.lit(0))).first()
+    prior = math.log((pages[0] + 1) / (pages[1] - pages[0] + 1))
+    odds = F.log((F.col("bad") + 1) / (bad + size + 1)) - F.log((F.col("every") - F.col("bad") + 1) / (every - bad + size + 1))
+    weights = single.select("url", "word").join(counts.select("word", odds.alias("odds")), "word").groupBy("url")
+    weights = weights.agg(F.sort_array(F.collect_list("odds")).alias("odds"))  # sorted, as sums depend on the order
+    score = F.aggregate(F.coalesce("odds", F.array().cast("array<double>")), F.lit(prior), lambda x, y: x + y)
+    return urls.join(weights, "url", "left").select("host", "path", "host_words", score.alias("score"))
 
 
 def filter_urls(pages: DataFrame, rules: Mapping[str, str], block_words: Sequence[str] = BLOCK_WORDS) -> DataFrame:
     """Per page (page_id, host, path, rule, verdict, host_words, score): whether to block or allow its URL.
 
     The longest fitting rule decides; where none fits, a URL is blocked if its `score`, the log-odds of naive Bayes, is
-    over 0. `pages` needs page_id, url and html (for its running text). URLs without a host have no words and are allowed unless
-    most pages are blocked. Every row is judged on its own, so repeated rows get the same verdict.
+    over 0. `pages` needs page_id, url and html (for its running text). URLs without a host have no words and are allowed
+    unless most pages are blocked. Equal URLs get the same verdict.
     """
-    spark = pages.sparkSession
     host, path = url_parts(F.col("url"))
     parts = pages.select(F.col("page_id").cast("long").alias("page_id"), host.alias("host"), path.alias("path"), "html")
-    words = learn_host_words(parts, block_words)
-    model = fit_url_model(parts, words, block_words)
+    urls = kept(parts.groupBy("host", "path").agg(F.count("*").alias("pages")).withColumn("url", F.monotonically_increasing_id()))
+    words = url_words(urls, kept(running_words(parts, block_words)))
     rule, ruled = matching_rule(F.col("host"), F.col("path"), rules)
-    judged = parts.select("page_id", "host", "path", rule.alias("rule"), ruled.alias("ruled")).mapInArrow(
-        _judge(spark.sparkContext.broadcast(words), spark.sparkContext.broadcast(model)),
-        "page_id long, host string, path string, rule string, ruled string, host_words array<string>, score double",
-    )
-    verdict = F.coalesce("ruled", F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW))
-    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "host_words", "score")
+    judged = parts.select("page_id", "host", "path").join(kept(weigh_urls(urls, words, block_words)), ["host", "path"])
+    verdict = F.coalesce(ruled, F.when(F.col("score") > 0, BLOCK).otherwise(ALLOW))
+    return judged.select("page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"), "host_words", "score")

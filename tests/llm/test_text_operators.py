@@ -270,10 +270,19 @@ def test_url_rules_and_words(spark):
 def test_names_on_many_pages_are_still_split(spark):
     """The pages are made up: one site has most of them and prints its name on each."""
     rows = [(i, f"http://freebets.example.com/{i}", "<title>FreeBets</title><p>Free tips") for i in range(300)]
-    rows += [(i, f"http://garden{i}.example.org/", "<p>All bets are off, but entry is free") for i in range(300, 400)]
+    rows += [(i, f"http://garden{i}.example.net/", "<p>All bets are off, but entry to the garden is free; n et n et") for i in range(300, 400)]
     found = {x.page_id: x for x in url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {}).collect()}
     assert (found[0].host_words, found[0].verdict) == (["free", "bets", "example", "com"], "block")
-    assert found[300].verdict == "allow"
+    assert (found[300].host_words, found[300].verdict) == (["garden", "example", "net"], "allow")
+
+
+def test_rare_words_weigh_in_large_vocabularies(spark):
+    """100,500 made-up words that are all more frequent than the listed one."""
+    letters = "bcdfghjklmnpqrstvwxz"
+    words = ["".join(letters[i // 20**k % 20] for k in range(5)) for i in range(100_500)]
+    rows = [(i, "http://garden/" + "-".join(words), "") for i in range(3)] + [(i, "http://viagra/", "") for i in (3, 4)]
+    found = url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), {}).select("page_id", "verdict")
+    assert {x.page_id: x.verdict for x in found.collect()} == {0: "allow", 1: "allow", 2: "allow", 3: "block", 4: "block"}
 
 
 def test_odd_rows_give_whole_results(odd):
