@@ -13,9 +13,6 @@ from basketry.llm import contamination, line_runs, mixing, simhash, toxicity
 from basketry.llm.blocks import NO_ID, known_id
 from basketry.sources.intermediate import kept
 
-#: A document goes when it is more likely toxic than not.
-TOXIC = 0.5
-
 
 def _matched(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """Rows of `docs` by whether their id is in `found`; the columns stay as they are, whatever their names."""
@@ -27,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Leave out documents that read as toxic. NULL ids share one verdict: one toxic text among them drops all."""
     model = toxicity.fit_toxic_words(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     scored = toxicity.score_toxicity(docs, model)
-    return _matched(docs, scored.where(F.col("score") >= TOXIC), "left_anti")
+    return _matched(docs, scored.where(F.col("score") >= toxicity.THRESHOLD), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -312,6 +312,12 @@ def test_stages_drop_what_they_should(spark, docs, tmp_path):
     assert {0, 1, 2, 3, 11} <= ids(corpus_pipeline.drop_repeated_lines)
 
 
+def test_the_toxicity_stage_drops_all_that_count_as_toxic(spark, docs, tmp_path, monkeypatch):
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, model: docs.select("doc_id", (F.col("doc_id") / 10).alias("score")))
+    assert {x.doc_id for x in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()} == {0, 1, 2}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
