@@ -1,10 +1,10 @@
-"""Removal of line runs that already occurred, over a suffix array of line sequences.
+"""Removal of line runs that already occurred, by hashed runs of a threshold length.
 
 Every line gets an id, and prefix doubling names all blocks of 1, 2, 4, 8, ... lines from the names of their halves. Two
-overlapping blocks then name a run of any length, so suffixes are compared through any depth without reading lines
-again. The depth that matters is the threshold: the fewest lines that hold `min_words` words. Suffixes with equal names
-through that depth are one longest-common-prefix interval of the suffix array, and all members but the earliest are later
-copies. Their stretches, overlapped, are exactly the maximal repeated runs; deeper intervals add no line to them.
+overlapping blocks then name a run of any length without reading its lines again. The length that matters is the
+threshold: the fewest lines that hold `min_words` words. Of runs with equal names, all but the earliest are later copies.
+Their stretches, overlapped, are exactly the maximal repeated runs; longer runs add no line to them. This takes the place
+of a suffix array: no suffixes are sorted, and neither ranks nor common prefixes are formed.
 """
 
 from __future__ import annotations
