@@ -8,11 +8,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import contamination, line_runs, mixing, repeated_bytes, secrets, simhash, token_counts, top_k, toxicity, url_filter
+from basketry.llm import contamination, line_runs, mixing, packing, repeated_bytes, secrets, simhash, token_counts, top_k, toxicity, url_filter
 
 URL_RULES = {"net/": url_filter.BLOCK, "example.net/en/": url_filter.ALLOW, "example.com/de/": url_filter.BLOCK, "org/fr/": url_filter.ALLOW}
 
 TOKEN_MODEL = "piece_bpe_32k.model"
+PACKING_MODEL = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +99,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "passages"
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in sequences of 2048, with the model in the folder that TOKENIZER_DIR names."""
+    model = Path(os.environ["TOKENIZER_DIR"], PACKING_MODEL).read_bytes()
+    found = packing.pack_documents(_table(spark, data_dir, "documents"), model)
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
