@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import contamination, line_runs, mixing, packing, repeated_bytes, secrets, simhash, token_counts, top_k, toxicity, url_filter
+from basketry.llm import contamination, filter_audit, line_runs, mixing, packing, repeated_bytes, secrets, simhash, token_counts, top_k, toxicity, url_filter
 
 URL_RULES = {"net/": url_filter.BLOCK, "example.net/en/": url_filter.ALLOW, "example.com/de/": url_filter.BLOCK, "org/fr/": url_filter.ALLOW}
 
@@ -106,3 +106,9 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Path(os.environ["TOKENIZER_DIR"], PACKING_MODEL).read_bytes()
     found = packing.pack_documents(_table(spark, data_dir, "documents"), model)
     return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    failed = filter_audit.failed_filters(_table(spark, data_dir, "documents"))
+    return filter_audit.filter_interactions(failed, _table(spark, data_dir, "labels"))
