@@ -41,6 +41,12 @@ class ByteEncoder:
             return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+def id_type(model: bytes, end: int) -> np.dtype:
+    """The narrowest unsigned type that holds every id of a model file, and `end`."""
+    content = json.loads(model)
+    return np.min_scalar_type(max([end, *content["model"]["vocab"].values(), *(x["id"] for x in content["added_tokens"])])).newbyteorder("<")
+
+
 @lru_cache(maxsize=1)
 def encoder_of(model: bytes) -> ByteEncoder:
     """The encoder of a model file, built once in each Python worker."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.byte_bpe import encoder_of
+from basketry.llm.byte_bpe import encoder_of, id_type
 from basketry.sources.intermediate import kept
 
 SIZE = 2048
@@ -121,7 +121,11 @@ class PackingPlan:
 
 
 def token_chunks(docs: DataFrame, model: bytes, size: int = SIZE, end: int = END) -> DataFrame:
-    """Documents as token ids with `end` behind them, cut every `size` ids; `nth` counts chunks of a length in a task."""
+    """Documents as token ids with `end` behind them, cut every `size` ids; `nth` counts chunks of a length in a task.
+
+    Ids are in the model's narrowest type here, as they are written and shuffled once each.
+    """
+    kind = id_type(model, end)
 
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int64(), pa.int64())
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "nth"]
@@ -133,7 +137,7 @@ def token_chunks(docs: DataFrame, model: bytes, size: int = SIZE, end: int = END
         rows, held = [], 0
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode(text.as_py()), np.uint32(end)).astype("<u4")
+                ids = np.append(encoder.encode(text.as_py()), np.uint32(end)).astype(kind)
                 for start in range(0, len(ids), size):
                     part = ids[start : start + size]
                     rows.append((doc, start, len(part), part.tobytes(), len(ids), seen[len(part)]))
@@ -164,6 +168,7 @@ def pack_documents(docs: DataFrame, model: bytes, size: int = SIZE, end: int = E
     counts = {row["length"]: row["n"] for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = PackingPlan(counts, size, padding)
     slots = np.array(plan.slots, np.int64).reshape(-1, 7)
+    kind = id_type(model, end)
     span = max(counts.values(), default=0) + 1
     key = lambda length, start, rank: (length * size + start) * span + rank
     slot_keys = key(slots[:, 0], slots[:, 3], slots[:, 1])
@@ -176,9 +181,8 @@ def pack_documents(docs: DataFrame, model: bytes, size: int = SIZE, end: int = E
                 slot = np.searchsorted(slot_keys, key(length[row], start, rank[row]), "right") - 1
                 first, taken = slots[slot, 1], slots[slot, 4]
                 piece = batch.take(pa.array(row))
-                ids = piece["ids"]
-                if (taken < length[row]).any():
-                    ids = pa.array([x[4 * a : 4 * (a + n)] for x, a, n in zip(ids.to_pylist(), start.tolist(), taken.tolist(), strict=True)], pa.binary())
+                parts = zip(piece["ids"], start.tolist(), (start + taken).tolist(), strict=True)
+                ids = pa.array([np.frombuffer(x.as_buffer(), kind)[a:b].astype("<u4").tobytes() for x, a, b in parts], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [piece["doc_id"], pa.array(piece["start"].to_numpy() + start), pa.array(taken), ids, piece["doc_tokens"]]
                     + [pa.array(slots[slot, 5] + rank[row] - first), pa.array(slots[slot, 6])],
