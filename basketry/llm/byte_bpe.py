@@ -32,13 +32,13 @@ class ByteEncoder:
         symbols = _bytes_by_symbol()
         ranks = {bytes(symbols[c] for c in word): i for word, i in content["model"]["vocab"].items() if word not in special}
         self.fast = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
-        self.plain = Tokenizer.from_str(model.decode())
+        self.model = model
 
     def encode(self, text: str) -> np.ndarray:
         try:
             return self.fast.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # runs of white space beyond about a million characters
-            return np.array(self.plain.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(Tokenizer.from_str(self.model.decode()).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def id_type(model: bytes, end: int) -> np.dtype:

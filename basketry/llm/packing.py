@@ -28,6 +28,10 @@ PADDING = 0.01
 _CHUNKS = "doc_id long, start long, length int, ids binary, doc_tokens long, nth long"
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _BATCH_BYTES = 1 << 22
+_BATCH_ROWS = 512
+
+#: Ranks are handed out to this many chunks at a time, so that a frequent length is no single join key.
+_RUN = 1024
 
 
 class PackingPlan:
@@ -164,7 +168,8 @@ def pack_documents(docs: DataFrame, model: bytes, size: int = SIZE, end: int = E
     that repeat an id are packed as documents of their own, and NULL ids stay NULL. An empty table has no sequences.
     """
     chunks = kept(token_chunks(docs, model, size, end).withColumn("task", F.spark_partition_id()))
-    by_task = chunks.groupBy("length", "task").agg(F.count("*").alias("n"))
+    run_of = (F.col("nth") / _RUN).cast("long").alias("run")
+    by_task = chunks.groupBy("length", "task", run_of).agg(F.count("*").alias("n"))
     counts = {row["length"]: row["n"] for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = PackingPlan(counts, size, padding)
     slots = np.array(plan.slots, np.int64).reshape(-1, 7)
@@ -174,7 +179,7 @@ def pack_documents(docs: DataFrame, model: bytes, size: int = SIZE, end: int = E
     slot_keys = key(slots[:, 0], slots[:, 3], slots[:, 1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, _BATCH_ROWS) for whole in batches for at in range(0, len(whole), _BATCH_ROWS)):
             length, rank = batch["length"].to_numpy().astype(np.int64), batch["rank"].to_numpy()
             row, start = np.arange(len(batch)), np.zeros(len(batch), np.int64)
             while len(row):
@@ -191,9 +196,10 @@ def pack_documents(docs: DataFrame, model: bytes, size: int = SIZE, end: int = E
                 more = start + taken < length[row]
                 row, start = row[more], (start + taken)[more]
 
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    ranked = chunks.join(ranks, ["length", "task"]).select("doc_id", "start", "length", "ids", "doc_tokens", (F.col("before") + F.col("nth")).alias("rank"))
+    earlier = Window.partitionBy("length").orderBy("task", "run").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = by_task.select("length", "task", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    rank = (F.col("before") + F.col("nth") % _RUN).alias("rank")
+    ranked = chunks.select("*", run_of).join(ranks, ["length", "task", "run"]).select("doc_id", "start", "length", "ids", "doc_tokens", rank)
     return ranked.mapInArrow(run, _PIECES)
 
 
