@@ -88,8 +88,11 @@ def highest_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFram
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(table: DataFrame, column: str, scale: int = 256) -> DataFrame:
-    """(vec_id, vector): each component x as floor(scale * x); vectors with NULL or non-finite components are left out."""
+def whole_vectors(table: DataFrame, column: str, scale: int = 256, others: tuple[str, ...] = ()) -> DataFrame:
+    """(vec_id, vector): each component x as floor(scale * x); vectors with NULL or non-finite components are left out.
+
+    Columns named in `others` come along unchanged.
+    """
     given = F.col(column).cast("array<double>")
     finite = F.forall(given, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return table.where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(given, lambda x: F.floor(x * scale)).alias("vector"))
+    return table.where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(given, lambda x: F.floor(x * scale)).alias("vector"), *others)
