@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import blanking, country_repair, generation, merge, products, replay
 from basketry.schema import USER_HISTORY_SCHEMA
-from basketry.sources import sinks
+from basketry.sources import published, sinks
 from basketry.sources.tables import read_stored_users
 from basketry.streaming import upserts
 
@@ -57,10 +57,20 @@ def upsert_history_batch(
 ) -> DataFrame:
     """Merge one load batch into the table by (country, id) and write the result.
 
-    This rewrites the table; :func:`log_history_batch` writes only the batch.
+    Where the table is partitioned by country, only the countries that the
+    batch changes are read and written; otherwise the whole table is.
+    :func:`log_history_batch` writes only the batch.
     """
-    merged = merge.upsert_batch(_read(spark, table, fmt), batches, batch_id)
-    _replace(merged, table, confirm=True, fmt=fmt)
+    if not sinks.stored_by_country(spark, table):
+        _replace(merge.upsert_batch(_read(spark, table, fmt), batches, batch_id), table, confirm=True, fmt=fmt)
+        return _read(spark, table, fmt)
+    versions = merge.accepted_versions(batches.where(f"batch_id = {int(batch_id)}"))
+    # one name per directory to be written, which the driver handles one by one anyway
+    countries = [row["country"] for row in versions.select("country").distinct().collect()]
+    if countries:
+        stored = read_stored_users(spark, table, fmt, countries=countries)
+        sinks.replace_countries(merge.apply_versions(stored, versions), table, fmt)
+    log.info("%s: batch %d changed %d countries", table, batch_id, len(countries))
     return _read(spark, table, fmt)
 
 
@@ -141,6 +151,28 @@ def overwrite_history_table(
     return _read(spark, table, fmt)
 
 
+def overwrite_published_table(
+    spark: SparkSession, name: str, folder: str, rows: DataFrame, *, confirm: bool = False
+) -> DataFrame:
+    """Replace all rows of a table in the catalog in one step; readers find the old rows or the new ones."""
+    done = published.publish(rows, name, folder, confirm=confirm, buckets=published.buckets_of(spark, name))
+    log.info("%s is now %s; its previous version is %s", name, done.table, done.previous)
+    return published.read_published(spark, name)
+
+
+def merge_into_published(
+    spark: SparkSession, name: str, folder: str, batches: DataFrame, batch_id: int | None = None
+) -> DataFrame:
+    """Merge one load batch, or all of them, into a table in the catalog and switch to the result.
+
+    A table bucketed by (country, id) is merged where it lies: only the
+    batch rows are shuffled, however large the table.
+    """
+    chosen = batches if batch_id is None else batches.where(f"batch_id = {int(batch_id)}")
+    merged = merge.merge_batches(published.read_published(spark, name), chosen)
+    return overwrite_published_table(spark, name, folder, merged, confirm=True)
+
+
 def repair_country_names(
     spark: SparkSession, table: str, country_names: DataFrame, *, confirm: bool = False, fmt: str = "parquet"
 ) -> DataFrame:

@@ -16,6 +16,8 @@ the old table is untouched and the partial staging directory is removed.  A
 table may therefore be replaced by rows computed from itself.  The replaced
 version is kept next to the table, named in the returned
 :class:`Replacement`, for rollback; removing it is left to the caller.
+Between the two moves nothing is stored at the path; where readers must never
+meet that, keep the table in the catalog (:mod:`basketry.sources.published`).
 """
 
 from __future__ import annotations
@@ -137,6 +139,22 @@ def append_rows(
     _writer(df, fmt, layout, options).mode("append").save(path)
 
 
+def replace_countries(
+    df: DataFrame, path: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> None:
+    """Replace the stored rows of every country that ``df`` holds; no file of another country is touched.
+
+    The table must be partitioned by country.  ``df`` may be computed from it:
+    all new files are written beside the table before any old one goes, so a
+    failed task leaves the old rows.  The directories are then exchanged one
+    after another; if the driver is lost meanwhile, run the same merge again.
+    """
+    if not stored_by_country(df.sparkSession, path):
+        raise ValueError(f"{path} is not partitioned by country")
+    writer = _writer(df, fmt, True, options).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").save(path)
+
+
 def replace_table(
     df: DataFrame,
     path: str,

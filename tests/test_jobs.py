@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import reduce
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators import merge
 from basketry.plans import jobs
 from basketry.sources import sinks
-from basketry.sources.tables import read_country_names, read_history_batches, read_user_history
+from basketry.sources.tables import read_country_names, read_history_batches, read_stored_users, read_user_history
 from tests.conftest import rows_of
+from tests.fixtures import edge_users
 
 
 def _table() -> str:
@@ -83,3 +86,45 @@ def test_degrade_job_keeps_row_count(spark, sf001):
     out = jobs.degrade_by_requests(spark, table, read_blank_requests(spark, sf001), confirm=True)
     assert out.count() == users.count()
     assert out.where(F.col("age").isNull()).count() >= users.where(F.col("age").isNull()).count()
+
+
+def _files(table: str) -> dict[str, set[str]]:
+    """Data files by country directory."""
+    return {d: set(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("country_key=")}
+
+
+def test_a_batch_rewrites_only_its_countries(spark, sf01, tmp_path):
+    stored = read_user_history(spark, sf01)
+    first = read_history_batches(spark, sf01).where("batch_id = 1")
+    # made up: an empty country, one that is new, and a conflict that leaves its country alone
+    row = first.where("country = 'India' and id is not null").limit(1)
+    extra = [row.withColumn("country", F.lit(c)) for c in ("", "Atlantis", "Nepal")]
+    extra.append(extra[2].withColumn("age", F.lit(-5)))
+    batch = reduce(DataFrame.unionByName, extra, first.where("country in ('India', 'Japan')"))
+    table = str(tmp_path / "users")
+    sinks.replace_table(stored, table, confirm=True)
+    before = _files(table)
+    merged = rows_of(merge.upsert_batch(stored, batch))
+    assert rows_of(jobs.upsert_history_batch(spark, table, batch)) == merged
+    after = _files(table)
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert changed == {"country_key=_India", "country_key=_Japan", "country_key=_", "country_key=_Atlantis"}
+    assert rows_of(jobs.upsert_history_batch(spark, table, batch)) == merged
+
+
+def test_a_failed_batch_leaves_the_old_rows(spark, tmp_path):
+    table = str(tmp_path / "users")
+    sinks.replace_table(edge_users(spark), table, confirm=True)
+    before = _files(table)
+    stored = read_stored_users(spark, table, countries=["A", "B"])
+    broken = stored.withColumn("age", F.when(F.col("id") == 7, F.raise_error("made to fail")).otherwise(F.col("age")))
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.replace_countries(broken, table)
+    assert _files(table) == before and rows_of(read_stored_users(spark, table)) == rows_of(edge_users(spark))
+
+
+def test_plain_tables_have_no_countries_to_replace(spark, tmp_path):
+    table = str(tmp_path / "users")
+    sinks.replace_table(edge_users(spark), table, confirm=True, by_country=False)
+    with pytest.raises(ValueError, match="not partitioned"):
+        sinks.replace_countries(edge_users(spark), table)
