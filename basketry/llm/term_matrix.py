@@ -1,7 +1,7 @@
 """A sparse document-term matrix in compressed rows, with one numbering of words for the whole corpus.
 
-Each task first numbers the words of a few megabytes of text by itself and keeps that shard. Only the distinct words of each
-shard are then shuffled: once to number every word of the corpus, once to bring the numbers back to the shards.
+Each task first numbers the words of some dozens of megabytes of text by itself. Only the distinct words of such a segment are
+then shuffled: once to number every word of the corpus, once to bring those numbers back to the segment.
 """
 
 from __future__ import annotations
@@ -18,41 +18,73 @@ from pyspark.sql import types as T
 
 from basketry.sources.intermediate import kept
 
+#: Text in one shard of the matrix, and in one segment, whose shards share a numbering.
 SHARD_BYTES = 1 << 22
+SEGMENT_BYTES = 1 << 25
 
-_ints = T.ArrayType(T.IntegerType(), False)
+_WORDS_AT_ONCE = 50_000
 
 
-def _shards(docs: DataFrame) -> DataFrame:
-    """(rows, starts, codes, counts, words): documents of one task as a matrix over the words of the shard alone."""
-    rows_type = T.ArrayType(docs.schema["row"].dataType)
-    fields = [("rows", rows_type), ("starts", _ints), ("codes", _ints), ("counts", _ints), ("words", T.ArrayType(T.BinaryType(), False))]
+class _Segment:
+    """Numbers words in the order in which they appear, and collects documents until they fill a shard."""
+
+    def __init__(self, number: int):
+        self.number, self.known, self.size = number, defaultdict(count().__next__), 0
+        self.clear()
+
+    def clear(self) -> None:
+        self.rows, self.starts, self.codes, self.counts, self.held = [], [0], [], [], 0
+
+    def add(self, row: pa.Array, text: bytes) -> None:
+        words = Counter(text.split())  # bytes split at the six ASCII spaces only
+        self.codes.extend(map(self.known.__getitem__, words))
+        self.counts.extend(words.values())
+        self.starts.append(len(self.codes))
+        self.rows.append(row)
+        self.held += len(text)
+        self.size += len(text)
+
+    def shard(self) -> dict[str, pa.Array]:
+        numbers = {name: pa.array(getattr(self, name), pa.int32()) for name in ("starts", "codes", "counts")}
+        return {"rows": pa.concat_arrays(self.rows)} | numbers
+
+    def words(self) -> Iterator[tuple[int, dict[str, pa.Array]]]:
+        words = list(self.known)
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            yield first, {"words": pa.array(words[first : first + _WORDS_AT_ONCE], pa.binary())}
+
+
+def _coded(docs: DataFrame) -> DataFrame:
+    """Shards with the codes that their segment gives its words, and further rows that list those words from `first` on."""
+    lists = {"rows": docs.schema["row"].dataType, "starts": T.IntegerType(), "codes": T.IntegerType(), "counts": T.IntegerType(), "words": T.BinaryType()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shard() -> pa.RecordBatch:
-            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-            numbers = [pa.array(x, pa.int32()) for x in (starts, codes, counts)]
-            rows = pa.concat_arrays(held)
-            return pa.RecordBatch.from_arrays([one(x) for x in (rows, *numbers, pa.array(list(known), pa.binary()))], names=[x for x, _ in fields])
-
-        held, starts, codes, counts, size = [], [0], [], [], 0
-        known = defaultdict(count().__next__)
+        def row(values: dict[str, pa.Array], first: int | None = None) -> pa.RecordBatch:
+            given = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in values.items()}
+            columns = [given.get(name, pa.nulls(1, kind)) for name, kind in kinds.items()]
+            return pa.RecordBatch.from_arrays([pa.array([segment.number], pa.int32()), pa.array([first], pa.int32()), *columns], names=["number", "first", *kinds])
+
+        def ended() -> Iterator[pa.RecordBatch]:
+            if segment.rows:
+                yield row(segment.shard())
+            for first, words in segment.words():
+                yield row(words, first)
+
+        segment, kinds = _Segment(0), {}
         for batch in batches:
+            kinds = {"rows": pa.list_(batch["row"].type)} | {name: pa.list_(pa.int32()) for name in ("starts", "codes", "counts")} | {"words": pa.list_(pa.binary())}
             for i, text in enumerate(batch["text"].cast(pa.large_binary())):
-                words = Counter(text.as_py().split())  # bytes split at the six ASCII spaces only
-                codes.extend(map(known.__getitem__, words))
-                counts.extend(words.values())
-                starts.append(len(codes))
-                held.append(batch["row"].slice(i, 1))
-                size += len(text.as_py())
-                if size >= SHARD_BYTES:
-                    yield shard()
-                    held, starts, codes, counts, size = [], [0], [], [], 0
-                    known = defaultdict(count().__next__)
-        if held:
-            yield shard()
-
-    return docs.select("row", "text").mapInArrow(run, T.StructType([T.StructField(name, kind) for name, kind in fields]))
+                segment.add(batch["row"].slice(i, 1), text.as_py())
+                if segment.size >= SEGMENT_BYTES:
+                    yield from ended()
+                    segment = _Segment(segment.number + 1)
+                elif segment.held >= SHARD_BYTES:
+                    yield row(segment.shard())
+                    segment.clear()
+        yield from ended()
+
+    fields = [T.StructField("number", T.IntegerType()), T.StructField("first", T.IntegerType()), *(T.StructField(name, T.ArrayType(kind)) for name, kind in lists.items())]
+    return docs.select("row", "text").mapInArrow(run, T.StructType(fields))
 
 
 def term_matrix(docs: DataFrame) -> DataFrame:
@@ -63,12 +95,13 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     `counts`, how often the document holds each. Words are what stands between ASCII white space, exactly as written. NULL and
     empty texts are rows without entries. A shard holds about four megabytes of text, or one longer document.
     """
-    shards = kept(_shards(docs.withColumn("text", F.coalesce("text", F.lit("")))).withColumn("shard", F.monotonically_increasing_id()))
-    words = shards.select("shard", F.posexplode("words").alias("code", "word"))
-    numbered = kept(words.groupBy("word").agg(F.count("*").alias("shards")).select("word", F.monotonically_increasing_id().alias("term")))
-    by_code = F.array_sort(F.collect_list(F.struct("code", "term")))
-    terms = words.join(numbered, "word").groupBy("shard").agg(F.transform(by_code, lambda x: x["term"]).alias("numbers"))
-    found = shards.drop("words").join(terms, "shard", "left")
+    coded = _coded(docs.withColumn("text", F.coalesce("text", F.lit(""))))
+    coded = kept(coded.select(F.struct(F.spark_partition_id().alias("task"), "number").alias("segment"), *coded.columns[1:]))
+    words = coded.where("words is not null").select("segment", "first", F.posexplode("words").alias("at", "word"))
+    numbered = kept(words.groupBy("word").agg(F.count("*").alias("segments")).select("word", F.monotonically_increasing_id().alias("term")))
+    by_code = F.sort_array(F.collect_list(F.struct((F.col("first") + F.col("at")).alias("code"), "term")))
+    terms = words.join(numbered, "word").groupBy("segment").agg(F.transform(by_code, lambda x: x["term"]).alias("numbers"))
+    found = coded.where("rows is not null").join(terms, "segment", "left")
     return found.select("rows", "starts", F.transform("codes", lambda code: F.col("numbers")[code]).alias("terms"), "counts")
 
 

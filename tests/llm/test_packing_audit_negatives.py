@@ -105,6 +105,7 @@ AUDITED = [
 
 def test_filters_in_every_order(spark, monkeypatch):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 500)
+    monkeypatch.setattr(term_matrix, "SEGMENT_BYTES", 1200)
     docs = spark.createDataFrame([(i, text, lang, "x") for i, (text, lang) in enumerate(AUDITED)], "doc_id long, text string, lang string, id string")
     labels = spark.createDataFrame([(0, 1, 0), (1, 1, 1), (3, 0, 1), (11, None, 1), (11, 1, None), (99, 1, 1)], "doc_id long, quality int, toxic int")
     good, toxic = {0, 1, 11}, {1, 3, 11}
@@ -132,6 +133,8 @@ def test_filters_in_every_order(spark, monkeypatch):
 
 def test_the_matrix_numbers_words_alike_in_all_shards(spark, monkeypatch):
     monkeypatch.setattr(term_matrix, "SHARD_BYTES", 1)
+    monkeypatch.setattr(term_matrix, "SEGMENT_BYTES", 6)
+    monkeypatch.setattr(term_matrix, "_WORDS_AT_ONCE", 2)
     texts = ["a b a", "", "b c\tc\nc", "a b a", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(F.struct("doc_id").alias("row"), "text")
     entries = {}
