@@ -14,7 +14,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import blanking, country_repair, generation, merge, products, replay
+from basketry.operators import activity, blanking, country_repair, generation, merge, products, replay
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.sources import published, sinks
 from basketry.sources.tables import read_stored_users
@@ -262,3 +262,15 @@ def seed_and_degrade(
     result = _read(spark, table, fmt)
     log.info("rows after blanking: %d (ranges %s)", result.count(), ranges)
     return result
+
+
+def add_load_summaries(spark: SparkSession, batches: DataFrame, summaries: str) -> DataFrame:
+    """Store one summary of users per load and country of ``batches`` and return all that are stored.
+
+    Summaries of other loads are neither read nor changed; a load that is
+    summarized again replaces its own.
+    """
+    found = activity.load_summaries(batches)
+    writer = found.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch_id").parquet(summaries)
+    return spark.read.schema(found.schema).parquet(summaries)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import lookup, select
+from basketry.operators import lookup, sampling, select
 from basketry.schema import USER_HISTORY_SCHEMA, bind_schema
 from basketry.sources import tables
 
@@ -81,3 +81,8 @@ def count_lookup_join(spark: SparkSession, data_dir: str, list_id: int = 1) -> D
     """Row count of the lookup join for one key list."""
     keys = lookup.country_key_table(tables.read_country_lookups(spark, data_dir), list_id)
     return lookup.count_lookup_join(tables.read_user_history(spark, data_dir), keys)
+
+
+def sample_users_by_country(spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0) -> DataFrame:
+    """``n`` users of every country, drawn at random."""
+    return sampling.sample_users_by_country(read_user_history(spark, data_dir), n, seed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, products, spenders
+from basketry.operators import approx, cube, next_items, percentiles, products, similar, spenders
 from basketry.operators.profile import purchase_prices as _purchase_prices
 from basketry.sources.tables import read_user_history
 
@@ -102,3 +102,23 @@ def frequently_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products behind all item names (not written anywhere)."""
     return products.product_catalog(read_user_history(spark, data_dir))
+
+
+def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and spend by country, age band and basket size, with every subtotal."""
+    return cube.spend_cube(read_user_history(spark, data_dir))
+
+
+def spend_percentiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact p50, p90 and p99 of user totals per country."""
+    return percentiles.spend_percentiles_by_country(read_user_history(spark, data_dir))
+
+
+def match_similar_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who have at least half of their items in common."""
+    return similar.match_similar_buyers(read_user_history(spark, data_dir))
+
+
+def recommend_next_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five items for every user that others often went on to buy."""
+    return next_items.recommend_next_items(read_user_history(spark, data_dir))
