@@ -62,8 +62,10 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--table", required=True)
         s.add_argument("--batches", required=True)
         s.add_argument("--batch-id", type=int, required=True)
-    for name in ("partition", "overwrite"):
+    for name in ("partition", "overwrite", "cluster"):
         s = sub.add_parser(name)
+        if name == "cluster":
+            s.add_argument("--by", default="id,age", help="numeric columns that filters use")
         s.add_argument("--source", required=True)
         s.add_argument("--table", required=True)
         s.add_argument("--confirm", action="store_true")
@@ -131,6 +133,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "overwrite":
         source = read_table(spark, args.source, USER_HISTORY_SCHEMA, fmt)
         out = jobs.overwrite_history_table(spark, args.table, source, confirm=args.confirm, fmt=fmt)
+    elif args.job == "cluster":
+        source = read_table(spark, args.source, USER_HISTORY_SCHEMA, fmt)
+        out = jobs.cluster_user_history(spark, source, args.table, args.by.split(","), confirm=args.confirm, fmt=fmt)
     elif args.job == "degrade":
         requests = read_table(spark, args.requests, BLANK_REQUESTS_SCHEMA, fmt)
         out = jobs.degrade_by_requests(spark, args.table, requests, confirm=args.confirm, fmt=fmt)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import random
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -213,6 +214,21 @@ def partition_history_by_country(
     return _read(spark, table, fmt)
 
 
+def cluster_user_history(
+    spark: SparkSession,
+    source: DataFrame,
+    table: str,
+    columns: Sequence[str] = ("id", "age"),
+    *,
+    confirm: bool = False,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Write ``source`` as a table in which ranges of any of ``columns`` are found in few row groups."""
+    _replace(source, table, confirm=confirm, fmt=fmt, options=options, cluster_by=columns)
+    return _read(spark, table, fmt)
+
+
 def draw_blank_starts(n: int, seed: int) -> dict[str, int]:
     """Range starts for the four blanks, drawn from the seed: 0..n-100 (0..n-500 for usernames)."""
     rng = random.Random(seed)

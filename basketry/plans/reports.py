@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import lookup, select, spenders
@@ -61,12 +61,11 @@ def five_country_total_extremes(
     india = select.filter_country_equals(users, select.DEFAULT_COUNTRY)
     for row in _first(india, 5):
         log.info("India user: %s %s", row["username"], row["purchases"])
-    sliced = select.filter_country_in(users, countries)
-    for row in _first(spenders.user_totals(sliced), 5):
-        log.info("user total: %s", row.asDict())
-    counted = Observation("five countries")
-    extremes = spenders.total_extremes_by_country(sliced.observe(counted, F.count(F.lit(1)).alias("rows")))
-    # One scan gives the rows' number and the extremes, a few rows that are kept for the caller.
-    found = spark.createDataFrame(extremes.collect(), extremes.schema)
-    log.info("five-country rows: %d", counted.get["rows"])
-    return found
+    # The slice is read from the table once; its count, first totals and extremes come from the cache.
+    with select.cached_slice(select.filter_country_in(users, countries)) as sliced:
+        log.info("five-country rows: %d", sliced.count())
+        for row in _first(spenders.user_totals(sliced), 5):
+            log.info("user total: %s", row.asDict())
+        extremes = spenders.total_extremes_by_country(sliced)
+        # A row per listed country, kept for the caller beyond the cache.
+        return spark.createDataFrame(extremes.collect(), extremes.schema)

@@ -24,11 +24,13 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.sources.clustering import layout_along_curve
+
 PARTITION_COLUMN = "country_key"
 
 
@@ -80,7 +82,11 @@ def layout_sorted(df: DataFrame) -> DataFrame:
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
-def _writer(df: DataFrame, fmt: str, by_country: bool, options: dict[str, str] | None):
+def _writer(
+    df: DataFrame, fmt: str, by_country: bool, options: dict[str, str] | None, cluster_by: Sequence[str] = ()
+):
+    if cluster_by:
+        return layout_along_curve(df, cluster_by).write.format(fmt).options(**(options or {}))
     if by_country:
         return layout_by_country(df).write.format(fmt).options(**(options or {})).partitionBy(
             PARTITION_COLUMN
@@ -163,13 +169,16 @@ def replace_table(
     fmt: str = "parquet",
     by_country: bool | None = None,
     options: dict[str, str] | None = None,
+    cluster_by: Sequence[str] = (),
 ) -> Replacement:
     """Replace the whole table at ``path`` with ``df``, only when ``confirm`` is true.
 
     Every stored row goes, whatever its country: this is a whole-table
     replacement, not a per-partition overwrite.  The table keeps its layout
     unless ``by_country`` says otherwise; a new table is partitioned by
-    country.  The staging directory is written with the session's file
+    country.  With ``cluster_by`` it is not partitioned; its rows then lie so
+    that filters on any of those numeric columns skip most row groups.  The
+    staging directory is written with the session's file
     committer, whose task commits stay atomic when an executor is lost.
     """
     if not confirm:
@@ -182,7 +191,7 @@ def replace_table(
     jvm = spark.sparkContext._jvm
     staging = jvm.org.apache.hadoop.fs.Path(parent, f".{name}.staging-{run}")
     try:
-        _writer(df, fmt, by_country, options).mode("errorifexists").save(staging.toString())
+        _writer(df, fmt, by_country, options, cluster_by).mode("errorifexists").save(staging.toString())
     except Exception:
         if fs.exists(staging):
             fs.delete(staging, True)

@@ -27,3 +27,17 @@ def test_total_extremes_logs_and_agrees_with_report(spark, sf001, caplog):
     for r in reports.five_country_spender_report(spark, sf001).collect():
         assert extremes[r.country].max_total == r.top_total
         assert extremes[r.country].min_total == r.bottom_total
+
+
+def test_the_slice_is_read_from_the_cache_and_released(spark, sf001, monkeypatch):
+    plans = []
+    extremes = reports.spenders.total_extremes_by_country
+
+    def watched(users):
+        plans.append(users._jdf.queryExecution().executedPlan().toString())
+        return extremes(users)
+
+    monkeypatch.setattr(reports.spenders, "total_extremes_by_country", watched)
+    reports.five_country_total_extremes(spark, sf001)
+    assert len(plans) == 1 and "InMemoryTableScan" in plans[0]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
