@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.blocks import known_id
 from basketry.llm.term_matrix import row_totals, term_matrix
+from basketry.sources.intermediate import kept
 
 #: A: fewer words than this; B: fewer distinct words per hundred; C: more capitals A-Z per hundred characters.
 LEAST_WORDS = 100
@@ -41,7 +42,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
         F.col("text").rlike(SYMBOLS).alias("d"),
         F.unhex(F.sha2("text", 256)).alias("digest"),
     )
-    totals = row_totals(term_matrix(given.select(row.alias("row"), "text"))).select("row.*", "n_words", "n_terms")
+    totals = kept(row_totals(term_matrix(given.select(row.alias("row"), "text"))).select("row.*", "n_words", "n_terms"))
     first = totals.groupBy("digest").agg(F.min("id").alias("id")).withColumn("first", F.lit(True))
     fails = {
         "A": F.col("n_words") < LEAST_WORDS,

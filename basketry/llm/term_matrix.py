@@ -1,7 +1,7 @@
 """A sparse document-term matrix in compressed rows, with one numbering of words for the whole corpus.
 
-Each task first numbers the words of some dozens of megabytes of text by itself. Only the distinct words of such a segment are
-then shuffled: once to number every word of the corpus, once to bring those numbers back to the segment.
+Each task first codes the words of some dozens of megabytes of text by itself. Only the distinct words of such a segment are
+then shuffled, sorted and numbered, and the numbers go back to the segment.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,12 +36,11 @@ class _Segment:
     def clear(self) -> None:
         self.rows, self.starts, self.codes, self.counts, self.held = [], [0], [], [], 0
 
-    def add(self, row: pa.Array, text: bytes) -> None:
+    def add(self, text: bytes) -> None:
         words = Counter(text.split())  # bytes split at the six ASCII spaces only
         self.codes.extend(map(self.known.__getitem__, words))
         self.counts.extend(words.values())
         self.starts.append(len(self.codes))
-        self.rows.append(row)
         self.held += len(text)
         self.size += len(text)
 
@@ -72,9 +72,13 @@ def _coded(docs: DataFrame) -> DataFrame:
 
         segment, kinds = _Segment(0), {}
         for batch in batches:
-            kinds = {"rows": pa.list_(batch["row"].type)} | {name: pa.list_(pa.int32()) for name in ("starts", "codes", "counts")} | {"words": pa.list_(pa.binary())}
-            for i, text in enumerate(batch["text"].cast(pa.large_binary())):
-                segment.add(batch["row"].slice(i, 1), text.as_py())
+            rows, first = batch["row"], 0
+            kinds = {"rows": pa.list_(rows.type)} | {name: pa.list_(pa.int32()) for name in ("starts", "codes", "counts")} | {"words": pa.list_(pa.binary())}
+            for upto, text in enumerate(batch["text"].cast(pa.large_binary()), 1):
+                segment.add(text.as_py())
+                if segment.held >= SHARD_BYTES or segment.size >= SEGMENT_BYTES or upto == len(batch):
+                    segment.rows.append(rows.slice(first, upto - first))
+                    first = upto
                 if segment.size >= SEGMENT_BYTES:
                     yield from ended()
                     segment = _Segment(segment.number + 1)
@@ -87,6 +91,25 @@ def _coded(docs: DataFrame) -> DataFrame:
     return docs.select("row", "text").mapInArrow(run, T.StructType(fields))
 
 
+def _numbered(words: DataFrame) -> DataFrame:
+    """The rows with `term`, the same number for the same `word`."""
+    fields = [x for x in words.schema if x.name != "word"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, n = None, -1
+        for batch in batches:
+            if len(batch):
+                word = batch["word"]
+                new = np.append(word[0] != last, pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False))
+                numbers = n + np.cumsum(new)
+                last, n = word[-1], int(numbers[-1])
+                yield pa.RecordBatch.from_arrays([*(batch[x.name] for x in fields), pa.array(numbers)], names=[*(x.name for x in fields), "nth"])
+
+    alike = words.repartition("word").sortWithinPartitions("word")
+    found = alike.mapInArrow(run, T.StructType([*fields, T.StructField("nth", T.LongType())]))
+    return found.select(*(x.name for x in fields), (F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("nth")).alias("term"))
+
+
 def term_matrix(docs: DataFrame) -> DataFrame:
     """The words of all documents as shards of a sparse matrix, in compressed rows.
 
@@ -98,25 +121,18 @@ def term_matrix(docs: DataFrame) -> DataFrame:
     coded = _coded(docs.withColumn("text", F.coalesce("text", F.lit(""))))
     coded = kept(coded.select(F.struct(F.spark_partition_id().alias("task"), "number").alias("segment"), *coded.columns[1:]))
     words = coded.where("words is not null").select("segment", "first", F.posexplode("words").alias("at", "word"))
-    numbered = kept(words.groupBy("word").agg(F.count("*").alias("segments")).select("word", F.monotonically_increasing_id().alias("term")))
-    by_code = F.sort_array(F.collect_list(F.struct((F.col("first") + F.col("at")).alias("code"), "term")))
-    terms = words.join(numbered, "word").groupBy("segment").agg(F.transform(by_code, lambda x: x["term"]).alias("numbers"))
-    found = coded.where("rows is not null").join(terms, "segment", "left")
+    terms = _numbered(words.select("segment", (F.col("first") + F.col("at")).alias("code"), "word"))
+    by_code = F.sort_array(F.collect_list(F.struct("code", "term")))
+    numbers = terms.groupBy("segment").agg(F.transform(by_code, lambda x: x["term"]).alias("numbers"))
+    found = coded.where("rows is not null").join(numbers, "segment", "left")
     return found.select("rows", "starts", F.transform("codes", lambda code: F.col("numbers")[code]).alias("terms"), "counts")
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """(row, n_words, n_terms): the sum and the number of entries of every row of the matrix."""
-    rows_type = matrix.schema["rows"].dataType.elementType
-    fields = [("row", rows_type), ("n_words", T.LongType()), ("n_terms", T.LongType())]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                rows, starts, terms, counts = (batch[x][i].values for x in ("rows", "starts", "terms", "counts"))
-                starts = starts.to_numpy()
-                upto = lambda values: np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[starts]
-                n_words, n_terms = np.diff(upto(counts.to_numpy())), np.diff(upto(terms.is_valid().to_numpy(zero_copy_only=False)))
-                yield pa.RecordBatch.from_arrays([rows, pa.array(n_words), pa.array(n_terms)], names=[x for x, _ in fields])
-
-    return matrix.mapInArrow(run, T.StructType([T.StructField(name, kind) for name, kind in fields]))
+    entries = lambda column, i: F.slice(column, F.col("starts")[i] + 1, F.col("starts")[i + 1] - F.col("starts")[i])
+    total = lambda counts: F.aggregate(counts, F.lit(0).cast("long"), lambda n, x: n + x)
+    totals = F.transform("rows", lambda row, i: F.struct(
+        row.alias("row"), total(entries("counts", i)).alias("n_words"), F.size(entries("terms", i)).cast("long").alias("n_terms")
+    ))
+    return matrix.select(F.inline(totals))
