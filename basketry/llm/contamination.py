@@ -118,9 +118,9 @@ def _search(index, shingle: int, containment: float):
 def contained_items(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE, containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, n_shingles, n_shared, containment): items of which a document holds enough.
 
-    `items` has item_id and text. Words are runs of letters and digits in lower case; an item's containment is the share
-    of its distinct runs of `shingle` words that the document has too, wherever they stand. Items are looked up in the
-    whole text of every document.
+    `items` has item_id and text. Words are runs of letters and digits in lower case, and single characters in scripts
+    without spaces between words, such as Chinese. An item's containment is the share of its distinct runs of `shingle`
+    words that the document has too, wherever they stand. Items are looked up in the whole text of every document.
 
     Items and documents with fewer than `shingle` words have no shingles and match nothing, as do NULL texts. Every row
     of a repeated id is searched; equal findings are reported once.

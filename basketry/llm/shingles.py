@@ -9,13 +9,19 @@ import pyarrow.compute as pc
 from basketry.llm.blocks import bytes_of
 from basketry.llm.rolling import RollingHash, mix
 
-#: Bytes that words consist of: ASCII letters and digits, and every byte of other characters.
+#: What divides words beyond ASCII, and letters of scripts that put no spaces between words: each is a word of its own.
+_DIVIDER = r"[^\x00-\x7F\p{L}\p{M}\p{N}]+"
+_OWN_WORD = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+#: Bytes that words consist of: ASCII letters and digits, and every byte of other characters once dividers are spaces.
 _WORD = np.array([chr(x).isalnum() or x >= 128 for x in range(256)])
 _PLACE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def lower_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return bytes_of(pc.utf8_lower(column))
+    """The texts in lower case, with a space wherever words part that ASCII alone would not part."""
+    parted = pc.replace_substring_regex(pc.replace_substring_regex(column, _DIVIDER, " "), _OWN_WORD, r" \1 ")
+    return bytes_of(pc.utf8_lower(parted))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ curve over labelled documents, kept apart from those that gave the log-odds, mak
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from basketry.llm.blocks import row_blocks
 from basketry.llm.shingles import lower_bytes, word_hashes
 
+log = logging.getLogger("basketry.toxicity")
+
 THRESHOLD = 0.3
 
 #: Most labelled documents used to fit the model, chosen by a hash of their id.
@@ -56,12 +59,16 @@ class ToxicWords:
     chance: float = 1.0
     slope: float = 1.0
     middle: float = 0.0
+    #: False where no labels of both kinds were there to learn from; nothing then counts as toxic.
+    learned: bool = True
 
     def surprise(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the log of how many segments this strong a clean text of the length has by chance."""
         return np.clip(self.rate * best - np.log(self.chance * np.maximum(n_words, 1)), -MOST_SURPRISE, MOST_SURPRISE)
 
     def probability(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        if not self.learned:
+            return np.zeros(len(best))
         return 1 / (1 + np.exp(-np.clip(self.slope * (self.surprise(best, n_words) - self.middle), -30, 30)))
 
 
@@ -171,7 +178,8 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, usable: Column | None =
     """Learn from `labels` (doc_id, toxic 0 or 1), as far as `usable` holds for a row, and from all texts of `docs`.
 
     At most LABELLED labelled documents take part, a fixed choice by a hash of their id; three quarters give the log-odds
-    and the rest the curve. The corpus-wide prior counts every document. Without labels of both kinds every text scores one half.
+    and the rest the curve, or all of them where the rest has labels of one kind only. The corpus-wide prior counts every
+    document. Without labels of both kinds nothing can be learned: a warning is logged, and every text scores 0.
     """
     spark = docs.sparkSession
     rows = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -189,11 +197,15 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, usable: Column | None =
         out[sums["bucket"]] = sums[name]
     scores = word_scores(every, toxic, clean)
     model = ToxicWords(scores, chance_rate(scores, every))
-    labelled = texts.join(F.broadcast(chosen.where(F.col("part") == _CALIBRATE)), "doc_id").select("doc_id", "known", "text")
-    seen = _scored(labelled, model).select("known", "n_words", "best").toPandas()
-    y = seen["known"].to_numpy(float)
-    if not 0 < y.sum() < len(y):
-        model.slope = 0.0
+    labelled = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "known", "text", "part")
+    for part in (labelled.where(F.col("part") == _CALIBRATE), labelled):
+        seen = _scored(part.drop("part"), model).select("known", "n_words", "best").toPandas()
+        y = seen["known"].to_numpy(float)
+        if 0 < y.sum() < len(y):
+            break
+    else:
+        log.warning("no labels of both toxic and clean documents; no text will count as toxic")
+        model.learned = False
         return model
     best, n_words = seen["best"].to_numpy(float), seen["n_words"].to_numpy(float)
     clean_rows = (y == 0) & (n_words > 0)

@@ -185,6 +185,23 @@ def test_contained_items_against_exact_shingles(spark, docs):
     assert {x[:2] for x in expected} >= {(8, 0), (8, 1), (8, 2)}
 
 
+def test_items_are_found_in_any_script(spark):
+    """Made-up items, and the same words set with other dashes, quotes and spaces."""
+    chinese = "春天的风吹过山谷和河流带来新的消息"
+    items = ["one two three four five six seven", chinese, "раз два три четыре пять шесть семь"]
+    texts = [
+        "x “one two—three” four\u00a0five\u3000six… seven y",
+        f"前面的话，{chinese[:9]}、{chinese[9:]}。后面",
+        "«Раз», два – три… четыре, ПЯТЬ „шесть“ семь!",
+        "one-two three; four five",
+        "春天的风很冷，山谷里没有河流，也没有消息",
+    ]
+    table = lambda rows, key: spark.createDataFrame(list(enumerate(rows)), f"{key} long, text string")
+    found = contamination.contained_items(table(texts, "doc_id"), table(items, "item_id")).collect()
+    assert {tuple(x)[:2] for x in found} == {(0, 0), (1, 1), (2, 2)}
+    assert all(x.containment == 1 for x in found)
+
+
 def test_items_beyond_one_block_are_searched_in_several(spark, docs, monkeypatch):
     items = spark.createDataFrame([(i, " ".join(PASSAGE.split()[i : i + 20])) for i in range(30)], "item_id long, text string")
     whole = {tuple(x) for x in contamination.contained_items(docs, items).collect()}
@@ -211,6 +228,12 @@ def test_secrets_need_company(spark):
     assert found == {0: [("assign", 0, 18), ("access", 24, 44)], 1: [], 2: [("login", 0, 14), ("assign", 20, 38)], 3: [], 4: [("hex", 2, 26)], 5: []}
 
 
+def test_long_endpoints_end_where_they_end(spark):
+    url = "https://example.com/" + "a" * 5000  # made up, as is the login
+    found = secrets.find_secrets(spark.createDataFrame([(0, f"{url} jo@example.com password: hunter22")], "doc_id long, text string")).first()
+    assert ("endpoint", 0, len(url)) in [tuple(x) for x in found.spans]
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_top_k_against_all_products(spark, monkeypatch, clustered):
     monkeypatch.setattr(top_k, "BLOCK_ROWS", 100)
@@ -312,6 +335,13 @@ def test_stages_drop_what_they_should(spark, docs, tmp_path):
     assert {0, 1, 2, 3, 11} <= ids(corpus_pipeline.drop_repeated_lines)
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 1, 0), (2, 1, 0)], [(1, 1, 1)], [(1, None, None)]])
+def test_nothing_is_toxic_without_labels_of_both_kinds(spark, docs, tmp_path, caplog, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == len(TEXTS)
+    assert "no text will count as toxic" in caplog.text
+
+
 def test_the_toxicity_stage_drops_all_that_count_as_toxic(spark, docs, tmp_path, monkeypatch):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, model: docs.select("doc_id", (F.col("doc_id") / 10).alias("score")))
