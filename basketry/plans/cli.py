@@ -11,7 +11,7 @@
     python -m basketry degrade          --table PATH --requests PATH --confirm
     python -m basketry partition        --source PATH --table PATH --confirm
     python -m basketry stream-upserts   --source DIR --log DIR --checkpoint DIR
-    python -m basketry compact          --table PATH --log DIR --sealed-through B --confirm
+    python -m basketry write-current    --table PATH --log DIR --target PATH --confirm
 
 Tables are addressed by location and format (``--format``, default parquet).
 Reports print their rows as JSON lines; jobs print the final row count.
@@ -74,10 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--log", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--continuous", action="store_true")
-    s = sub.add_parser("compact")
+    s = sub.add_parser("write-current")
     s.add_argument("--table", required=True)
     s.add_argument("--log", required=True)
-    s.add_argument("--sealed-through", type=int, required=True)
+    s.add_argument("--target", required=True)
     s.add_argument("--confirm", action="store_true")
     for s in sub.choices.values():
         s.add_argument("--format", default="parquet")
@@ -104,17 +104,6 @@ def main(argv: list[str] | None = None) -> int:
         query.awaitTermination()
         print(json.dumps({"stopped": query.id}))
         return 0
-    if args.job == "compact":
-        done = upserts.compact(
-            spark,
-            args.table,
-            args.log,
-            args.sealed_through,
-            confirm=args.confirm,
-            fmt=fmt,
-        )
-        print(json.dumps({"table": done.path, "previous": done.previous}))
-        return 0
     if args.job == "seed-and-degrade":
         names = read_table(spark, args.country_names, COUNTRY_NAMES_SCHEMA, fmt)
         out = jobs.seed_and_degrade(
@@ -130,6 +119,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "log-batch":
         batches = read_table(spark, args.batches, HISTORY_BATCHES_SCHEMA, fmt)
         out = jobs.log_history_batch(spark, args.table, args.log, batches, args.batch_id, fmt)
+    elif args.job == "write-current":
+        out = jobs.write_current_table(spark, args.table, args.log, args.target, confirm=args.confirm, fmt=fmt)
     elif args.job == "overwrite":
         source = read_table(spark, args.source, USER_HISTORY_SCHEMA, fmt)
         out = jobs.overwrite_history_table(spark, args.table, source, confirm=args.confirm, fmt=fmt)

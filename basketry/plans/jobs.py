@@ -76,17 +76,30 @@ def upsert_history_batch(
 
 
 def log_history_batch(
-    spark: SparkSession, table: str, load_log: str, batches: DataFrame, batch_id: int = 1, fmt: str = "parquet"
+    spark: SparkSession, table: str, loads: str, batches: DataFrame, batch_id: int = 1, fmt: str = "parquet"
 ) -> DataFrame:
-    """Merge one load batch into the table by (country, id) without rewriting it; returns the merged table.
+    """Merge one load batch into the table by (country, id) without touching it; returns the merged table.
 
-    The batch goes to ``load_log`` and is applied when the table is read
-    through :func:`basketry.streaming.upserts.current_table`.  Run
-    :func:`basketry.streaming.upserts.compact` from time to time to fold old
-    batches into the table.
+    The batch gets a directory of its own under ``loads``, and all that are
+    there apply whenever the table is read like this.  Loading a batch again
+    replaces its directory.
     """
-    upserts.log_load(batches.where(f"batch_id = {int(batch_id)}"), load_log)
-    return upserts.current_table(_read(spark, table, fmt), spark, load_log)
+    upserts.write_epoch(batches.where(f"batch_id = {int(batch_id)}"), loads, int(batch_id))
+    return upserts.current_table(_read(spark, table, fmt), spark, loads)
+
+
+def write_current_table(
+    spark: SparkSession, table: str, arrived: str, target: str, *, confirm: bool = False, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the table with all arrived rows merged in to ``target``, for readers that want plain files.
+
+    ``table`` and the arrived rows stay as they are, so the next run weighs
+    late rows and late conflicts of any batch like all others.
+    """
+    if target.rstrip("/") == table.rstrip("/"):
+        raise ValueError("target must not be the stored table, which later conflicts may have to restore rows from")
+    _replace(upserts.current_table(_read(spark, table, fmt), spark, arrived), target, confirm=confirm, fmt=fmt)
+    return _read(spark, target, fmt)
 
 
 def ingest_history_batches(

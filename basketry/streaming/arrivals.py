@@ -2,8 +2,8 @@
 
 No watermark is set: the result must count every row, late ones included,
 and the state is one small row per hour of arrival.  Each micro-batch emits
-only the hours whose counts changed (update mode) and publishes them once
-under its epoch; :func:`read_hourly_counts` takes each hour's latest count.
+only the hours whose counts changed (update mode) and writes them under its
+epoch; :func:`read_hourly_counts` takes each hour's latest count.
 Nothing is rewritten, so a long-running stream leaves no replaced copies.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.sources.sinks import table_exists
-from basketry.streaming.upserts import claim_folder, publish_epoch, stream_load_rows
+from basketry.streaming.upserts import check_output, stream_load_rows, write_epoch
 
 # One published row: an hour's counts as of an epoch.
 HOURLY_COUNTS_SCHEMA = T.StructType(
@@ -46,19 +46,14 @@ def run_hourly_counts(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the stream; every micro-batch publishes the hours it changed under ``output``."""
-
-    claim_folder(spark, output, checkpoint)
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        publish_epoch(batch, output, epoch_id)
-
+    """Start the stream; every micro-batch writes the hours it changed under ``output``."""
+    check_output(spark, output, checkpoint)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
     return (
         hourly_counts(stream_load_rows(spark, source, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(lambda counts, epoch: write_epoch(counts, output, epoch))
         .trigger(**trigger)
         .start()
     )

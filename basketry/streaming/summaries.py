@@ -4,7 +4,7 @@ Two are views over :func:`basketry.streaming.upserts.current_table`: they
 are current whenever they are read, between any two micro-batches, and a
 replaced row's old total no longer counts because the view holds only each
 key's current row.  :func:`country_changes` gives the same figures from saved
-totals and the log, without reading the stored table again.
+totals and the arrived rows, without reading the stored table again.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from basketry.functions.spend import user_total
 from basketry.operators import merge
 from basketry.operators.spenders import top_spender_by_country
 from basketry.sources.intermediate import kept
-from basketry.streaming.upserts import logged_rows
+from basketry.streaming.upserts import arrived_rows
 
 
 def country_spend_summary(current: DataFrame) -> DataFrame:
@@ -59,19 +59,19 @@ def save_totals(stored: DataFrame, folder: str) -> None:
     countries.write.parquet(f"{folder}/countries")
 
 
-def country_changes(spark: SparkSession, log: str, folder: str) -> DataFrame:
+def country_changes(spark: SparkSession, arrived: str, folder: str) -> DataFrame:
     """Per country with all streamed rows applied: ``users``, ``total_spend``, ``top``, ``min_total``, and what changed.
 
     ``users_change`` and ``spend_change`` count from :func:`save_totals`;
-    ``top`` is the user with the largest total (ties: highest id).  Each key in
-    the log takes its saved total away and adds that of its newest accepted
+    ``top`` is the user with the largest total (ties: highest id).  Each key that
+    arrived takes its saved total away and adds that of its newest accepted
     version, so late rows and late conflicts are weighed like any other row of
     their batch.  The stored table is not read again.  The highest and lowest
-    totals are sought among a country's saved users only where the log holds a
+    totals are sought among a country's saved users only where there is a
     new version of the user who had them.
     """
     key = ["country", "id"]
-    versions = merge.accepted_versions(logged_rows(spark, log))
+    versions = merge.accepted_versions(arrived_rows(spark, arrived))
     version = F.struct(F.col("payload.username").alias("username"), user_total(F.col("payload.purchases")).alias("total"))
     newest = versions.groupBy(*key).agg(F.max_by(version, "batch_id").alias("newest"))
     new = kept(newest.select(*key, "newest.*"))

@@ -1,38 +1,29 @@
 """Keep the user table merged while load rows stream in, surviving stops and restarts.
 
-Load rows arrive as files.  The stream writes them, as they are, to a log: one
-directory per epoch, partitioned by batch, written under a staging name and
-renamed into place.  It keeps no state of its own, so an epoch run again after
-a crash finds its directory present and adds nothing, and Spark's checkpoint
-says where to go on.
-
-Validation happens when the log is read, over all rows of a batch together: a
-key is rejected for a batch once two different payloads for it are there,
+Load rows arrive as files.  The stream copies them, as they are, to a folder of
+plain Parquet files with one directory per epoch.  It keeps no state of its
+own: Spark's checkpoint says where to go on, and an epoch that runs again after
+a crash overwrites its directory, so no row is lost or counted twice.
+
+Rows are validated and merged when they are read, all rows of a batch together:
+a key is rejected for a batch once two different payloads for it are there,
 however late the second one arrived.  The current table is the stored table
 with, per key, the accepted version of the highest batch
 (:func:`current_table`), readable between any two micro-batches.
 :func:`quarantined_rows` gives every rejected row with its reason.
-
-:func:`compact` folds batches that should not change any more into the stored
-table, so reads stop replaying them.  A row that arrives for such a batch all
-the same makes its key be worked out again from the whole log.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators import merge
 from basketry.schema import HISTORY_BATCHES_SCHEMA
-from basketry.sources.sinks import hadoop_fs, replace_table, table_exists
-from basketry.sources.tables import read_stored_users
+from basketry.sources.sinks import table_exists
 
-# One row of the log: a load row and the epoch it arrived in.
-LOG_SCHEMA = T.StructType([*HISTORY_BATCHES_SCHEMA.fields, T.StructField("epoch", T.LongType())])
+# An arrived load row and the epoch it came in.
+ARRIVED_SCHEMA = T.StructType([*HISTORY_BATCHES_SCHEMA.fields, T.StructField("epoch", T.LongType())])
 
 
 def stream_load_rows(
@@ -45,177 +36,54 @@ def stream_load_rows(
     return reader.parquet(source)
 
 
-def _marks(spark: SparkSession, root: str, name: str) -> list[str]:
-    """What the empty ``_<name>-...`` directories under ``root`` say; readers of the table skip them."""
-    fs, base = hadoop_fs(spark, root)
-    if not fs.exists(base):
-        return []
-    names = [x.getPath().getName() for x in fs.listStatus(base)]
-    return [x.removeprefix(f"_{name}-") for x in names if x.startswith(f"_{name}-")]
-
-
-def _mark(spark: SparkSession, root: str, name: str, value: str) -> None:
-    fs, base = hadoop_fs(spark, root)
-    fs.mkdirs(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, f"_{name}-{value}"))
+def write_epoch(rows: DataFrame, folder: str, epoch: int) -> None:
+    """Write one epoch's rows to a directory of their own, replacing what an earlier try left there."""
+    rows.write.mode("overwrite").parquet(f"{folder}/epoch={epoch}")
 
 
-def _claim(spark: SparkSession, root: str, owner: str, otherwise: str) -> None:
-    found = _marks(spark, root, "stream")
-    if not found and not table_exists(spark, root):
-        _mark(spark, root, "stream", owner)
-    elif found != [owner]:
-        raise ValueError(f"{root} was written by {otherwise}")
-
-
-def claim_folder(spark: SparkSession, root: str, checkpoint: str) -> None:
-    """Tie an output folder to one checkpoint.
-
-    A new checkpoint counts its epochs from 0 again.  Its rows would be taken
-    for epochs that the folder has already, so that is an error.
-    """
-    fs, base = hadoop_fs(spark, checkpoint)
-    fs.mkdirs(base)
-    owner = _marks(spark, checkpoint, "stream")
-    if not owner:
-        owner = [uuid.uuid4().hex]
-        _mark(spark, checkpoint, "stream", owner[0])
-    _claim(
-        spark, root, owner[0],
-        f"a stream with another checkpoint than {checkpoint}; go on with that checkpoint or name a new folder",
-    )
-
-
-def publish_epoch(
-    df: DataFrame, root: str, epoch_id: int, partition_by: tuple[str, ...] = ()
-) -> None:
-    """Write one epoch's rows to ``root/epoch=<id>`` exactly once."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    fs, base = hadoop_fs(spark, root)
-    final = jvm.org.apache.hadoop.fs.Path(base, f"epoch={epoch_id}")
-    if fs.exists(final):
-        # Published before a crash.  The rows are still computed: a query with
-        # state can only commit an epoch whose every partition ran.
-        df.write.format("noop").mode("overwrite").save()
-        return
-    staging = jvm.org.apache.hadoop.fs.Path(base, f"_staging-{epoch_id}-{uuid.uuid4().hex[:12]}")
-    if partition_by:
-        # One exchange by batch; Spark splits a large batch over several tasks.
-        df = df.hint("rebalance", *partition_by)
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging.toString())
-    if not fs.rename(staging, final):
-        raise OSError(f"could not publish epoch {epoch_id} under {root}")
+def check_output(spark: SparkSession, folder: str, checkpoint: str) -> None:
+    """Refuse a new checkpoint for a folder with epochs: it counts from 0 again and would overwrite them."""
+    if table_exists(spark, folder) and not table_exists(spark, checkpoint):
+        raise ValueError(f"{folder} was written with another checkpoint than {checkpoint}; go on with that or name a new folder")
 
 
 def run_upserts(
     spark: SparkSession,
     source: str,
-    log: str,
+    arrived: str,
     checkpoint: str,
     *,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the stream that writes arriving load rows to ``log``; returns the query.
+    """Start the stream that copies arriving load rows to ``arrived``; returns the query.
 
     With ``available_now`` it processes everything present and stops, which
     suits scheduled runs; otherwise it keeps running.
     """
-    claim_folder(spark, log, checkpoint)
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        publish_epoch(batch, log, epoch_id, ("batch_id",))
-
+    check_output(spark, arrived, checkpoint)
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     return (
         stream_load_rows(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
+        .foreachBatch(lambda rows, epoch: write_epoch(rows, arrived, epoch))
         .trigger(**trigger)
         .start()
     )
 
 
-def _last_epoch(spark: SparkSession, log: str) -> int:
-    fs, base = hadoop_fs(spark, log)
-    names = [x.getPath().getName() for x in fs.listStatus(base)] if fs.exists(base) else []
-    return max((int(x.removeprefix("epoch=")) for x in names if x.startswith("epoch=")), default=-1)
-
-
-def log_load(rows: DataFrame, log: str) -> None:
-    """Add load rows to a log that no stream writes, as one more epoch.
-
-    Only ``rows`` are written, whatever the size of the table or the log.
-    Loading rows again changes nothing, as copies count once.  One job at a
-    time may write to a log.
-    """
-    spark = rows.sparkSession
-    _claim(spark, log, "loads", "a stream; name a folder of its own for batch loads")
-    publish_epoch(rows, log, _last_epoch(spark, log) + 1, ("batch_id",))
-
-
-def logged_rows(spark: SparkSession, log: str) -> DataFrame:
+def arrived_rows(spark: SparkSession, arrived: str) -> DataFrame:
     """Every load row that has arrived, with its epoch."""
-    if table_exists(spark, log):
-        return spark.read.schema(LOG_SCHEMA).parquet(log).select(*LOG_SCHEMA.fieldNames())
-    return spark.createDataFrame([], LOG_SCHEMA)
+    if table_exists(spark, arrived):
+        return spark.read.schema(ARRIVED_SCHEMA).parquet(arrived)
+    return spark.createDataFrame([], ARRIVED_SCHEMA)
 
 
-def quarantined_rows(spark: SparkSession, log: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, arrived: str) -> DataFrame:
     """Every rejected load row so far, with all its columns and a reason."""
-    return merge.quarantine_rows(logged_rows(spark, log).drop("epoch"))
-
-
-def _sealed(spark: SparkSession, log: str) -> tuple[int, int] | None:
-    """The batch and epoch through which the stored table holds the log, if it was compacted."""
-    return max((tuple(map(int, x.split("-"))) for x in _marks(spark, log, "sealed")), default=None)
-
-
-def _open_rows(spark: SparkSession, log: str) -> DataFrame:
-    """Rows that the stored table does not hold yet, and all rows of keys that late ones touch."""
-    rows = logged_rows(spark, log)
-    sealed = _sealed(spark, log)
-    if not sealed:
-        return rows
-    batch, epoch = sealed
-    old = F.coalesce(F.col("batch_id") <= batch, F.lit(False))
-    late = rows.where(old & (F.col("epoch") > epoch) & F.col("country").isNotNull() & F.col("id").isNotNull())
-    if late.isEmpty():  # usual; the sealed batches are then not read at all
-        return rows.where(~old)
-    again = rows.where(old).join(late.select("country", "id").distinct(), ["country", "id"], "left_semi")
-    return rows.where(~old).unionByName(again)
-
+    return merge.quarantine_rows(arrived_rows(spark, arrived).drop("epoch"))
 
-def current_table(stored: DataFrame, spark: SparkSession, log: str) -> DataFrame:
-    """The stored table with every accepted streamed version applied: one row per current key.
 
-    After a compaction, pass the compacted table as ``stored``.  Should a late
-    row reveal a conflict in a batch compacted before, the key goes back to
-    its newest accepted version in the log; where there is none, the compacted
-    row stays.
-    """
-    return merge.apply_versions(stored, merge.accepted_versions(_open_rows(spark, log)))
-
-
-def compact(
-    spark: SparkSession,
-    table: str,
-    log: str,
-    sealed_through: int,
-    *,
-    confirm: bool = False,
-    fmt: str = "parquet",
-):
-    """Fold the versions of batches up to ``sealed_through`` into a new version of ``table``.
-
-    Choose a batch older than the longest usual lateness.  The replacement is
-    staged, so the old table stays intact if it fails.  The log notes how far
-    the table has come only after that; a crash in between makes reads apply
-    the same versions once more, which changes nothing.
-    """
-    epoch = _last_epoch(spark, log)
-    rows = _open_rows(spark, log).where((F.col("batch_id") <= sealed_through) & (F.col("epoch") <= epoch))
-    stored = read_stored_users(spark, table, fmt)
-    done = replace_table(merge.apply_versions(stored, merge.accepted_versions(rows)), table, confirm=confirm, fmt=fmt)
-    _mark(spark, log, "sealed", f"{sealed_through}-{epoch}")
-    return done
+def current_table(stored: DataFrame, spark: SparkSession, arrived: str) -> DataFrame:
+    """The stored table with every accepted streamed version applied: one row per current key."""
+    return merge.merge_batches(stored, arrived_rows(spark, arrived))

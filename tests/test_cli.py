@@ -31,11 +31,10 @@ def test_degrade_without_confirmation_is_refused(spark, sf001):
     assert read_stored_users(spark, table).count() == 1200
 
 
-def test_stream_then_compact_from_the_command_line(spark, sf001, capsys):
+def test_stream_then_write_from_the_command_line(spark, sf001, capsys):
     from basketry.operators import merge
     from basketry.sources import sinks
     from basketry.sources.tables import read_history_batches, read_user_history
-    from basketry.streaming import upserts
     from tests.conftest import rows_of
 
     root = tempfile.mkdtemp(prefix="basketry-cli-stream-")
@@ -46,11 +45,9 @@ def test_stream_then_compact_from_the_command_line(spark, sf001, capsys):
         "stream-upserts", "--source", root + "/src", "--log", root + "/log", "--checkpoint", root + "/ckpt",
     ]) == 0
     assert cli.main([
-        "compact", "--table", root + "/table", "--log", root + "/log",
-        "--sealed-through", "30", "--confirm",
+        "write-current", "--table", root + "/table", "--log", root + "/log", "--target", root + "/current", "--confirm",
     ]) == 0
-    compacted = read_stored_users(spark, root + "/table")
-    current = upserts.current_table(compacted, spark, root + "/log")
+    current = read_stored_users(spark, root + "/current")
     expected = merge.merge_batches(users, read_history_batches(spark, sf001))
     assert rows_of(current) == rows_of(expected)
 

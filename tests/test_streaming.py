@@ -9,7 +9,9 @@ import tempfile
 import pytest
 
 from basketry.operators import merge
+from basketry.plans import jobs
 from basketry.schema import USER_HISTORY_SCHEMA
+from basketry.sources import sinks
 from basketry.streaming import arrivals, summaries, upserts
 from basketry.operators.spenders import top_spender_by_country
 from tests.conftest import rows_of
@@ -101,27 +103,6 @@ def test_hourly_counts_stream_counts_every_row(spark):
     assert got == rows_of(merge.hourly_arrival_counts(every))
 
 
-def test_compaction_of_sealed_batches_keeps_the_current_table(spark):
-    from basketry.sources import sinks
-
-    root = tempfile.mkdtemp(prefix="basketry-compact-")
-    stored = spark.createDataFrame(STORED, USER_HISTORY_SCHEMA)
-    table = root + "/table"
-    sinks.replace_table(stored, table, confirm=True, by_country=False)
-    for rows in FILES:
-        _write(spark, root + "/src", rows)
-    _run(spark, root)
-    every = batches_df(spark, [r for rows in FILES for r in rows])
-    expected = rows_of(merge.merge_batches(stored, every))
-
-    upserts.compact(spark, table, root + "/versions", sealed_through=1, confirm=True)
-    from basketry.sources.tables import read_stored_users
-
-    compacted = read_stored_users(spark, table)
-    assert rows_of(upserts.current_table(compacted, spark, root + "/versions")) == expected
-    assert {r.username for r in compacted.collect()} >= {"new"}
-
-
 def test_a_stream_that_saw_nothing_leaves_the_table_as_stored(spark):
     root = tempfile.mkdtemp(prefix="basketry-empty-")
     os.makedirs(root + "/src")
@@ -155,7 +136,7 @@ def test_a_crash_between_publishing_and_commit_neither_loses_nor_repeats_rows(sp
     _run(spark, root)
     count_hours()
     every = batches_df(spark, FILES[0] + FILES[1])
-    assert rows_of(upserts.logged_rows(spark, root + "/versions").select(*every.columns)) == rows_of(every)
+    assert rows_of(upserts.arrived_rows(spark, root + "/versions").select(*every.columns)) == rows_of(every)
     assert rows_of(arrivals.read_hourly_counts(spark, root + "/hours")) == rows_of(merge.hourly_arrival_counts(every))
 
 
@@ -167,17 +148,17 @@ def test_a_new_checkpoint_on_an_old_folder_is_an_error(spark):
         upserts.run_upserts(spark, root + "/src", root + "/versions", root + "/new-ckpt")
 
 
-def test_late_rows_of_a_compacted_batch_still_count(spark):
-    from basketry.sources import sinks
-    from basketry.sources.tables import read_stored_users
-
+def test_written_tables_follow_late_rows_and_conflicts(spark):
+    """A table written after each arrival equals the full merge, also where a late conflict restores a stored row."""
     root = tempfile.mkdtemp(prefix="basketry-late-")
     stored = spark.createDataFrame(STORED, USER_HISTORY_SCHEMA)
     sinks.replace_table(stored, root + "/table", confirm=True, by_country=False)
-    _write(spark, root + "/src", FILES[0])
-    _run(spark, root)
-    upserts.compact(spark, root + "/table", root + "/versions", sealed_through=3, confirm=True)
-    _write(spark, root + "/src", FILES[1])
-    _run(spark, root)
-    current = upserts.current_table(read_stored_users(spark, root + "/table"), spark, root + "/versions")
-    assert rows_of(current) == rows_of(merge.merge_batches(stored, batches_df(spark, FILES[0] + FILES[1])))
+    for i, rows in enumerate(FILES):
+        _write(spark, root + "/src", rows)
+        _run(spark, root)
+        written = jobs.write_current_table(spark, root + "/table", root + "/versions", root + "/current", confirm=True)
+        every = batches_df(spark, [r for rows in FILES[: i + 1] for r in rows])
+        assert rows_of(written) == rows_of(merge.merge_batches(stored, every))
+    assert ("X", 2, "bob") in {(r.country, r.id, r.username) for r in written.collect()}
+    with pytest.raises(ValueError, match="stored table"):
+        jobs.write_current_table(spark, root + "/table", root + "/versions", root + "/table/", confirm=True)

@@ -132,8 +132,7 @@ def test_one_batch_appended_merged_logged_and_written_over(spark, users, tmp_pat
     for _ in range(2):  # loading a batch again changes nothing
         assert rows_of(jobs.log_history_batch(spark, table["log"], load_log, loads, 1)) == merged
     assert _files(table["log"]) == before
-    upserts.compact(spark, table["log"], load_log, 1, confirm=True)
     emil = ("Nepal", 9, 20, None, (), "emil")
     assert rows_of(jobs.log_history_batch(spark, table["log"], load_log, loads, 2)) == sorted([*merged, emil], key=repr)
-    with pytest.raises(ValueError, match="loads|stream"):
-        upserts.claim_folder(spark, load_log, f"{tmp_path}/checkpoint")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        upserts.check_output(spark, load_log, f"{tmp_path}/checkpoint")
