@@ -25,44 +25,50 @@ PERCENTS = (50, 90, 99)
 
 def _narrowed(totals: DataFrame, searched: DataFrame) -> DataFrame:
     """The bin that holds each searched rank, to be searched in the next round."""
-    above = F.col("total") - F.col("low")
-    inside = (above >= 0) & (F.shiftright(F.expr("shiftright(total - low, shift)"), _BITS) == 0)
+    bin_ = F.expr("shiftright(total - low, shift)")
     bins = (
-        totals.join(searched, F.col("country").eqNullSafe(F.col("of")))
-        .where(inside)
-        .groupBy("of", "percent", "low", "shift", "rank", F.expr("shiftright(total - low, shift)").alias("bin"))
+        totals.join(searched, F.col("group").eqNullSafe(F.col("of")))
+        .where((F.col("total") >= F.col("low")) & (F.shiftright(bin_, _BITS) == 0))
+        .groupBy("of", "name", "low", "shift", "rank", bin_.alias("bin"))
         .agg(F.count("*").alias("n"))
     )
-    upto = F.sum("n").over(Window.partitionBy("of", "percent").orderBy("bin"))
+    upto = F.sum("n").over(Window.partitionBy("of", "name").orderBy("bin"))
     holding = bins.withColumn("upto", upto).where("upto >= rank and upto - n < rank")
     return holding.select(
         "of",
-        "percent",
+        "name",
         F.expr("low + shiftleft(bin, shift)").alias("low"),
         F.greatest(F.col("shift") - _BITS, F.lit(0)).alias("shift"),
         (F.col("rank") - F.col("upto") + F.col("n")).alias("rank"),
     )
 
 
-def spend_percentiles_by_country(users: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Per country: p50, p90 and p99 of user totals (or other ``percents``), exactly.
+def totals_at_ranks(totals: DataFrame, ranks: dict[str, str]) -> DataFrame:
+    """Per ``group`` of ``totals`` (group, total): one column for each rank, from the lowest total on.
 
-    A percentile is the smallest total that at least so many in a hundred
-    users of the country do not exceed, so it is always some user's total.
+    Ranks start at 1 and are SQL expressions over ``n``, the size of the group.
     """
-    totals = kept(users.select("country", user_total().alias("total")))
-    spans = kept(totals.groupBy(F.col("country").alias("of")).agg(
+    totals = kept(totals)
+    spans = kept(totals.groupBy(F.col("group").alias("of")).agg(
         F.min("total").alias("low"), F.length(F.bin(F.max("total") - F.min("total"))).alias("bits"), F.count("*").alias("n")
     ))
-    wanted = F.explode(F.array(*map(F.lit, percents))).alias("percent")
-    searched = spans.select("of", "low", F.greatest(F.col("bits") - _BITS, F.lit(0)).alias("shift"), "n", wanted).select(
-        "of", "percent", "low", "shift", F.expr("(percent * n + 99) div 100").alias("rank")
-    )
+    wanted = F.inline(F.array(*(F.struct(F.lit(name).alias("name"), F.expr(rank).cast("long").alias("rank")) for name, rank in ranks.items())))
+    searched = spans.select("of", "low", F.greatest(F.col("bits") - _BITS, F.lit(0)).alias("shift"), wanted)
     rounds = -(-(spans.agg(F.max("bits")).first()[0] or 0) // _BITS)
     for _ in range(rounds):
         searched = kept(_narrowed(totals, searched))
-    found = (F.max(F.when(F.col("percent") == p, F.col("low"))).alias(f"p{p}") for p in percents)
-    return searched.groupBy(F.col("of").alias("country")).agg(*found)
+    found = (F.max(F.when(F.col("name") == name, F.col("low"))).alias(name) for name in ranks)
+    return searched.groupBy(F.col("of").alias("group")).agg(*found)
+
+
+def spend_percentiles_by_country(users: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Per country: p50, p90 and p99 of user totals (or other ``percents``), exactly.
+
+    A percentile is the smallest total that at least so many in a hundred
+    users of the country do not exceed, so it is always some user's total.
+    """
+    totals = users.select(F.col("country").alias("group"), user_total().alias("total"))
+    return totals_at_ranks(totals, {f"p{p}": f"({p} * n + 99) div 100" for p in percents}).withColumnRenamed("group", "country")
 
 
 SPEND_PERCENTILES_SQL = f"""

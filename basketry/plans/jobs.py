@@ -15,7 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import activity, blanking, country_repair, generation, merge, products, replay
+from basketry.operators import activity, anonymous, blanking, country_repair, generation, merge, products, replay, restoring
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.sources import published, sinks
 from basketry.sources.tables import read_stored_users
@@ -303,3 +303,27 @@ def add_load_summaries(spark: SparkSession, batches: DataFrame, summaries: str)
     writer = found.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("batch_id").parquet(summaries)
     return spark.read.schema(found.schema).parquet(summaries)
+
+
+def restore_lost_values(
+    spark: SparkSession,
+    stored: DataFrame,
+    batches: DataFrame,
+    target: str,
+    quarantine: str,
+    *,
+    confirm: bool = False,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Write the merged user table with its gaps filled to ``target``; rejected load rows go to ``quarantine``."""
+    _replace(merge.quarantine_rows(batches), quarantine, confirm=confirm, fmt=fmt, by_country=False)
+    _replace(restoring.restore_lost_values(stored, batches), target, confirm=confirm, fmt=fmt, by_country=False)
+    return spark.read.format(fmt).load(target)
+
+
+def publish_anonymous_history(
+    spark: SparkSession, users: DataFrame, target: str, k: int = 20, *, confirm: bool = False, fmt: str = "parquet"
+) -> DataFrame:
+    """Write the copy of the purchase data that outsiders may see."""
+    _replace(anonymous.anonymous_history(users, k), target, confirm=confirm, fmt=fmt, by_country=False)
+    return spark.read.format(fmt).load(target)

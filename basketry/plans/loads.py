@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import accounts, merge, replay, versions
+from basketry.operators import accounts, load_checks, merge, replay, restoring, versions
 from basketry.sources.tables import read_blank_requests, read_history_batches, read_user_history
 
 
@@ -71,3 +71,13 @@ def replayed_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that share a phone number or a purchase list, in groups."""
     return accounts.link_duplicate_accounts(read_user_history(spark, data_dir), read_history_batches(spark, data_dir))
+
+
+def flag_unusual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every load, and which depart from the loads before."""
+    return load_checks.flag_unusual_loads(read_history_batches(spark, data_dir))
+
+
+def restored_user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged user table with gaps filled by the last known values (not written anywhere)."""
+    return restoring.restore_lost_values(read_user_history(spark, data_dir), read_history_batches(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import approx, cube, next_items, percentiles, products, similar, spenders
+from basketry.operators import anonymous, approx, cube, next_items, percentiles, products, segments, similar, spenders
 from basketry.operators.profile import purchase_prices as _purchase_prices
 from basketry.sources.tables import read_user_history
 
@@ -122,3 +122,13 @@ def match_similar_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_next_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five items for every user that others often went on to buy."""
     return next_items.recommend_next_items(read_user_history(spark, data_dir))
+
+
+def anonymous_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases by country and age band in which nobody stands out (not written anywhere)."""
+    return anonymous.anonymous_history(read_user_history(spark, data_dir))
+
+
+def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users in five segments of similar age, basket size and spend."""
+    return segments.segment_users(read_user_history(spark, data_dir))

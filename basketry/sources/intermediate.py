@@ -11,8 +11,10 @@ from basketry.session import checkpoint_dir
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a temporary one where none is set, as on a single machine."""
+    """The session's checkpoint folder; a temporary one where none is set and all tasks run on this machine."""
     if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
     return checkpoint_dir(spark).rstrip("/")
 

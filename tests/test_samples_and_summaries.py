@@ -10,7 +10,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from basketry.operators import activity, next_items, percentiles, sampling, similar
+from basketry.operators import activity, next_items, percentiles, sampling, segments, similar
 from basketry.plans import jobs
 from basketry.schema import HISTORY_BATCHES_SCHEMA, USER_HISTORY_SCHEMA
 from basketry.sources.tables import read_history_batches, read_user_history
@@ -109,3 +109,19 @@ def test_suggestions_follow_the_order_of_buying(spark):
     assert follows == {("tea", "cup"): 4 / 5, ("cup", "tea"): 4 / 5, ("cup", "pot"): 1 / 5}
     found = {(r.id, r.rank): (r.item, r.because) for r in next_items.recommend_next_items(_users(spark, rows), one_in=7).collect()}
     assert found == {(i, 1): ("pot", "cup") for i in range(4)} | {(10, 1): ("tea", "cup"), (11, 1): ("cup", "tea")}
+
+
+def test_segments_are_tight_and_ordered(spark):
+    """Three made-up kinds of users, far apart in every measure."""
+    pick = random.Random(4)
+    kinds = [(20, 1, 10), (45, 6, 500), (75, 40, 60000)]
+    rows, kind_of = [], {}
+    for i in range(300):
+        age, n, price = kinds[i % 3]
+        kind_of[i] = i % 3 + 1
+        rows.append(("A", i, age + pick.randint(-3, 3), None, [(k, "x", price + pick.randint(0, price // 5)) for k in range(n)], None))
+    users = spark.createDataFrame(rows, USER_HISTORY_SCHEMA)
+    assert {r.id: r.segment for r in segments.segment_users(users, 3).collect()} == kind_of
+    alike = spark.createDataFrame([("A", i, None, None, None, None) for i in range(5)], USER_HISTORY_SCHEMA)
+    assert {tuple(r)[2:] for r in segments.segment_users(alike).collect()} == {(0, 0, 1)}
+    assert segments.segment_users(users.limit(0)).count() == 0
