@@ -6,7 +6,7 @@ then shuffled, sorted and numbered, and the numbers go back to the segment.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.llm.blocks import bytes_of, row_blocks
 from basketry.sources.intermediate import kept
 
 #: Text in one shard of the matrix, and in one segment, whose shards share a numbering.
@@ -26,67 +27,47 @@ SEGMENT_BYTES = 1 << 25
 _WORDS_AT_ONCE = 50_000
 
 
-class _Segment:
-    """Numbers words in the order in which they appear, and collects documents until they fill a shard."""
-
-    def __init__(self, number: int):
-        self.number, self.known, self.size = number, defaultdict(count().__next__), 0
-        self.clear()
-
-    def clear(self) -> None:
-        self.rows, self.starts, self.codes, self.counts, self.held = [], [0], [], [], 0
-
-    def add(self, text: bytes) -> None:
-        words = Counter(text.split())  # bytes split at the six ASCII spaces only
-        self.codes.extend(map(self.known.__getitem__, words))
-        self.counts.extend(words.values())
-        self.starts.append(len(self.codes))
-        self.held += len(text)
-        self.size += len(text)
-
-    def shard(self) -> dict[str, pa.Array]:
-        numbers = {name: pa.array(getattr(self, name), pa.int32()) for name in ("starts", "codes", "counts")}
-        return {"rows": pa.concat_arrays(self.rows)} | numbers
-
-    def words(self) -> Iterator[tuple[int, dict[str, pa.Array]]]:
-        words = list(self.known)
-        for first in range(0, len(words), _WORDS_AT_ONCE):
-            yield first, {"words": pa.array(words[first : first + _WORDS_AT_ONCE], pa.binary())}
+def _shard(rows: pa.Array, texts: pa.Array, known: defaultdict[str, int]) -> dict[str, pa.Array]:
+    """Documents as compressed rows; `known` gives each word its code, and new words the next one."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    codes = np.fromiter(map(known.__getitem__, coded.dictionary.to_pylist()), np.int64, len(coded.dictionary))[coded.indices.to_numpy()]
+    doc = np.repeat(np.arange(len(rows)), words.value_lengths().to_numpy())
+    entries, counts = np.unique((doc << 32 | codes)[codes != known[""]], return_counts=True)
+    starts = np.searchsorted(entries >> 32, np.arange(len(rows) + 1))
+    numbers = {"starts": starts, "codes": entries & 0xFFFFFFFF, "counts": counts}
+    return {"rows": rows} | {name: pa.array(x.astype(np.int32)) for name, x in numbers.items()}
 
 
 def _coded(docs: DataFrame) -> DataFrame:
     """Shards with the codes that their segment gives its words, and further rows that list those words from `first` on."""
-    lists = {"rows": docs.schema["row"].dataType, "starts": T.IntegerType(), "codes": T.IntegerType(), "counts": T.IntegerType(), "words": T.BinaryType()}
+    numbers = ("starts", "codes", "counts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row(values: dict[str, pa.Array], first: int | None = None) -> pa.RecordBatch:
             given = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in values.items()}
             columns = [given.get(name, pa.nulls(1, kind)) for name, kind in kinds.items()]
-            return pa.RecordBatch.from_arrays([pa.array([segment.number], pa.int32()), pa.array([first], pa.int32()), *columns], names=["number", "first", *kinds])
+            return pa.RecordBatch.from_arrays([pa.array([segment], pa.int32()), pa.array([first], pa.int32()), *columns], names=["number", "first", *kinds])
 
-        def ended() -> Iterator[pa.RecordBatch]:
-            if segment.rows:
-                yield row(segment.shard())
-            for first, words in segment.words():
-                yield row(words, first)
+        def listed() -> Iterator[pa.RecordBatch]:
+            words = list(known)
+            for first in range(0, len(words), _WORDS_AT_ONCE):
+                yield row({"words": pa.array(words[first : first + _WORDS_AT_ONCE], pa.string())}, first)
 
-        segment, kinds = _Segment(0), {}
+        segment, size, kinds, known = 0, 0, {}, defaultdict(count().__next__)
         for batch in batches:
-            rows, first = batch["row"], 0
-            kinds = {"rows": pa.list_(rows.type)} | {name: pa.list_(pa.int32()) for name in ("starts", "codes", "counts")} | {"words": pa.list_(pa.binary())}
-            for upto, text in enumerate(batch["text"].cast(pa.large_binary()), 1):
-                segment.add(text.as_py())
-                if segment.held >= SHARD_BYTES or segment.size >= SEGMENT_BYTES or upto == len(batch):
-                    segment.rows.append(rows.slice(first, upto - first))
-                    first = upto
-                if segment.size >= SEGMENT_BYTES:
-                    yield from ended()
-                    segment = _Segment(segment.number + 1)
-                elif segment.held >= SHARD_BYTES:
-                    yield row(segment.shard())
-                    segment.clear()
-        yield from ended()
-
+            rows, texts = batch["row"], batch["text"]
+            kinds = {"rows": pa.list_(rows.type)} | dict.fromkeys(numbers, pa.list_(pa.int32())) | {"words": pa.list_(pa.string())}
+            _, offsets = bytes_of(texts)
+            for a, b in row_blocks(offsets, SHARD_BYTES):
+                yield row(_shard(rows.slice(a, b - a), texts.slice(a, b - a), known))
+                size += int(offsets[b] - offsets[a])
+                if size >= SEGMENT_BYTES:
+                    yield from listed()
+                    segment, size, known = segment + 1, 0, defaultdict(count().__next__)
+        yield from listed()
+
+    lists = {"rows": docs.schema["row"].dataType} | dict.fromkeys(numbers, T.IntegerType()) | {"words": T.StringType()}
     fields = [T.StructField("number", T.IntegerType()), T.StructField("first", T.IntegerType()), *(T.StructField(name, T.ArrayType(kind)) for name, kind in lists.items())]
     return docs.select("row", "text").mapInArrow(run, T.StructType(fields))
 
