@@ -32,7 +32,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     and text are no copies of each other, as neither id is smaller.
     """
     text = F.coalesce("text", F.lit(""))
-    capitals = F.length(F.regexp_replace("text", "[^A-Z]+", "")).cast("long")
+    capitals = F.length(F.regexp_replace("text", "[^A-Z]++", "")).cast("long")
     given = docs.select("doc_id", known_id("doc_id").alias("id"), F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"))
     row = F.struct(
         "doc_id",
