@@ -19,8 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/")
 
 
-def kept(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them from there."""
+def kept(df: DataFrame, options: dict[str, object] | None = None) -> DataFrame:
+    """Write the rows to the shared folder, with these options of the Parquet writer, and read them from there."""
     path = f"{shared_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from itertools import permutations
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 from basketry.llm import filter_audit, hard_negatives, packing, term_matrix, top_k
 from basketry.llm.bit_codes import CodedQuery, encode
 from basketry.llm.byte_bpe import ByteEncoder
+from basketry.sources.intermediate import kept
 
 
 @pytest.fixture(scope="module")
@@ -146,6 +148,16 @@ def test_the_matrix_numbers_words_alike_in_all_shards(spark, monkeypatch):
     assert set(entries[0]) & set(entries[2]) == {k for k, n in entries[0].items() if n == 1} and len(set().union(*entries.values())) == 4
 
 
+def test_few_shards_are_read_from_disk_at_once(spark, monkeypatch):
+    monkeypatch.setattr(term_matrix, "SHARD_BYTES", 1)
+    written = []
+    monkeypatch.setattr(term_matrix, "kept", lambda *given: written.append(kept(*given)) or written[-1])
+    docs = spark.range(40).select(F.struct("id").alias("row"), F.concat(F.lit("word "), "id").alias("text")).coalesce(1)
+    assert term_matrix.row_totals(term_matrix.term_matrix(docs)).where("n_words = 2 and n_terms = 2").count() == 40
+    files = [pq.ParquetFile(x.removeprefix("file:")).metadata for x in written[0].inputFiles()]
+    assert max(x.row_group(i).num_rows for x in files for i in range(x.num_row_groups)) <= 4
+
+
 def test_repeated_rows_and_empty_tables_in_the_audit(spark):
     rows = [(1, "same", "en"), (1, "same", "en"), (None, "other", "en"), (2, "other", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
