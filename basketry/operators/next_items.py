@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.sources.intermediate import kept
+
 
 def _frequent_in_order(users: DataFrame, one_in: int) -> tuple[DataFrame, DataFrame]:
     """Every basket with its frequent names and where each stands first and last; and the number of baskets."""
@@ -18,7 +20,7 @@ def _frequent_in_order(users: DataFrame, one_in: int) -> tuple[DataFrame, DataFr
     ))
     numbered = baskets.withColumn("basket", F.monotonically_increasing_id())  # before the lists are unfolded
     items = numbered.select("basket", "country", "id", F.inline(places))
-    frequent = items.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") * one_in >= total)
+    frequent = kept(items.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") * one_in >= total))
     held = items.join(frequent, "name").groupBy("basket", "country", "id").agg(
         F.collect_list(F.struct("name", "n", "first", "last")).alias("held")
     )
@@ -46,10 +48,20 @@ def recommend_next_items(users: DataFrame, k: int = 5, one_in: int = 1000) -> Da
 
     ``because`` is the user's item that says so most strongly.  Ties go to
     the lower name, for both.  Users to whom nothing applies have no rows.
+
+    Of the items that follow one of the user's, only the first ``k`` that the
+    user lacks can be among the best ``k`` of all, so no others are listed.
     """
-    held, _ = _frequent_in_order(users, one_in)
-    has = held.select("basket", "country", "id", F.col("held.name").alias("has"), F.explode("held.name").alias("because"))
-    open_to = has.join(following_items(users, one_in), "because").where(~F.array_contains("has", F.col("item")))
+    order = (-F.col("confidence")).alias("order")
+    following = following_items(users, one_in).groupBy("because").agg(F.sort_array(F.collect_list(F.struct(order, "item", "confidence"))).alias("next"))
+    has = F.array_distinct(F.filter("purchases.item_name", lambda x: x.isNotNull()))
+    baskets = users.select(F.monotonically_increasing_id().alias("basket"), "country", "id", has.alias("has"))
+    lacked = F.filter(F.slice("next", 1, F.size("has") + k), lambda x: ~F.array_contains("has", x["item"]))
+    open_to = (
+        baskets.select("*", F.explode("has").alias("because"))
+        .join(kept(following), "because")
+        .select("basket", "country", "id", "because", F.inline(F.slice(lacked, 1, k)))
+    )
     best = open_to.groupBy("basket", "country", "id", "item").agg(
         F.min(F.struct((-F.col("confidence")).alias("order"), "because", "confidence")).alias("best")
     )
