@@ -9,6 +9,9 @@ Nothing is rewritten, so a long-running stream leaves no replaced copies.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,22 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+# Every task reports on the state of all partitions, and each holds only some of the hours.
+_STATE_PARTITIONS = 8
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream started within keeps its state in few partitions; the session's setting is the same afterwards."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), _STATE_PARTITIONS)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_hourly_counts(
     spark: SparkSession,
     source: str,
@@ -49,14 +68,15 @@ def run_hourly_counts(
     """Start the stream; every micro-batch writes the hours it changed under ``output``."""
     check_output(spark, output, checkpoint)
     trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
-    return (
+    stream = (
         hourly_counts(stream_load_rows(spark, source, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda counts, epoch: write_epoch(counts, output, epoch))
         .trigger(**trigger)
-        .start()
     )
+    with _few_state_partitions(spark):
+        return stream.start()
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:

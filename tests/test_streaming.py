@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -162,3 +163,15 @@ def test_written_tables_follow_late_rows_and_conflicts(spark):
     assert ("X", 2, "bob") in {(r.country, r.id, r.username) for r in written.collect()}
     with pytest.raises(ValueError, match="stored table"):
         jobs.write_current_table(spark, root + "/table", root + "/versions", root + "/table/", confirm=True)
+
+
+def test_arrival_counts_keep_few_state_partitions(spark, tmp_path):
+    batches_df(spark, [(1, None, "X", 3, 31, None, [], "bob")]).write.parquet(f"{tmp_path}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        arrivals.run_hourly_counts(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 0 < len(glob.glob(f"{tmp_path}/checkpoint/state/0/[0-9]*")) <= 8
