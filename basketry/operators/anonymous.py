@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.sources.intermediate import kept
+
 
 def anonymous_history(users: DataFrame, k: int = 20) -> DataFrame:
     """(country, age_band, purchases) of every user, with what fewer than ``k`` users share hidden.
@@ -24,14 +26,17 @@ def anonymous_history(users: DataFrame, k: int = 20) -> DataFrame:
     groups = groups.withColumn("country", F.when(F.col("age_band").isNotNull() | (F.col("without_band") >= k), F.col("c")))
     without_country = groups.where("country is null").agg(F.coalesce(F.sum("n"), F.lit(0))).scalar()
     shown = groups.where(F.col("country").isNotNull() | (without_country >= k)).select(F.col("c").alias("of"), F.col("a").alias("at"), "country", "age_band")
-    given = rows.join(shown, F.col("c").eqNullSafe(F.col("of")) & F.col("a").eqNullSafe(F.col("at")))
+    given = rows.join(F.broadcast(shown), F.col("c").eqNullSafe(F.col("of")) & F.col("a").eqNullSafe(F.col("at")))
 
     held = users.select(F.explode(F.array_distinct("purchases.item_name")).alias("name"))
-    common = held.where("name is not null").groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") >= k).select("name", F.lit(True).alias("common"))
+    # written first, so that their size is known and the purchases need not be shuffled to meet them
+    common = held.where("name is not null").groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") >= k).select("name")
+    common = kept(common).withColumn("common", F.lit(True))
     items = given.select("row", "country", "age_band", F.col("purchases").isNull().alias("none"), F.posexplode_outer("purchases").alias("pos", "item"))
     named = items.withColumn("name", F.col("item.item_name")).join(common, "name", "left")
     element = F.struct("pos", F.when(F.col("common"), F.col("name")).alias("item_name"), F.col("item.item_price").alias("item_price"))
-    lists = named.groupBy("row", "country", "age_band", "none").agg(F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), element))).alias("listed"))
+    # items go to where their list is put together again one by one, as half-built lists would fill the memory before
+    lists = named.repartition("row").groupBy("row", "country", "age_band", "none").agg(F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), element))).alias("listed"))
     purchases = F.transform("listed", lambda x: F.struct(x["item_name"].alias("item_name"), x["item_price"].alias("item_price")))
     return lists.select("country", "age_band", F.when(~F.col("none"), purchases).alias("purchases"))
 
