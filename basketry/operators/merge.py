@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.spend import user_total
+from basketry.operators.touched import rows_with_keys, rows_without_keys
 from basketry.schema import KEY_COLUMNS, PAYLOAD_COLUMNS
 
 _VALUE_COLUMNS = [c for c in PAYLOAD_COLUMNS if c not in KEY_COLUMNS]
@@ -52,8 +53,8 @@ def payload_bounds(batches: DataFrame, keyed_only: bool = True, more: Sequence[C
     )
 
 
-def versions_from_bounds(grouped: DataFrame) -> DataFrame:
-    """``accepted`` flag and payload per (batch_id, country, id) from payload bounds."""
+def versions_from_bounds(grouped: DataFrame, *more: str) -> DataFrame:
+    """``accepted`` flag and payload per (batch_id, country, id) from payload bounds, and the columns ``more``."""
     accepted = F.col("lo").eqNullSafe(F.col("hi"))
     return grouped.select(
         "batch_id",
@@ -61,6 +62,7 @@ def versions_from_bounds(grouped: DataFrame) -> DataFrame:
         "id",
         accepted.alias("accepted"),
         F.when(accepted, F.col("lo")).alias("payload"),
+        *more,
     )
 
 
@@ -77,10 +79,13 @@ def accepted_versions(batches: DataFrame) -> DataFrame:
     return batch_versions(batches).where("accepted").drop("accepted")
 
 
-def quarantine_rows(batches: DataFrame) -> DataFrame:
-    """Every rejected load row, repeats repeated, with all its columns and a reason."""
+def quarantine_rows(batches: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Every rejected load row, repeats repeated, with all its columns and a reason.
+
+    ``versions`` are the :func:`batch_versions` of these rows, where they are at hand.
+    """
     conflicts = (
-        batch_versions(batches)
+        (batch_versions(batches) if versions is None else versions)
         .where(~F.col("accepted"))
         .select(
             F.col("batch_id").alias("__b"),
@@ -88,7 +93,7 @@ def quarantine_rows(batches: DataFrame) -> DataFrame:
             F.col("id").alias("__i"),
         )
     )
-    keyed = batches.where(_has_key())
+    keyed = rows_with_keys(batches.where(_has_key()), conflicts.select(F.col("__c").alias("country"), F.col("__i").alias("id")))
     conflicting = keyed.join(
         conflicts,
         (keyed["batch_id"].eqNullSafe(conflicts["__b"]))
@@ -135,10 +140,11 @@ def apply_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     The batch side is reduced to its newest version per key first (at most
     one version per batch and key, so small groups).  Stored rows whose key
     has such a version are dropped by an anti-join and the newest versions
-    are added: the stored table is shuffled once and never aggregated.
+    are added: of the stored table only rows that may have such a key are
+    shuffled, and none is aggregated.
     """
     newest = _newest(accepted.select("batch_id", "country", "id", "payload"))
-    kept = stored.join(newest.select("country", "id"), ["country", "id"], "left_anti")
+    kept = rows_without_keys(stored, newest)
     return kept.select(*PAYLOAD_COLUMNS).unionByName(newest.select(*PAYLOAD_COLUMNS))
 
 
@@ -257,7 +263,7 @@ def user_total_changes(stored: DataFrame, batches: DataFrame) -> DataFrame:
         "batch_id", "country", "id", user_total(F.col("payload.purchases")).alias("t")
     )
     # Keys no batch touches keep their total, so only touched stored rows take part.
-    touched = stored.join(new.select("country", "id"), ["country", "id"], "left_semi")
+    touched = rows_with_keys(stored, new)
     old = touched.select(
         F.lit(None).cast("bigint").alias("batch_id"), "country", "id", user_total().alias("t")
     )
