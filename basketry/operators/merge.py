@@ -185,7 +185,7 @@ def batch_change_summary(stored: DataFrame, batches: DataFrame) -> DataFrame:
         "batch_id", "country", "id", F.col("lo").alias("payload")
     )
     # Only stored rows of keys some batch touches can be updated or left unchanged.
-    touched = stored.join(batch_side.select("country", "id"), ["country", "id"], "left_semi")
+    touched = rows_with_keys(stored, batch_side)
     versions = _stored_versions(touched).unionByName(batch_side)
     order = F.struct(F.col("batch_id").isNotNull(), F.col("batch_id"))
     w = Window.partitionBy("country", "id").orderBy(order)

@@ -37,5 +37,5 @@ def no_broadcasts(spark):
 
 def test_merges_and_summaries_leave_untouched_rows_where_they_are(spark, no_broadcasts):
     stored, batches = _stored(spark), batches_df(spark, [(1, None, "X", 3, 31, None, items(7), "bob")])
-    for found in (merge.merge_batches(stored, batches),):
+    for found in (merge.merge_batches(stored, batches), merge.batch_change_summary(stored, batches)):
         assert "strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()
