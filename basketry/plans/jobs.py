@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import activity, anonymous, blanking, country_repair, generation, merge, products, replay, restoring
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.sources import published, sinks
+from basketry.sources.intermediate import kept
 from basketry.sources.tables import read_stored_users
 from basketry.streaming import upserts
 
@@ -116,9 +117,9 @@ def ingest_history_batches(
     appended to), and re-running an ingest leaves both tables as they were.
     Then the merged table replaces the old one.
     """
-    rejected = merge.quarantine_rows(batches)
-    _replace(rejected, quarantine, confirm=True, fmt=fmt, by_country=False)
-    merged = merge.merge_batches(_read(spark, table, fmt), batches)
+    versions = kept(merge.batch_versions(batches))
+    _replace(merge.quarantine_rows(batches, versions), quarantine, confirm=True, fmt=fmt, by_country=False)
+    merged = merge.apply_versions(_read(spark, table, fmt), versions.where("accepted"))
     _replace(merged, table, confirm=True, fmt=fmt)
     return _read(spark, table, fmt)
 
