@@ -6,26 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators import blanking, merge
+from basketry.operators.touched import rows_without_keys
 from basketry.schema import KEY_COLUMNS, PAYLOAD_COLUMNS
 
 
-def replay_loads_and_blanks(stored: DataFrame, batches: DataFrame, requests: DataFrame) -> DataFrame:
+def timed_versions(batches: DataFrame) -> DataFrame:
+    """The batch versions of the load rows, each with the first arrival of its key in the batch."""
+    bounds = merge.payload_bounds(batches, more=[F.min("loaded_at").alias("loaded_at")])
+    return merge.versions_from_bounds(bounds, "loaded_at")
+
+
+def replay_loads_and_blanks(
+    stored: DataFrame, batches: DataFrame, requests: DataFrame, versions: DataFrame | None = None
+) -> DataFrame:
     """The merged user table, with each request applied to the rows that were there at its time.
 
     A loaded row is as old as the first arrival of its values in the batch it
     comes from; a row that no batch replaced is older than every request.  A
     loaded row without an arrival time, or a request without one, leaves the
-    loaded row as it is.
+    loaded row as it is.  ``versions`` are the :func:`timed_versions` of the
+    load rows, where they are at hand.
     """
-    bounds = merge.payload_bounds(batches, more=[F.min("loaded_at").alias("loaded_at")])
+    versions = timed_versions(batches) if versions is None else versions
     order = F.struct(F.col("batch_id").isNotNull(), F.col("batch_id"))
     newest = (
-        bounds.where(F.col("lo").eqNullSafe(F.col("hi")))
+        versions.where("accepted")
         .groupBy(*KEY_COLUMNS)
-        .agg(F.max_by(F.struct("lo.*", "loaded_at"), order).alias("row"))
+        .agg(F.max_by(F.struct("payload.*", "loaded_at"), order).alias("row"))
         .select(*KEY_COLUMNS, "row.*")
     )
-    untouched = stored.join(newest.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").select(*PAYLOAD_COLUMNS)
+    untouched = rows_without_keys(stored, newest).select(*PAYLOAD_COLUMNS)
     loaded = blanking.degrade_by_requests(newest, requests, loaded_at="loaded_at")
     return blanking.degrade_by_requests(untouched, requests).unionByName(loaded.select(*PAYLOAD_COLUMNS))
 

@@ -142,9 +142,10 @@ def replay_loads_and_blanks(
     """
     if not confirm:
         raise sinks.ConfirmationRequired("replay_loads_and_blanks replaces the whole table; pass confirm=True")
-    _replace(merge.quarantine_rows(batches), quarantine, confirm=True, fmt=fmt, by_country=False)
+    versions = kept(replay.timed_versions(batches))
+    _replace(merge.quarantine_rows(batches, versions), quarantine, confirm=True, fmt=fmt, by_country=False)
     _replace(blanking.invalid_blank_requests(requests), invalid_requests, confirm=True, fmt=fmt, by_country=False)
-    current = replay.replay_loads_and_blanks(_read(spark, table, fmt), batches, requests)
+    current = replay.replay_loads_and_blanks(_read(spark, table, fmt), batches, requests, versions)
     _replace(current, table, confirm=True, fmt=fmt)
     return _read(spark, table, fmt)
 

@@ -6,6 +6,7 @@ import pytest
 
 from basketry.operators import merge
 from basketry.plans import jobs
+from basketry.schema import BLANK_REQUESTS_SCHEMA
 from tests.fixtures import batches_df, edge_users, items
 
 
@@ -25,3 +26,11 @@ def test_ingest_groups_load_rows_once(spark, tmp_path, grouped):
     edge_users(spark).write.parquet(f"{tmp_path}/users")
     found = jobs.ingest_history_batches(spark, f"{tmp_path}/users", _loads(spark), f"{tmp_path}/rejected")
     assert (found.count(), spark.read.parquet(f"{tmp_path}/rejected").count(), len(grouped)) == (8, 1, 1)
+
+
+def test_replay_groups_load_rows_once(spark, tmp_path, grouped):
+    edge_users(spark).write.parquet(f"{tmp_path}/users")
+    requests = spark.createDataFrame([], BLANK_REQUESTS_SCHEMA)
+    folders = (f"{tmp_path}/rejected", f"{tmp_path}/invalid")
+    found = jobs.replay_loads_and_blanks(spark, f"{tmp_path}/users", _loads(spark), requests, *folders, confirm=True)
+    assert (found.count(), len(grouped)) == (8, 1)
