@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators import merge
+from basketry.operators.touched import rows_with_keys, rows_without_keys
 from basketry.schema import KEY_COLUMNS, PAYLOAD_COLUMNS
 
 _FILLED = ("age", "phonenumber", "purchases", "username")
@@ -15,17 +16,17 @@ def _gap(value: Column, name: str) -> Column:
     return value.isNull() | (F.size(value) == 0) if name == "purchases" else value.isNull()
 
 
-def restore_lost_values(stored: DataFrame, batches: DataFrame) -> DataFrame:
+def restore_lost_values(stored: DataFrame, batches: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """The stored table with all load batches merged in and every gap filled; ``restored`` names the filled columns.
 
     A gap is a NULL, or a missing or empty purchase list; '' is a value.  It
     takes the newest value that an earlier accepted row of the user holds, or
     else the stored row.  Users whom no load touches have nothing to fill
-    gaps from, so their rows are passed through without being shuffled twice.
+    gaps from, so their rows are passed through without being shuffled.
+    ``versions`` are the accepted versions of the load rows, where they are at hand.
     """
-    versions = merge.accepted_versions(batches)
-    keys = versions.select(*KEY_COLUMNS)
-    touched = stored.join(keys, KEY_COLUMNS, "left_semi").select(
+    versions = merge.accepted_versions(batches) if versions is None else versions
+    touched = rows_with_keys(stored, versions).select(
         F.lit(None).cast("bigint").alias("batch_id"), *KEY_COLUMNS, F.struct(*_FILLED).alias("payload")
     )
     order = F.struct(F.col("batch_id").isNotNull(), F.col("batch_id"))
@@ -36,7 +37,7 @@ def restore_lost_values(stored: DataFrame, batches: DataFrame) -> DataFrame:
     lost = {c: _gap(payload(c), c) & F.col(f"last_{c}").isNotNull() for c in _FILLED}
     filled = {c: F.when(lost[c], F.col(f"last_{c}")).otherwise(payload(c)).alias(c) for c in _FILLED}
     restored = F.array_compact(F.array(*(F.when(lost[c], c) for c in _FILLED))).alias("restored")
-    untouched = stored.join(keys, KEY_COLUMNS, "left_anti").select(*PAYLOAD_COLUMNS, F.array().cast("array<string>").alias("restored"))
+    untouched = rows_without_keys(stored, versions).select(*PAYLOAD_COLUMNS, F.array().cast("array<string>").alias("restored"))
     return untouched.unionByName(newest.select(*KEY_COLUMNS, *filled.values(), restored).select(*PAYLOAD_COLUMNS, "restored"))
 
 

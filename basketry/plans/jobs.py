@@ -318,8 +318,12 @@ def restore_lost_values(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Write the merged user table with its gaps filled to ``target``; rejected load rows go to ``quarantine``."""
-    _replace(merge.quarantine_rows(batches), quarantine, confirm=confirm, fmt=fmt, by_country=False)
-    _replace(restoring.restore_lost_values(stored, batches), target, confirm=confirm, fmt=fmt, by_country=False)
+    if not confirm:
+        raise sinks.ConfirmationRequired("restore_lost_values replaces both tables; pass confirm=True")
+    versions = kept(merge.batch_versions(batches))
+    _replace(merge.quarantine_rows(batches, versions), quarantine, confirm=True, fmt=fmt, by_country=False)
+    restored = restoring.restore_lost_values(stored, batches, versions.where("accepted").drop("accepted"))
+    _replace(restored, target, confirm=True, fmt=fmt, by_country=False)
     return spark.read.format(fmt).load(target)
 
 

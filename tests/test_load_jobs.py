@@ -34,3 +34,9 @@ def test_replay_groups_load_rows_once(spark, tmp_path, grouped):
     folders = (f"{tmp_path}/rejected", f"{tmp_path}/invalid")
     found = jobs.replay_loads_and_blanks(spark, f"{tmp_path}/users", _loads(spark), requests, *folders, confirm=True)
     assert (found.count(), len(grouped)) == (8, 1)
+
+
+def test_restoring_groups_load_rows_once(spark, tmp_path, grouped):
+    folders = (f"{tmp_path}/restored", f"{tmp_path}/rejected")
+    found = jobs.restore_lost_values(spark, edge_users(spark), _loads(spark), *folders, confirm=True)
+    assert (found.count(), len(grouped)) == (8, 1)
