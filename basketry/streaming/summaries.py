@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketry.functions.spend import user_total
 from basketry.operators import merge
 from basketry.operators.spenders import top_spender_by_country
+from basketry.operators.touched import rows_with_keys, rows_without_keys
 from basketry.sources.intermediate import kept
 from basketry.streaming.upserts import arrived_rows
 
@@ -80,7 +81,7 @@ def country_changes(spark: SparkSession, arrived: str, folder: str) -> DataFrame
 
     winners = countries.select("country", F.explode(F.array("top.id", "low.id")).alias("id"))
     overtaken = winners.join(new, key, "left_semi").select("country").distinct()
-    rivals = users.join(overtaken, "country", "left_semi").join(new, key, "left_anti")
+    rivals = rows_without_keys(users.join(F.broadcast(overtaken), "country", "left_semi"), new)
 
     none = F.lit(0).cast("bigint")
     user = F.struct("total", "id", "username")
@@ -95,7 +96,7 @@ def country_changes(spark: SparkSession, arrived: str, folder: str) -> DataFrame
         part(countries.join(overtaken, "country", "left_anti"), top=F.col("top"), low=F.col("low.total")),
         part(rivals, top=user, low=total),
         part(new, change=(one, total), top=user, low=total),
-        part(users.join(new, key, "left_semi"), change=(-one, -total)),
+        part(rows_with_keys(users, new), change=(-one, -total)),
     ]
     return reduce(DataFrame.union, parts).groupBy("country").agg(
         F.sum(F.col("users") + F.col("users_change")).alias("users"),

@@ -175,3 +175,10 @@ def test_arrival_counts_keep_few_state_partitions(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert 0 < len(glob.glob(f"{tmp_path}/checkpoint/state/0/[0-9]*")) <= 8
+
+
+def test_country_changes_leave_untouched_totals_where_they_are(spark, tmp_path):
+    summaries.save_totals(spark.createDataFrame(STORED, USER_HISTORY_SCHEMA), f"{tmp_path}/totals")
+    upserts.write_epoch(batches_df(spark, FILES[0]), f"{tmp_path}/arrived", 0)
+    plan = summaries.country_changes(spark, f"{tmp_path}/arrived", f"{tmp_path}/totals")._jdf.queryExecution().optimizedPlan()
+    assert "strategy=broadcast" in plan.toString()
