@@ -125,7 +125,8 @@ def _stored_versions(stored: DataFrame) -> DataFrame:
     )
 
 
-def _newest(versions: DataFrame) -> DataFrame:
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The user row that each key has after all these ``(batch_id, country, id, payload)`` versions."""
     # Stored rows rank below every batch; among batches the highest id wins.
     order = F.struct(F.col("batch_id").isNotNull(), F.col("batch_id"))
     newest = versions.groupBy("country", "id").agg(
@@ -143,7 +144,11 @@ def apply_versions(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     are added: of the stored table only rows that may have such a key are
     shuffled, and none is aggregated.
     """
-    newest = _newest(accepted.select("batch_id", "country", "id", "payload"))
+    return put_rows(stored, newest_versions(accepted))
+
+
+def put_rows(stored: DataFrame, newest: DataFrame) -> DataFrame:
+    """The stored table with the user rows ``newest``, one per key, added or in place of those with their key."""
     kept = rows_without_keys(stored, newest)
     return kept.select(*PAYLOAD_COLUMNS).unionByName(newest.select(*PAYLOAD_COLUMNS))
 

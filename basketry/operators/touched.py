@@ -31,9 +31,15 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return candidates.join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_semi").select(*stored.columns)
 
 
-def rows_without_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows whose (country, id) is not among ``keys``; nearly all stay where they were read."""
+def parts_without_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose (country, id) is not among ``keys``: a few that were shuffled, and all others, which were not."""
     marked = _may_be_in(stored, keys)
     candidates = marked.where("__touched").drop("__touched")
-    rest = candidates.join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").select(*stored.columns)
-    return rest.unionByName(marked.where("not __touched").drop("__touched"))
+    shuffled = candidates.join(keys.select(*KEY_COLUMNS), KEY_COLUMNS, "left_anti").select(*stored.columns)
+    return shuffled, marked.where("not __touched").drop("__touched")
+
+
+def rows_without_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows whose (country, id) is not among ``keys``; nearly all stay where they were read."""
+    shuffled, unmoved = parts_without_keys(stored, keys)
+    return shuffled.unionByName(unmoved)

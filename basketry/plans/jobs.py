@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import activity, anonymous, blanking, country_repair, generation, merge, products, replay, restoring
+from basketry.operators.touched import parts_without_keys
 from basketry.schema import USER_HISTORY_SCHEMA
 from basketry.sources import published, sinks
 from basketry.sources.intermediate import kept
@@ -60,18 +61,20 @@ def upsert_history_batch(
     """Merge one load batch into the table by (country, id) and write the result.
 
     Where the table is partitioned by country, only the countries that the
-    batch changes are read and written; otherwise the whole table is.
-    :func:`log_history_batch` writes only the batch.
+    batch changes are read and written, and their untouched rows are not
+    shuffled; otherwise the whole table is.  :func:`log_history_batch` writes
+    only the batch.
     """
     if not sinks.stored_by_country(spark, table):
         _replace(merge.upsert_batch(_read(spark, table, fmt), batches, batch_id), table, confirm=True, fmt=fmt)
         return _read(spark, table, fmt)
-    versions = merge.accepted_versions(batches.where(f"batch_id = {int(batch_id)}"))
+    newest = kept(merge.newest_versions(merge.accepted_versions(batches.where(f"batch_id = {int(batch_id)}"))))
     # one name per directory to be written, which the driver handles one by one anyway
-    countries = [row["country"] for row in versions.select("country").distinct().collect()]
+    countries = [row["country"] for row in newest.select("country").distinct().collect()]
     if countries:
         stored = read_stored_users(spark, table, fmt, countries=countries)
-        sinks.replace_countries(merge.apply_versions(stored, versions), table, fmt)
+        shuffled, unmoved = parts_without_keys(stored, newest)
+        sinks.replace_countries(newest.unionByName(shuffled), table, fmt, unmoved=unmoved)
     log.info("%s: batch %d changed %d countries", table, batch_id, len(countries))
     return _read(spark, table, fmt)
 

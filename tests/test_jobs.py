@@ -16,7 +16,7 @@ from basketry.plans import jobs
 from basketry.sources import sinks
 from basketry.sources.tables import read_country_names, read_history_batches, read_stored_users, read_user_history
 from tests.conftest import rows_of
-from tests.fixtures import edge_users
+from tests.fixtures import batches_df, edge_users, items
 
 
 def _table() -> str:
@@ -112,6 +112,17 @@ def test_a_batch_rewrites_only_its_countries(spark, sf01, tmp_path):
     assert rows_of(jobs.upsert_history_batch(spark, table, batch)) == merged
 
 
+def test_a_batch_moves_only_its_own_rows(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "users")
+    sinks.replace_table(edge_users(spark), table, confirm=True)
+    moved, layout = [], sinks.layout_by_country
+    monkeypatch.setattr(sinks, "layout_by_country", lambda rows: moved.append(rows.count()) or layout(rows))
+    batch = batches_df(spark, [(1, None, "A", 2, 31, None, items(7), "bob"), (1, None, "B", 9, 31, None, [], "gus")])
+    merged = rows_of(merge.upsert_batch(edge_users(spark), batch))
+    assert rows_of(jobs.upsert_history_batch(spark, table, batch)) == merged
+    assert moved == [2]
+
+
 def test_a_failed_batch_leaves_the_old_rows(spark, tmp_path):
     table = str(tmp_path / "users")
     sinks.replace_table(edge_users(spark), table, confirm=True)
