@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from basketry.operators import merge
 from basketry.schema import HISTORY_BATCHES_SCHEMA
+from basketry.sources.intermediate import kept
 from basketry.sources.sinks import table_exists
 
 # An arrived load row and the epoch it came in.
@@ -85,5 +86,10 @@ def quarantined_rows(spark: SparkSession, arrived: str) -> DataFrame:
 
 
 def current_table(stored: DataFrame, spark: SparkSession, arrived: str) -> DataFrame:
-    """The stored table with every accepted streamed version applied: one row per current key."""
-    return merge.merge_batches(stored, arrived_rows(spark, arrived))
+    """The stored table with every accepted streamed version applied: one row per current key.
+
+    The arrived rows are validated once, now, and their newest versions kept
+    in the shared folder, as reading the table needs them more than once.
+    """
+    versions = merge.accepted_versions(arrived_rows(spark, arrived))
+    return merge.put_rows(stored, kept(merge.newest_versions(versions)))

@@ -58,6 +58,12 @@ def _run(spark, root):
     query.awaitTermination()
 
 
+def test_the_current_table_groups_arrived_rows_once(spark, tmp_path):
+    upserts.write_epoch(batches_df(spark, FILES[0]), str(tmp_path / "arrived"), 0)
+    found = upserts.current_table(spark.createDataFrame(STORED, USER_HISTORY_SCHEMA), spark, str(tmp_path / "arrived"))
+    assert found.count() == 3 and "batch_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_with_restarts_equals_batch_merge(spark):
     root = tempfile.mkdtemp(prefix="basketry-stream-")
     stored = spark.createDataFrame(STORED, USER_HISTORY_SCHEMA)
